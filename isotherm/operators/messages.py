@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from isotherm.functions.times import parse_event_time
 from isotherm.schemas import CORRUPT_COLUMN, LOCATION, MESSAGE_KEY, READING, READING_WITH_CORRUPT
@@ -40,10 +41,21 @@ def payload_struct(value: Column | str = "value") -> Column:
     return F.from_json(v.cast("string"), READING_WITH_CORRUPT, _JSON_OPTIONS)
 
 
-def is_json_object(value: Column | str = "value") -> Column:
-    """True when the payload is one JSON object (whatever its fields hold)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.json_object_keys(v.cast("string")).isNotNull(), F.lit(False))
+_OBJECT_PROBE = T.StructType(
+    [T.StructField("_probe", T.StringType()), T.StructField(CORRUPT_COLUMN, T.StringType())]
+)
+
+
+def is_json_object(text: Column | str) -> Column:
+    """True when the text is one well-formed JSON object.
+
+    Parsed against a schema whose only field accepts any JSON value, so the
+    parse fails only on malformed text or a non-object; bare NaN and
+    Infinity are accepted, as in the readings themselves.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    probe = F.from_json(t.cast("string"), _OBJECT_PROBE, _JSON_OPTIONS)
+    return F.coalesce(probe.isNotNull() & probe[CORRUPT_COLUMN].isNull(), F.lit(False))
 
 
 def decode_readings(messages: DataFrame, envelope: tuple[str, ...] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
@@ -62,20 +74,27 @@ def decode_readings(messages: DataFrame, envelope: tuple[str, ...] = ("topic", "
         is_json_object("value").alias("is_object"),
     )
     p = F.col("_p")
+    obj = F.col("is_object")
+
+    def field(c):
+        # A payload that is not one JSON object keeps no field, even when
+        # the parser salvaged some before failing (say, a cut-off payload).
+        return F.when(obj, c)
+
     cols = [F.col(c).alias("arrived_at") if c == "timestamp" else F.col(c) for c in envelope]
     return parsed.select(
         *cols,
-        p["station_id"].alias("station_id"),
-        p["station_name"].alias("station_name"),
-        p["station_location"].alias("station_location"),
-        p["station_location"]["latitude"].alias("latitude"),
-        p["station_location"]["longitude"].alias("longitude"),
-        p["station_location"]["elevation"].alias("elevation"),
-        p["date"].alias("date"),
-        p["type"].alias("type"),
-        p["value"].alias("value"),
-        p["timestamp"].alias("sent_at"),
-        (p.isNull() | p[CORRUPT_COLUMN].isNotNull()).alias("is_corrupt"),
+        field(p["station_id"]).alias("station_id"),
+        field(p["station_name"]).alias("station_name"),
+        field(p["station_location"]).alias("station_location"),
+        field(p["station_location"]["latitude"]).alias("latitude"),
+        field(p["station_location"]["longitude"]).alias("longitude"),
+        field(p["station_location"]["elevation"]).alias("elevation"),
+        field(p["date"]).alias("date"),
+        field(p["type"]).alias("type"),
+        field(p["value"]).alias("value"),
+        field(p["timestamp"]).alias("sent_at"),
+        (~obj | p.isNull() | p[CORRUPT_COLUMN].isNotNull()).alias("is_corrupt"),
         "is_object",
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import grid_cell
+from isotherm.operators.messages import is_json_object
 from isotherm.schemas import CATALOG_BODY, CORRUPT_COLUMN, OBSERVATION_BODY, REPLY_SHAPE
 
 OK = 200
@@ -178,7 +179,7 @@ def build_readings(observations: DataFrame, catalog: DataFrame, sent_at: Column
 def reply_outcomes(replies: DataFrame, source: str) -> DataFrame:
     """How each reply fared: ``error``, ``unreadable``, ``empty`` or ``ok``."""
     shape = F.from_json("body", REPLY_SHAPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    is_object = F.coalesce(F.json_object_keys("body").isNotNull(), F.lit(False))
+    is_object = is_json_object("body")
     non_empty = F.coalesce(F.json_array_length(shape["results"]) > 0, F.lit(False))
     outcome = (
         F.when(F.col("status") != OK, "error")
