@@ -19,14 +19,12 @@ COPY_HORIZON = "10 minutes"
 
 
 def timed_readings(messages: DataFrame, watermark: str = "1 minute") -> DataFrame:
-    """Decoded readings with an event-time watermark, one row per message.
+    """Decoded readings with an event-time watermark.
 
-    Rows without an event time join no window and are left out. Copies of a
-    message share its event time, so keying the de-duplication on it lets
-    the watermark expire that state as well.
+    Rows without an event time join no window and are left out.
     """
     r = msg.with_event_time(msg.decode_readings(messages)).where(F.col("event_time").isNotNull())
-    return r.withWatermark("event_time", watermark).dropDuplicates(MESSAGE_KEY + ["event_time"])
+    return r.withWatermark("event_time", watermark)
 
 
 def unique_stream(messages: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
@@ -35,25 +33,62 @@ def unique_stream(messages: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame
     return messages.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(MESSAGE_KEY)
 
 
+def once_per_message(timed: DataFrame, window: str, keys: list[str]) -> DataFrame:
+    """One row per window, group key and message: stored copies collapse.
+
+    Keyed by the window, so a row is judged late by its window's end, like
+    the window statistics themselves: a late row whose window is still open
+    counts, and each message's state ends with its window.
+    """
+    return timed.groupBy(F.window("event_time", window).alias("window"), *keys, *MESSAGE_KEY).agg(
+        F.max("value").alias("value")
+    )
+
+
+def _rewindow(once: DataFrame, window: str) -> F.Column:
+    return F.window(F.window_time("window"), window).alias("window")
+
+
 def station_stats_stream(messages: DataFrame, window: str = "5 minutes", watermark: str = "1 minute") -> DataFrame:
     """The station job: windows emitted once, when the watermark closes them."""
-    out = windows.station_stats(timed_readings(messages, watermark), window)
+    once = once_per_message(timed_readings(messages, watermark), window, windows.STATION_KEYS)
+    v = F.col("value")
+    out = once.groupBy(_rewindow(once, window), *windows.STATION_KEYS).agg(
+        F.avg(v).alias("avg_temp"),
+        F.max(v).alias("max_temp"),
+        F.min(v).alias("min_temp"),
+        F.count(F.lit(1)).alias("reading_count"),
+    )
     return windows.flatten_window(out).select(*windows.STATION_STATS_COLUMNS)
 
 
 def regional_stats_stream(messages: DataFrame, window: str = "5 minutes", watermark: str = "1 minute") -> DataFrame:
     """The regional job over 5-degree cells, emitted as windows close."""
-    out = windows.regional_stats(timed_readings(messages, watermark), window)
+    cells = windows.with_cells(timed_readings(messages, watermark))
+    once = once_per_message(cells, window, windows.CELL_KEYS)
+    out = once.groupBy(_rewindow(once, window), *windows.CELL_KEYS).agg(
+        F.avg("value").alias("region_avg_temp"),
+        F.count(F.lit(1)).alias("station_count"),
+    )
     return windows.flatten_window(out).select(*windows.REGIONAL_STATS_COLUMNS)
 
 
 def hourly_rollup_stream(messages: DataFrame, watermark: str = "1 minute") -> DataFrame:
     """Closed 5-minute station windows chained into hourly windows.
 
-    The first aggregate carries mergeable parts; the second merges them per
-    hour. Each hour is appended once, when the watermark closes it.
+    Messages collapse per 5-minute window, the station windows carry
+    mergeable parts, and the hourly aggregate merges them. Each hour is
+    appended once, when the watermark closes it.
     """
-    parts = windows.rollup_parts(timed_readings(messages, watermark))
+    once = once_per_message(timed_readings(messages, watermark), "5 minutes", windows.STATION_KEYS)
+    v = F.col("value")
+    parts = once.groupBy(_rewindow(once, "5 minutes"), *windows.STATION_KEYS).agg(
+        F.sum(v).alias("value_sum"),
+        F.count(v).alias("value_count"),
+        F.max(v).alias("max_temp"),
+        F.min(v).alias("min_temp"),
+        F.count(F.lit(1)).alias("reading_count"),
+    )
     hours = windows.roll_up(parts, "1 hour")
     return windows.flatten_window(hours).select(*windows.STATION_STATS_COLUMNS)
 
