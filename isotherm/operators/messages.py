@@ -68,12 +68,16 @@ def decode_readings(messages: DataFrame, envelope: tuple[str, ...] = ("topic", "
     a field of the wrong type. Missing or null fields alone are not corrupt.
     ``is_object`` tells whether the payload was a JSON object at all.
     """
-    parsed = messages.select(
-        *envelope,
-        payload_struct("value").alias("_p"),
-        is_json_object("value").alias("is_object"),
-    )
+    parsed = messages.select(*envelope, "value", payload_struct("value").alias("_p"))
     p = F.col("_p")
+    # A clean parse proves an object; only flagged payloads need a second
+    # look to tell a wrong-typed field from text that is not an object.
+    parsed = parsed.withColumn(
+        "is_object",
+        F.when(p.isNull(), F.lit(False))
+        .when(p[CORRUPT_COLUMN].isNull(), F.lit(True))
+        .otherwise(is_json_object("value")),
+    ).drop("value")
     obj = F.col("is_object")
 
     def field(c):
@@ -104,14 +108,35 @@ def with_event_time(readings: DataFrame, date_col: str = "date") -> DataFrame:
     return readings.withColumn("event_time", parse_event_time(date_col))
 
 
+def spread_by_message(messages: DataFrame) -> DataFrame:
+    """Give decoding enough tasks.
+
+    A topic dump read in fewer splits than the cluster has cores (a single
+    large row group, say) would be decoded by a handful of tasks. Then the
+    de-duplicating shuffle on the message key moves ahead of decoding, so
+    the parse runs at full parallelism and the later de-duplication needs no
+    second shuffle. A well-split input is decoded where it is read, and only
+    the typed columns are shuffled.
+    """
+    spark = messages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() >= cores:
+        return messages
+    return messages.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *MESSAGE_KEY)
+
+
 def readings(messages: DataFrame) -> DataFrame:
     """Decoded readings with event time, one row per message.
 
-    Decoding happens before the de-duplicating shuffle, so only the typed
-    columns a job actually uses cross the network (Catalyst prunes the rest,
-    including unused fields of the JSON schema).
+    Catalyst prunes the columns and JSON fields a job does not use, so only
+    the typed columns it needs are parsed and shuffled.
     """
-    return unique_messages(with_event_time(decode_readings(messages)))
+    return unique_messages(with_event_time(decode_readings(spread_by_message(messages))))
+
+
+def unique_decoded(messages: DataFrame) -> DataFrame:
+    """Decoded messages (no event time), one row per message."""
+    return unique_messages(decode_readings(spread_by_message(messages)))
 
 
 def location_struct(

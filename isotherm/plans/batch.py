@@ -71,7 +71,7 @@ def daily_station_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed reading columns for every message, with an ``is_corrupt`` flag."""
-    decoded = msg.unique_messages(msg.decode_readings(messages(spark, data_dir)))
+    decoded = msg.unique_decoded(messages(spark, data_dir))
     return decoded.select("partition", "offset", *msg.FLAT_FIELDS, "is_corrupt")
 
 
@@ -82,7 +82,7 @@ def with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded readings encoded back into one JSON object each."""
-    decoded = msg.unique_messages(msg.decode_readings(messages(spark, data_dir)))
+    decoded = msg.unique_decoded(messages(spark, data_dir))
     return msg.encode_readings(decoded.where("is_object")).select("partition", "offset", "json")
 
 
@@ -93,7 +93,7 @@ def replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor over a full replay: station, place, time, °C and °F per message."""
-    decoded = msg.unique_messages(msg.decode_readings(messages(spark, data_dir)))
+    decoded = msg.unique_decoded(messages(spark, data_dir))
     return monitor.monitor_view(decoded)
 
 

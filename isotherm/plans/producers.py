@@ -143,7 +143,7 @@ def publish_readings(
     payload, so the read-back can be checked against the source.
     """
     target = target or f"{run_dir(spark, 'publish')}/topic"
-    decoded = msg.unique_messages(msg.decode_readings(messages(spark, data_dir))).where("is_object")
+    decoded = msg.unique_decoded(messages(spark, data_dir)).where("is_object")
     payloads = msg.encode_readings(decoded)
     publish_messages(
         payloads,
