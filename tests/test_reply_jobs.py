@@ -178,3 +178,64 @@ def test_synthetic_law_and_ticks(spark, folder):
     assert sorted((r.station_id, r.date, r.value) for r in rows) == sorted((r.station_id, r.date, r.value) for r in again)
     ticks = producers.station_ticks(spark, folder).collect()
     assert len(ticks) == 60 * len(_catalog(folder))
+
+
+def test_failed_responses(spark, folder):
+    want = {}
+    for table, source in (("station_responses", "station"), ("observation_responses", "observation")):
+        for r in _unique(brute.rows(f"{folder}/{table}.parquet")):
+            if r["status"] != 200:
+                outcome = "error"
+            else:
+                try:
+                    obj = json.loads(r["body"]) if r["body"] else None
+                except Exception:
+                    obj = None
+                if not isinstance(obj, dict):
+                    outcome = "unreadable"
+                elif not (isinstance(obj.get("results"), list) and obj["results"]):
+                    outcome = "empty"
+                else:
+                    outcome = "ok"
+            k = (source, r["status"], outcome)
+            want[k] = want.get(k, 0) + 1
+    got = {(r.source, r.status, r.outcome): r.reply_count for r in ingest.failed_responses(spark, folder).collect()}
+    assert got == want
+
+
+def test_catalog_upsert_fields(spark, folder):
+    listings = []
+    for r in _unique(brute.rows(f"{folder}/station_responses.parquet")):
+        if r["status"] == 200:
+            for e in _results(r["body"]):
+                if e.get("id") is not None:
+                    listings.append(((r["requested_at"], r["response_id"]), e))
+    want = {}
+    for order, e in sorted(listings, key=lambda x: x[0]):
+        w = want.get(e["id"])
+        if w is None:
+            want[e["id"]] = {"name": e.get("name"), "first": order[0], "last": order[0], "changes": 0, "lat": e.get("latitude")}
+        else:
+            w["changes"] += int(w["name"] != e.get("name"))
+            w.update(name=e.get("name"), last=order[0], lat=e.get("latitude"))
+    got = {r.station_id: r for r in ingest.upsert_station_catalog(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert (g.station_name, g.name_changes, g.latitude) == (w["name"], w["changes"], w["lat"])
+        assert g.first_seen.replace(tzinfo=None) == w["first"].astimezone(UTC).replace(tzinfo=None)
+
+
+def test_history_backfill(spark, folder):
+    names = {k: e.get("name") for k, e in _catalog(folder).items()}
+    rows = []
+    for o in _observations(folder):
+        if o["station_id"] in names:
+            rows.append(dict(station_id=o["station_id"], station_name=names[o["station_id"]],
+                             value=o["value"], type=o["datatype"], event_time=brute.event_time(o["date"])))
+    want = brute.station_stats(rows)
+    got = ingest.history_backfill(spark, folder).collect()
+    assert len(got) == len(want)
+    for r in got:
+        avg, mx, mn, n = want[(r.window_start.replace(tzinfo=UTC), r.station_id, r.station_name)]
+        assert r.reading_count == n and brute.close(r.avg_temp, avg) and brute.close(r.max_temp, mx)

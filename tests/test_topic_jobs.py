@@ -217,3 +217,62 @@ def test_encode_round_trip(spark, case):
         g = got[(m["partition"], m["offset"])]
         for f in ("station_id", "station_name", "latitude", "longitude", "elevation", "date", "type", "value", "sent_at"):
             assert brute.close(g[f], m[f]), (f, g, m)
+
+
+def test_quality_reasons_match_model(spark, case):
+    folder, model, _ = case
+
+    def reason(r):
+        if r["is_corrupt"]:
+            return "corrupt"
+        if r["station_id"] is None or not r["station_id"].strip(" \t\n\r\x0b\x0c"):
+            return "missing_station"
+        if r["event_time"] is None:
+            return "bad_time"
+        if r["type"] not in ("TMAX", "TMIN"):
+            return "unknown_type"
+        lat, lon = r["latitude"], r["longitude"]
+        if (lat is not None and (math.isnan(lat) or not -90 <= lat <= 90)) or (
+                lon is not None and (math.isnan(lon) or not -180 <= lon <= 180)):
+            return "bad_coordinate"
+        if not brute.plausible(r["value"]):
+            return "bad_value"
+        return "ok"
+
+    want = {}
+    for r in model:
+        want[reason(r)] = want.get(reason(r), 0) + 1
+    got = {r.reason: r.message_count for r in batch.quality_check(spark, folder).collect()}
+    assert got == want
+
+
+def test_fit_diurnal_cycle_matches_least_squares(spark, case):
+    import numpy as np
+    folder, model, _ = case
+    pts = brute.group([r for r in model if r["station_id"] is not None and r["event_time"] is not None
+                       and brute.plausible(r["value"])], lambda r: r["station_id"])
+    got = {r.station_id: r for r in batch.fit_diurnal_cycle(spark, folder).collect()}
+    for sid, g in pts.items():
+        h = np.array([(r["event_time"].timestamp() % 86400) / 3600 for r in g])
+        x = 2 * np.pi * h / 24
+        a = np.column_stack([np.ones_like(x), np.sin(x), np.cos(x)])
+        y = np.array([r["value"] / 10 for r in g])
+        if np.linalg.matrix_rank(a) < 3:
+            assert sid not in got
+            continue
+        coef = np.linalg.lstsq(a, y, rcond=None)[0]
+        assert math.isclose(got[sid].mean_c, coef[0], rel_tol=1e-6, abs_tol=1e-6)
+        assert math.isclose(got[sid].amplitude_c, math.hypot(coef[1], coef[2]), rel_tol=1e-6, abs_tol=1e-6)
+        assert got[sid].reading_count == len(g)
+
+
+def test_publish_round_trip(spark, case):
+    from isotherm.plans import producers
+    folder, model, _ = case
+    got = {(r.source_partition, r.source_offset): r for r in producers.publish_readings(spark, folder).collect()}
+    objects = [m for m in model if m["is_object"]]
+    assert len(got) == len(objects)
+    for m in objects:
+        g = got[(m["partition"], m["offset"])]
+        for f in ("station_id", "station_name", "latitude", "longitude", "elevation", "date", "type", "value", "sent_at"):
+            assert brute.close(g[f], m[f]), (f, g, m)
