@@ -112,17 +112,17 @@ def spread_by_message(messages: DataFrame) -> DataFrame:
     """Give decoding enough tasks.
 
     A topic dump read in fewer splits than the cluster has cores (a single
-    large row group, say) would be decoded by a handful of tasks. Then the
-    de-duplicating shuffle on the message key moves ahead of decoding, so
-    the parse runs at full parallelism and the later de-duplication needs no
-    second shuffle. A well-split input is decoded where it is read, and only
-    the typed columns are shuffled.
+    large row group, say) would be decoded by a handful of tasks, so it is
+    first dealt round-robin over the shuffle partitions. Round-robin rather
+    than by message key: a message stored many times over must not land in
+    one task; the de-duplicating aggregate collapses its copies map-side
+    before its own shuffle. A well-split input is decoded where it is read.
     """
     spark = messages.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if messages.rdd.getNumPartitions() >= cores:
         return messages
-    return messages.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *MESSAGE_KEY)
+    return messages.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def readings(messages: DataFrame) -> DataFrame:
