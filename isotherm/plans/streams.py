@@ -27,8 +27,13 @@ def _name(job: str) -> str:
 
 
 def _feed(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
+    """The stored topic as a stream, dealt round-robin over the shuffle
+    partitions so that decoding runs in parallel even when the stored topic
+    is a single large file. (A Kafka source gets the same from its
+    ``minPartitions`` option, without a shuffle.)"""
     use_utc(spark)
-    return read_messages_stream(spark, data_dir, options=options)
+    stream = read_messages_stream(spark, data_dir, options=options)
+    return stream.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def run_to_table(

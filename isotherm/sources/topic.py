@@ -47,7 +47,9 @@ def read_messages_stream(
     matching ``file_glob`` is one delivery; files added later are picked up
     by the next micro-batch. With ``format="kafka"``, ``start`` is the
     ``startingOffsets`` value (``"latest"`` skips what was stored before the
-    query first started; a checkpoint then takes over).
+    query first started; a checkpoint then takes over). Kafka's
+    ``minPartitions`` option splits offset ranges over more tasks when the
+    topic has fewer partitions than the cluster has cores.
     """
     opts = dict(options or {})
     if format == "kafka":
