@@ -15,3 +15,114 @@ SELECT "partition", count(*) AS message_count, min("offset") AS min_offset, max(
        sum(null_payload) AS null_payloads
 FROM per_offset GROUP BY "partition"
 """
+
+# One decoded reading per message: fields of the wrong JSON type are null,
+# payloads that are not one JSON object give all-null fields, and the event
+# time is the ISO-8601 observation date (no zone meaning UTC).
+_READINGS = r"""
+WITH msgs AS (
+    SELECT * FROM reading_messages
+    QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "timestamp") = 1
+), txt AS (
+    SELECT "partition", "offset", "timestamp" AS arrived_at, TRY(decode("value")) AS raw FROM msgs
+), valid AS (
+    SELECT *, CASE WHEN coalesce(json_valid(raw), false) THEN raw END AS v FROM txt
+), obj AS (
+    SELECT *, coalesce(json_type(v) = 'OBJECT', false) AS is_object,
+           CASE WHEN json_type(v) = 'OBJECT' THEN v END AS t
+    FROM valid
+), fields AS (
+    SELECT "partition", "offset", arrived_at,
+        CASE WHEN is_object AND json_type(t, '$.station_id') = 'VARCHAR'
+             THEN json_extract_string(t, '$.station_id') END AS station_id,
+        CASE WHEN is_object AND json_type(t, '$.station_name') = 'VARCHAR'
+             THEN json_extract_string(t, '$.station_name') END AS station_name,
+        CASE WHEN is_object AND json_type(t, '$.station_location.latitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+             THEN CAST(json_extract(t, '$.station_location.latitude') AS DOUBLE) END AS latitude,
+        CASE WHEN is_object AND json_type(t, '$.station_location.longitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+             THEN CAST(json_extract(t, '$.station_location.longitude') AS DOUBLE) END AS longitude,
+        CASE WHEN is_object AND json_type(t, '$.date') = 'VARCHAR'
+             THEN json_extract_string(t, '$.date') END AS date,
+        CASE WHEN is_object AND json_type(t, '$.type') = 'VARCHAR'
+             THEN json_extract_string(t, '$.type') END AS type,
+        CASE WHEN is_object AND json_type(t, '$.value') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+             THEN CAST(json_extract(t, '$.value') AS DOUBLE) END AS value
+    FROM obj
+)
+SELECT *,
+    CASE WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2}')
+             THEN TRY_CAST(date || 'T00:00:00Z' AS TIMESTAMPTZ)
+         WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})')
+             THEN TRY_CAST(date AS TIMESTAMPTZ)
+         WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+             THEN TRY_CAST(date || 'Z' AS TIMESTAMPTZ)
+    END AS event_time
+FROM fields
+"""
+
+
+def _window(seconds: int) -> str:
+    return (
+        f"to_timestamp(floor(epoch_us(event_time) / {seconds * 1_000_000}) * {seconds}) AS window_start, "
+        f"to_timestamp(floor(epoch_us(event_time) / {seconds * 1_000_000}) * {seconds} + {seconds}) AS window_end"
+    )
+
+
+def _station_windows(seconds: int) -> str:
+    return f"""
+SELECT {_window(seconds)}, station_id, station_name,
+       avg(value) AS avg_temp, max(value) AS max_temp, min(value) AS min_temp, count(*) AS reading_count
+FROM ({_READINGS}) WHERE event_time IS NOT NULL
+GROUP BY ALL
+"""
+
+
+STATION_5_MINUTE_STATS_SQL = _station_windows(300)
+
+STATION_HOURLY_STATS_SQL = _station_windows(3600)
+
+STATION_5_MINUTE_STATS_BY_TYPE_SQL = f"""
+SELECT {_window(300)}, station_id, station_name,
+       avg(value) AS avg_temp, max(value) AS max_temp, min(value) AS min_temp, count(*) AS reading_count, type
+FROM ({_READINGS}) WHERE event_time IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def _cell(col: str, floor: bool) -> str:
+    snap = "floor" if floor else "trunc"
+    return f"CASE WHEN NOT isnan({col}) THEN CAST({snap}({col} / 5) AS INTEGER) * 5 END"
+
+
+def _regional(floor: bool) -> str:
+    return f"""
+SELECT {_window(300)}, {_cell('latitude', floor)} AS lat_grid, {_cell('longitude', floor)} AS long_grid,
+       avg(value) AS region_avg_temp, count(*) AS station_count
+FROM ({_READINGS}) WHERE event_time IS NOT NULL
+GROUP BY ALL
+"""
+
+
+CELL_5_MINUTE_STATS_SQL = _regional(floor=False)
+
+FLOOR_CELL_5_MINUTE_STATS_SQL = _regional(floor=True)
+
+DAILY_STATION_EXTREMES_SQL = f"""
+SELECT station_id, CAST(to_timestamp(floor(epoch(event_time) / 86400) * 86400) AS DATE) AS day,
+       max(value) AS day_max, min(value) AS day_min, count(*) AS reading_count,
+       min(event_time) AS first_reading, max(event_time) AS last_reading
+FROM ({_READINGS})
+WHERE station_id IS NOT NULL AND event_time IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+GROUP BY ALL
+"""
+
+ARRIVAL_DELAY_BY_HOUR_SQL = f"""
+WITH d AS (
+    SELECT station_id, event_time, (epoch_us(arrived_at) - epoch_us(event_time)) / 1e6 AS delay
+    FROM ({_READINGS}) WHERE station_id IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT station_id, to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS hour_start,
+       count(*) AS reading_count, avg(delay) AS avg_delay_seconds, max(delay) AS max_delay_seconds,
+       count(*) FILTER (WHERE delay > 60) AS over_minute
+FROM d GROUP BY ALL
+"""

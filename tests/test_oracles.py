@@ -24,19 +24,32 @@ CASES = [
     (ingest.regional_daily_means, reply_sql.REGIONAL_DAILY_MEANS_SQL),
     (ingest.observation_gaps, reply_sql.MISSING_STATION_DAYS_SQL),
     (batch.topic_offset_summary, topic_sql.PARTITION_OFFSET_SUMMARY_SQL),
+    (batch.station_stats, topic_sql.STATION_5_MINUTE_STATS_SQL),
+    (batch.hourly_station_stats, topic_sql.STATION_HOURLY_STATS_SQL),
+    (batch.station_stats_by_type, topic_sql.STATION_5_MINUTE_STATS_BY_TYPE_SQL),
+    (batch.regional_stats, topic_sql.CELL_5_MINUTE_STATS_SQL),
+    (batch.regional_stats_floor, topic_sql.FLOOR_CELL_5_MINUTE_STATS_SQL),
+    (batch.daily_station_extremes, topic_sql.DAILY_STATION_EXTREMES_SQL),
+    (batch.arrival_delay_stats, topic_sql.ARRIVAL_DELAY_BY_HOUR_SQL),
 ]
 
 
 def _norm(v):
     if isinstance(v, dt.datetime):
         return (v.astimezone(UTC) if v.tzinfo else v.replace(tzinfo=UTC)).replace(tzinfo=None)
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
@@ -53,4 +66,6 @@ def test_job_matches_sql(spark, data_root, folder_name, job, sql):
     got_df = job(spark, folder)
     assert got_df.columns == names
     got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_key)
-    assert got == want
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(_same(a, b) for a, b in zip(g, w)), (g, w)
