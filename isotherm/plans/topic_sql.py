@@ -126,3 +126,109 @@ SELECT station_id, to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS hour_
        count(*) FILTER (WHERE delay > 60) AS over_minute
 FROM d GROUP BY ALL
 """
+
+EVENT_TIMES_SQL = f"""
+SELECT "partition", "offset", date, event_time FROM ({_READINGS})
+"""
+
+CELL_5_MINUTE_STATIONS_SQL = f"""
+SELECT {_window(300)}, {_cell('latitude', False)} AS lat_grid, {_cell('longitude', False)} AS long_grid,
+       avg(value) AS region_avg_temp, count(*) AS reading_count, count(DISTINCT station_id) AS distinct_stations
+FROM ({_READINGS}) WHERE event_time IS NOT NULL
+GROUP BY ALL
+"""
+
+STATION_5_MINUTE_STATS_IN_UNITS_SQL = f"""
+SELECT window_start, window_end, station_id, station_name,
+       avg_temp / 10 AS avg_c, max_temp / 10 AS max_c, min_temp / 10 AS min_c,
+       avg_temp / 10 * 9 / 5 + 32 AS avg_f, max_temp / 10 * 9 / 5 + 32 AS max_f, min_temp / 10 * 9 / 5 + 32 AS min_f,
+       reading_count
+FROM ({STATION_5_MINUTE_STATS_SQL})
+"""
+
+_PLAUSIBLE = "value IS NOT NULL AND NOT isnan(value) AND value BETWEEN -900 AND 600"
+
+TEN_HOTTEST_STATIONS_DAILY_SQL = f"""
+WITH daily AS (
+    SELECT CAST(to_timestamp(floor(epoch(event_time) / 86400) * 86400) AS DATE) AS day, station_id,
+           max(value) AS day_max
+    FROM ({_READINGS})
+    WHERE station_id IS NOT NULL AND event_time IS NOT NULL AND {_PLAUSIBLE}
+    GROUP BY ALL
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY day_max DESC, station_id) AS INTEGER) AS rank,
+       station_id, day_max
+FROM daily
+QUALIFY rank <= 10
+"""
+
+BASELINE_ANOMALIES_OVER_50_SQL = f"""
+WITH r AS (
+    SELECT "partition", "offset", station_id, event_time, value,
+           10 * (25 - abs(latitude) / 3
+                 + 5 * sin((floor((epoch(event_time) % 86400) / 3600) - 4) * pi() / 12)) AS expected
+    FROM ({_READINGS})
+    WHERE station_id IS NOT NULL AND event_time IS NOT NULL AND {_PLAUSIBLE} AND latitude IS NOT NULL
+)
+SELECT "partition", "offset", station_id, event_time, value, expected, value - expected AS anomaly
+FROM r WHERE abs(value - expected) > 50
+"""
+
+STATION_DAY_COVERAGE_SQL = f"""
+SELECT station_id, CAST(to_timestamp(floor(epoch(event_time) / 86400) * 86400) AS DATE) AS day,
+       count(*) AS reading_count, count(DISTINCT floor(epoch(event_time) / 60)) AS active_minutes,
+       count(DISTINCT floor(epoch(event_time) / 60)) / 1440.0 AS coverage
+FROM ({_READINGS}) WHERE station_id IS NOT NULL AND event_time IS NOT NULL
+GROUP BY ALL
+"""
+
+RENAMED_STATIONS_SQL = f"""
+SELECT station_id, list_sort(list(DISTINCT station_name)) AS names,
+       count(DISTINCT station_name) AS name_count, count(*) AS message_count
+FROM ({_READINGS}) WHERE station_id IS NOT NULL AND station_name IS NOT NULL
+GROUP BY station_id HAVING count(DISTINCT station_name) >= 2
+"""
+
+REPORTING_SESSIONS_30_MINUTES_SQL = f"""
+WITH r AS (
+    SELECT station_id, event_time FROM ({_READINGS})
+    WHERE station_id IS NOT NULL AND event_time IS NOT NULL
+), flagged AS (
+    SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                     OR event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session
+    FROM r WINDOW w AS (PARTITION BY station_id ORDER BY event_time)
+), numbered AS (
+    SELECT *, sum(new_session) OVER (PARTITION BY station_id ORDER BY event_time
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+    FROM flagged
+)
+SELECT station_id, min(event_time) AS session_start, max(event_time) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS reading_count
+FROM numbered GROUP BY station_id, session
+"""
+
+LATE_ROWS_PER_STATION_SQL = f"""
+WITH r AS (
+    SELECT station_id, event_time,
+           max(event_time) OVER (ORDER BY arrived_at, "partition", "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 MINUTE AS wm
+    FROM ({_READINGS}) WHERE event_time IS NOT NULL
+), judged AS (
+    SELECT *, coalesce(to_timestamp(floor(epoch_us(event_time) / 300000000) * 300 + 300) <= wm, false) AS late
+    FROM r
+)
+SELECT station_id, count(*) AS reading_count, count(*) FILTER (WHERE late) AS late_count,
+       max((epoch_us(wm) - epoch_us(event_time)) / 1e6) FILTER (WHERE late) AS max_lateness_seconds
+FROM judged GROUP BY station_id
+"""
+
+FIRST_COPY_5_MINUTE_STATS_SQL = f"""
+WITH firsts AS (
+    SELECT * FROM ({_READINGS}) WHERE event_time IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY station_id, event_time, type
+                               ORDER BY arrived_at, "partition", "offset") = 1
+)
+SELECT {_window(300)}, station_id, station_name,
+       avg(value) AS avg_temp, max(value) AS max_temp, min(value) AS min_temp, count(*) AS reading_count
+FROM firsts GROUP BY ALL
+"""

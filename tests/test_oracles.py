@@ -31,6 +31,16 @@ CASES = [
     (batch.regional_stats_floor, topic_sql.FLOOR_CELL_5_MINUTE_STATS_SQL),
     (batch.daily_station_extremes, topic_sql.DAILY_STATION_EXTREMES_SQL),
     (batch.arrival_delay_stats, topic_sql.ARRIVAL_DELAY_BY_HOUR_SQL),
+    (batch.with_event_time, topic_sql.EVENT_TIMES_SQL),
+    (batch.regional_distinct_stations, topic_sql.CELL_5_MINUTE_STATIONS_SQL),
+    (batch.station_stats_in_units, topic_sql.STATION_5_MINUTE_STATS_IN_UNITS_SQL),
+    (batch.hottest_stations_daily, topic_sql.TEN_HOTTEST_STATIONS_DAILY_SQL),
+    (batch.baseline_anomalies, topic_sql.BASELINE_ANOMALIES_OVER_50_SQL),
+    (batch.station_coverage, topic_sql.STATION_DAY_COVERAGE_SQL),
+    (batch.station_name_changes, topic_sql.RENAMED_STATIONS_SQL),
+    (batch.reporting_sessions, topic_sql.REPORTING_SESSIONS_30_MINUTES_SQL),
+    (batch.late_rows_report, topic_sql.LATE_ROWS_PER_STATION_SQL),
+    (batch.dedup_station_stats, topic_sql.FIRST_COPY_5_MINUTE_STATS_SQL),
 ]
 
 
@@ -39,6 +49,8 @@ def _norm(v):
         return (v.astimezone(UTC) if v.tzinfo else v.replace(tzinfo=UTC)).replace(tzinfo=None)
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
+    if isinstance(v, (list, tuple)):
+        return tuple(v)
     return v
 
 
