@@ -30,7 +30,7 @@ def station_stats(
     readings: DataFrame,
     window: str = "5 minutes",
     by_type: bool = False,
-    time_col: str = "event_time",
+    time_col: Column | str = "event_time",
     value: str = "value",
 ) -> DataFrame:
     """Average, maximum, minimum and count per station and tumbling window.
@@ -81,7 +81,12 @@ def regional_stats(
     )
 
 
-def rollup_parts(readings: DataFrame, window: str = "5 minutes", time_col: str = "event_time", value: str = "value") -> DataFrame:
+def rollup_parts(
+    readings: DataFrame,
+    window: str = "5 minutes",
+    time_col: Column | str = "event_time",
+    value: str = "value",
+) -> DataFrame:
     """Station windows carrying mergeable parts: sum and count of non-null
     values, maximum, minimum and row count, so they can be rolled up."""
     v = F.col(value)

@@ -134,11 +134,3 @@ def upsert_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         upsert.merge_catalog(spark, table, entries.where(F.to_date("requested_at") == F.lit(day)))
     upsert.merge_catalog(spark, table, entries)
     return upsert.read_table(spark, table).select(*upsert.CATALOG_COLUMNS)
-
-
-def encode_catalog_readings(observations: DataFrame, stations: DataFrame, sent_at) -> DataFrame:
-    """Readings built from observations and catalog, encoded as JSON."""
-    built = replies.build_readings(observations, stations, sent_at)
-    return built.select(msg.encode_json(F.struct(*built.columns)).alias("json"))
-
-

@@ -74,12 +74,12 @@ def hourly_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_processor(
-    spark: SparkSession, data_dir: str, raw_tap: bool = True, parsed_tap: bool = True
+    spark: SparkSession, data_dir: str, raw_tap: bool = True, parsed_tap: bool = False
 ) -> DataFrame:
     """The processor: one topic stream fanned out to independent outputs.
 
-    Station and regional windows plus the optional raw and parsed taps, each
-    with its own sink and checkpoint. No output waits for another; if any
+    Station and regional windows plus the raw message tap and, on request,
+    the parsed reading tap, each with its own sink and checkpoint. No output waits for another; if any
     fails, the others are stopped and the error is raised. Returns the
     station output.
     """

@@ -35,28 +35,30 @@ def read_messages(
 
 def read_messages_stream(
     spark: SparkSession,
-    folder: str,
+    folder: str | None,
     format: str = "parquet",
     options: dict[str, str] | None = None,
     file_glob: str | None = f"{TABLE}.parquet",
-    start: str = "earliest",
+    start: str | None = None,
 ) -> DataFrame:
     """The topic as a stream.
 
+    With ``format="kafka"``, ``start`` is the ``startingOffsets`` value,
+    ``"latest"`` by default: messages stored before the query first started
+    are skipped, and from then on the checkpoint decides where to resume.
+    Kafka's ``minPartitions`` option splits offset ranges over more tasks
+    when the topic has fewer partitions than the cluster has cores.
+
     With a file format, ``folder`` holds the stored messages and every file
     matching ``file_glob`` is one delivery; files added later are picked up
-    by the next micro-batch. With ``format="kafka"``, ``start`` is the
-    ``startingOffsets`` value (``"latest"`` skips what was stored before the
-    query first started; a checkpoint then takes over). Kafka's
-    ``minPartitions`` option splits offset ranges over more tasks when the
-    topic has fewer partitions than the cluster has cores.
+    by the next micro-batch. A folder is always read from its first file.
     """
     opts = dict(options or {})
     if format == "kafka":
-        opts.setdefault("startingOffsets", start)
+        opts.setdefault("startingOffsets", start or "latest")
         return spark.readStream.format("kafka").options(**opts).load()
-    if start != "earliest":
-        raise ValueError("a folder of stored messages is always read from its start")
+    if start not in (None, "earliest"):
+        raise ValueError("a folder of stored messages is always read from its first file")
     reader = spark.readStream.schema(ENVELOPE).format(format).options(**opts)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

@@ -52,13 +52,7 @@ def _rewindow(once: DataFrame, window: str) -> F.Column:
 def station_stats_stream(messages: DataFrame, window: str = "5 minutes", watermark: str = "1 minute") -> DataFrame:
     """The station job: windows emitted once, when the watermark closes them."""
     once = once_per_message(timed_readings(messages, watermark), window, windows.STATION_KEYS)
-    v = F.col("value")
-    out = once.groupBy(_rewindow(once, window), *windows.STATION_KEYS).agg(
-        F.avg(v).alias("avg_temp"),
-        F.max(v).alias("max_temp"),
-        F.min(v).alias("min_temp"),
-        F.count(F.lit(1)).alias("reading_count"),
-    )
+    out = windows.station_stats(once, window, time_col=F.window_time("window"))
     return windows.flatten_window(out).select(*windows.STATION_STATS_COLUMNS)
 
 
@@ -81,14 +75,7 @@ def hourly_rollup_stream(messages: DataFrame, watermark: str = "1 minute") -> Da
     appended once, when the watermark closes it.
     """
     once = once_per_message(timed_readings(messages, watermark), "5 minutes", windows.STATION_KEYS)
-    v = F.col("value")
-    parts = once.groupBy(_rewindow(once, "5 minutes"), *windows.STATION_KEYS).agg(
-        F.sum(v).alias("value_sum"),
-        F.count(v).alias("value_count"),
-        F.max(v).alias("max_temp"),
-        F.min(v).alias("min_temp"),
-        F.count(F.lit(1)).alias("reading_count"),
-    )
+    parts = windows.rollup_parts(once, "5 minutes", time_col=F.window_time("window"))
     hours = windows.roll_up(parts, "1 hour")
     return windows.flatten_window(hours).select(*windows.STATION_STATS_COLUMNS)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 
 def start(
@@ -54,36 +54,3 @@ def await_all(spark: SparkSession, queries: Iterable[StreamingQuery], poll_secon
             if q.isActive:
                 q.stop()
         raise
-
-
-class ProgressLog(StreamingQueryListener):
-    """Keeps every progress report of the named queries (driver-side metadata
-    only: one small record per micro-batch)."""
-
-    def __init__(self, names: Iterable[str]):
-        self.names = set(names)
-        self.reports: list[dict] = []
-
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        p = event.progress
-        if p.name in self.names:
-            self.reports.append(
-                {
-                    "batch_id": p.batchId,
-                    "watermark": p.eventTime.get("watermark"),
-                    "input_rows": p.numInputRows,
-                    "rows_dropped_by_watermark": sum(
-                        s.numRowsDroppedByWatermark for s in p.stateOperators
-                    ),
-                    "state_rows": sum(s.numRowsTotal for s in p.stateOperators),
-                }
-            )
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        pass

@@ -144,3 +144,22 @@ def test_windows_close_and_late_rows_drop(spark):
     rows = sorted(spark.read.schema(result.schema).parquet(f"{out}/data").collect(), key=lambda r: r.window_start)
     got = [(r.window_start.minute, r.avg_temp, r.max_temp, r.min_temp, r.reading_count) for r in rows]
     assert got == [(0, 300.0, 600.0, 100.0, 3), (5, 350.0, 400.0, 300.0, 2)]
+
+
+def test_one_failing_output_stops_the_others(spark, folder):
+    from isotherm.session import run_dir
+    from isotherm.streaming.runner import await_all, start
+
+    base = run_dir(spark, "fail_together")
+    src = read_messages_stream(spark, folder)
+
+    def refuse(batch, batch_id):
+        raise RuntimeError("sink refused the batch")
+
+    healthy = start(sq.raw_tap(src), "healthy_tap", checkpoint=f"{base}/a", output=f"{base}/a_out",
+                    available_now=False)
+    failing = start(sq.raw_tap(src), "failing_tap", checkpoint=f"{base}/b", foreach_batch=refuse,
+                    available_now=False)
+    with pytest.raises(Exception, match="sink refused"):
+        await_all(spark, [healthy, failing])
+    assert not healthy.isActive and not failing.isActive
