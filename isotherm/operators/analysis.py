@@ -66,43 +66,72 @@ def daily_extremes(readings: DataFrame) -> DataFrame:
     )
 
 
-def delivery_lag_percentiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median, 95th and 99th percentile of arrival delay per station.
-
-    ``percentile_approx`` is a mergeable sketch, so a hot station is
-    summarised per task before the shuffle.
+# Groups up to this size get exact nearest-rank quantiles from a sorted list
+# (bounded memory); larger ones use the mergeable sketch, whose rank error
+# (at most n/accuracy plus one) stays inside 1% of n beyond this size.
+EXACT_QUANTILE_ROWS = 1000
+
+
+def nearest_rank_quantiles(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    fractions: list[float],
+    names: list[str],
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Per group: ``reading_count`` and, for each fraction p, a value of the
+    group such that the number of values at or below it is nearest to p·n.
+
+    Small groups are answered exactly: their values are sorted in a list of
+    at most ``EXACT_QUANTILE_ROWS`` entries. Large groups, hot ones included,
+    go through ``percentile_approx``, which is summarised inside each task
+    before the shuffle. Keys must not be null.
     """
-    d = located(readings).withColumn("delay_seconds", delay_seconds())
-    pct = F.percentile_approx("delay_seconds", [0.5, 0.95, 0.99], accuracy)
-    return (
-        d.groupBy("station_id")
-        .agg(F.count(F.lit(1)).alias("reading_count"), pct.alias("_p"))
-        .select(
-            "station_id",
-            "reading_count",
-            F.col("_p")[0].alias("p50"),
-            F.col("_p")[1].alias("p95"),
-            F.col("_p")[2].alias("p99"),
-        )
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("reading_count"))
+    sized = df.join(sizes, keys)
+    small = sized.where(F.col("reading_count") <= EXACT_QUANTILE_ROWS)
+    large = sized.where(F.col("reading_count") > EXACT_QUANTILE_ROWS)
+    ranked = small.groupBy(*keys, "reading_count").agg(F.sort_array(F.collect_list(value)).alias("_v"))
+
+    def nearest(p: float):
+        # Among distinct values (last position of each run in the sorted
+        # list), the one whose count of values at or below it is nearest p·n.
+        return F.expr(
+            "array_min(transform("
+            "filter(sequence(1, size(_v)), i -> i = size(_v) OR element_at(_v, i) <> element_at(_v, i + 1)), "
+            f"i -> named_struct('d', abs(i - {p!r} * size(_v)), 'v', element_at(_v, i))))"
+        )["v"]
+
+    exact = ranked.select(
+        *keys, "reading_count", *[nearest(p).alias(name) for p, name in zip(fractions, names)]
+    )
+    sketched = (
+        large.groupBy(*keys, "reading_count")
+        .agg(F.percentile_approx(value, fractions, accuracy).alias("_p"))
+        .select(*keys, "reading_count", *[F.col("_p")[i].alias(name) for i, name in enumerate(names)])
+    )
+    return exact.unionByName(sketched)
+
+
+def delivery_lag_percentiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Median, 95th and 99th percentile of arrival delay per station
+    (nearest rank; approximate for large stations)."""
+    d = located(readings).select("station_id", delay_seconds().alias("delay_seconds"))
+    return nearest_rank_quantiles(
+        d, ["station_id"], "delay_seconds", [0.5, 0.95, 0.99], ["p50", "p95", "p99"], accuracy
     )
 
 
 def cell_percentiles(readings: DataFrame, size: int = 5, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 95th percentile of plausible readings per cell and hour."""
+    """Median and 95th percentile of plausible readings per cell and hour
+    (nearest rank; approximate for large groups)."""
     cells = with_cells(located(readings).where(plausible_value()), size)
-    cells = cells.where(F.col("lat_grid").isNotNull() & F.col("long_grid").isNotNull())
-    pct = F.percentile_approx("value", [0.5, 0.95], accuracy)
-    return (
-        cells.groupBy("lat_grid", "long_grid", utc_hour_start("event_time").alias("hour_start"))
-        .agg(F.count(F.lit(1)).alias("reading_count"), pct.alias("_p"))
-        .select(
-            "lat_grid",
-            "long_grid",
-            "hour_start",
-            "reading_count",
-            F.col("_p")[0].alias("p50"),
-            F.col("_p")[1].alias("p95"),
-        )
+    cells = cells.where(F.col("lat_grid").isNotNull() & F.col("long_grid").isNotNull()).select(
+        "lat_grid", "long_grid", utc_hour_start("event_time").alias("hour_start"), "value"
+    )
+    return nearest_rank_quantiles(
+        cells, ["lat_grid", "long_grid", "hour_start"], "value", [0.5, 0.95], ["p50", "p95"], accuracy
     )
 
 

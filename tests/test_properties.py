@@ -76,3 +76,20 @@ def test_generated_readings_do_not_depend_on_partitioning(spark, small_dir):
     assert a == b and len(a) == 180 * catalog.where("latitude IS NOT NULL").count()
     other = synthetic.generate_readings(catalog, start, end, seed=4).collect()
     assert sorted((r.station_id, r.event_time, r.value) for r in other) != a
+
+
+def test_quantiles_of_large_and_small_groups(spark):
+    from isotherm.operators.analysis import nearest_rank_quantiles
+
+    # Made-up values: one group large enough for the sketch, one small, both with ties.
+    big = spark.range(5000).select(F.lit("big").alias("g"), (F.col("id") % 1700).cast("double").alias("v"))
+    small = spark.createDataFrame([("small", float(x)) for x in (1, 5, 5, 5, 5, 9)], "g string, v double")
+    got = {r.g: r for r in nearest_rank_quantiles(big.unionByName(small), ["g"], "v", [0.5, 0.95], ["p50", "p95"]).collect()}
+    values = {"big": [float(i % 1700) for i in range(5000)], "small": [1.0, 5.0, 5.0, 5.0, 5.0, 9.0]}
+    for g, vals in values.items():
+        n = len(vals)
+        for q, p in ((got[g].p50, 0.5), (got[g].p95, 0.95)):
+            best = min(abs(sum(1 for x in vals if x <= v) - p * n) for v in vals)
+            miss = abs(sum(1 for x in vals if x <= q) - p * n)
+            assert q in vals and miss <= max(0.01 * n, best) + 1e-9, (g, p, q)
+    assert got["small"].p50 == 1.0 and got["big"].reading_count == 5000

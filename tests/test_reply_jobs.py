@@ -239,3 +239,29 @@ def test_history_backfill(spark, folder):
     for r in got:
         avg, mx, mn, n = want[(r.window_start.replace(tzinfo=UTC), r.station_id, r.station_name)]
         assert r.reading_count == n and brute.close(r.avg_temp, avg) and brute.close(r.max_temp, mx)
+
+
+def test_build_readings_and_live_ingest(spark, folder):
+    catalog = _catalog(folder)
+    obs = _observations(folder)
+    built = ingest.build_readings(spark, folder).collect()
+    assert len(built) == sum(1 for o in obs if o["station_id"] in catalog)
+    for r in built:
+        e = catalog[r.station_id]
+        assert r.station_name == e.get("name") and r.station_location.latitude == e.get("latitude")
+
+    first = sorted(catalog)[:5]
+    lo, hi = "2024-02-05", "2024-03-06"
+    latest = {}
+    for o in obs:
+        if o["station_id"] in first and o["datatype"] in ("TMAX", "TMIN") and o["date"] and lo <= o["date"][:10] <= hi:
+            k = (o["station_id"], o["date"], o["datatype"])
+            order = (o["requested_at"], o["response_id"])
+            if k not in latest or latest[k][0] < order:
+                latest[k] = (order, o["value"])
+    want = sorted((s, d, t, v) for (s, d, t), (_, v) in latest.items())
+    rows = producers.live_ingest(spark, folder).collect()
+    got = sorted((r.station_id, r.date, r.type, r.value) for r in rows)
+    assert got == want
+    for r in rows:
+        assert r.station_name == catalog[r.station_id].get("name") and r.sent_at is not None

@@ -276,3 +276,50 @@ def test_publish_round_trip(spark, case):
         g = got[(m["partition"], m["offset"])]
         for f in ("station_id", "station_name", "latitude", "longitude", "elevation", "date", "type", "value", "sent_at"):
             assert brute.close(g[f], m[f]), (f, g, m)
+
+
+def _rank_ok(values, q, p):
+    # Within 1% of n in rank, or as near as any value of a small group can be.
+    n = len(values)
+
+    def miss(v):
+        return abs(sum(1 for x in values if x <= v) - p * n)
+
+    best = min(miss(v) for v in values)
+    return q in values and miss(q) <= max(0.01 * n, best) + 1e-9
+
+
+def test_percentiles_within_rank_error(spark, case):
+    folder, model, _ = case
+    located = [r for r in model if r["station_id"] is not None and r["event_time"] is not None]
+    delays = brute.group(located, lambda r: r["station_id"])
+    for r in batch.delivery_lag_percentiles(spark, folder).collect():
+        vals = [(g["arrived_at"] - g["event_time"]).total_seconds() for g in delays[r.station_id]]
+        assert r.reading_count == len(vals)
+        for q, p in ((r.p50, 0.5), (r.p95, 0.95), (r.p99, 0.99)):
+            assert any(math.isclose(q, v, abs_tol=1e-6) for v in vals)
+            assert _rank_ok([round(v, 6) for v in vals], round(q, 6), p)
+    cells = brute.group(
+        [r for r in located if brute.plausible(r["value"]) and brute.trunc_cell(r["latitude"]) is not None
+         and brute.trunc_cell(r["longitude"]) is not None],
+        lambda r: (brute.trunc_cell(r["latitude"]), brute.trunc_cell(r["longitude"]),
+                   brute.window_start(r["event_time"], 3600)))
+    got = batch.cell_percentiles(spark, folder).collect()
+    assert len(got) == len(cells)
+    for r in got:
+        vals = [g["value"] for g in cells[(r.lat_grid, r.long_grid, _utc(r.hour_start))]]
+        assert r.reading_count == len(vals) and _rank_ok(vals, r.p50, 0.5) and _rank_ok(vals, r.p95, 0.95)
+
+
+def test_approx_stations_within_error(spark, case):
+    folder, model, _ = case
+    groups = brute.group(
+        [r for r in model if r["station_id"] is not None and r["event_time"] is not None
+         and brute.trunc_cell(r["latitude"]) is not None and brute.trunc_cell(r["longitude"]) is not None],
+        lambda r: (brute.trunc_cell(r["latitude"]), brute.trunc_cell(r["longitude"]), r["event_time"].date()))
+    got = {(r.lat_grid, r.long_grid, r.day): r for r in batch.approx_stations_per_cell(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for k, g in groups.items():
+        exact = len({r["station_id"] for r in g})
+        assert got[k].reading_count == len(g)
+        assert abs(got[k].stations - exact) <= (1 if exact < 20 else 0.05 * exact)
