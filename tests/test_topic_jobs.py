@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -202,6 +203,14 @@ def test_monitor_labels(spark, case):
             assert brute.close(g.fahrenheit, c * 9 / 5 + 32)
         if m["latitude"] is not None and m["longitude"] is not None:
             assert g.location_label == f"{m['latitude']!r}, {m['longitude']!r}"
+        if m["value"] is not None and not math.isnan(m["value"]):
+            c = m["value"] / 10
+            f = c * 9 / 5 + 32
+
+            def one(x):
+                return str(Decimal(repr(x)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
+
+            assert g.temperature_label == f"{one(c)}°C / {one(f)}°F", (g, m["value"])
 
 
 def test_encode_round_trip(spark, case):
