@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isotherm.functions.times import parse_event_time
-from isotherm.schemas import CORRUPT_COLUMN, LOCATION, MESSAGE_KEY, READING, READING_WITH_CORRUPT
+from isotherm.schemas import CORRUPT_COLUMN, LOCATION, MESSAGE_KEY, READING_WITH_CORRUPT
 
-READING_FIELDS = [f.name for f in READING.fields]
 FLAT_FIELDS = [
     "station_id",
     "station_name",

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.functions.times import iso_time
+from isotherm.functions.times import epoch_seconds, iso_time
 from isotherm.operators import messages as msg
 from isotherm.operators import replies, synthetic
 from isotherm.plans import ingest
@@ -24,7 +24,7 @@ SYNTHETIC_START = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
 
 
 def _now_seconds() -> Column:
-    return F.unix_seconds(F.current_timestamp())
+    return epoch_seconds(F.current_timestamp())
 
 
 def _read_back(spark: SparkSession, target: str) -> DataFrame:
