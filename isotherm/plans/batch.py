@@ -122,12 +122,12 @@ def quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate p50/p95/p99 of arrival delay per station."""
+    """Median, 95th and 99th percentile of arrival delay per station (exact for small stations, sketched for large ones)."""
     return analysis.delivery_lag_percentiles(msg.readings(messages(spark, data_dir)))
 
 
 def cell_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and 95th percentile per 5-degree cell and hour."""
+    """Median and 95th percentile of plausible readings per 5-degree cell and hour (exact for small groups, sketched for large ones)."""
     return analysis.cell_percentiles(msg.readings(messages(spark, data_dir)))
 
 
