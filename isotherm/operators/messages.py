@@ -67,7 +67,9 @@ def decode_readings(messages: DataFrame, envelope: tuple[str, ...] = ("topic", "
     a field of the wrong type. Missing or null fields alone are not corrupt.
     ``is_object`` tells whether the payload was a JSON object at all.
     """
-    parsed = messages.select(*envelope, "value", payload_struct("value").alias("_p"))
+    parsed = messages.select(
+        *envelope, F.col("value").cast("string").alias("_text")
+    ).withColumn("_p", payload_struct("_text"))
     p = F.col("_p")
     # A clean parse proves an object; only flagged payloads need a second
     # look to tell a wrong-typed field from text that is not an object.
@@ -75,29 +77,68 @@ def decode_readings(messages: DataFrame, envelope: tuple[str, ...] = ("topic", "
         "is_object",
         F.when(p.isNull(), F.lit(False))
         .when(p[CORRUPT_COLUMN].isNull(), F.lit(True))
-        .otherwise(is_json_object("value")),
-    ).drop("value")
+        .otherwise(is_json_object("_text")),
+    )
     obj = F.col("is_object")
-
-    def field(c):
+    text = F.col("_text")
+
+    # Spark's parser is lenient in two ways the reading schema is not: it
+    # reads a quoted "NaN" or "Infinity" as a number and turns a bare number
+    # or boolean into text. Both are rare, so the raw text is looked at only
+    # when a decoded value could have come from such a token.
+    def number_ok(c, name):
+        special = F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
+        return ~(special & text.rlike(rf'"{name}"\s*:\s*"'))
+
+    def text_ok(c, name):
+        suspect = c.rlike(r"^(-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?|true|false)$")
+        return ~F.coalesce(suspect & text.rlike(rf'"{name}"\s*:\s*[-0-9tf]'), F.lit(False))
+
+    loc = p["station_location"]
+    checks = {
+        "station_id": text_ok(p["station_id"], "station_id"),
+        "station_name": text_ok(p["station_name"], "station_name"),
+        "date": text_ok(p["date"], "date"),
+        "type": text_ok(p["type"], "type"),
+        "value": number_ok(p["value"], "value"),
+        "latitude": number_ok(loc["latitude"], "latitude"),
+        "longitude": number_ok(loc["longitude"], "longitude"),
+        "elevation": number_ok(loc["elevation"], "elevation"),
+    }
+    parsed = parsed.select(
+        "*", *[F.coalesce(ok, F.lit(True)).alias(f"_ok_{name}") for name, ok in checks.items()]
+    ).drop("_text")
+    loose = " AND ".join(f"_ok_{name}" for name in checks)
+
+    def field(c, name=None):
         # A payload that is not one JSON object keeps no field, even when
-        # the parser salvaged some before failing (say, a cut-off payload).
-        return F.when(obj, c)
-
+        # the parser salvaged some before failing (say, a cut-off payload);
+        # a field of the wrong JSON type is null.
+        keep = obj if name is None else obj & F.col(f"_ok_{name}")
+        return F.when(keep, c)
+
+    location = F.when(
+        obj & loc.isNotNull(),
+        F.struct(
+            F.when(F.col("_ok_latitude"), loc["latitude"]).alias("latitude"),
+            F.when(F.col("_ok_longitude"), loc["longitude"]).alias("longitude"),
+            F.when(F.col("_ok_elevation"), loc["elevation"]).alias("elevation"),
+        ),
+    )
     cols = [F.col(c).alias("arrived_at") if c == "timestamp" else F.col(c) for c in envelope]
     return parsed.select(
         *cols,
-        field(p["station_id"]).alias("station_id"),
-        field(p["station_name"]).alias("station_name"),
-        field(p["station_location"]).alias("station_location"),
-        field(p["station_location"]["latitude"]).alias("latitude"),
-        field(p["station_location"]["longitude"]).alias("longitude"),
-        field(p["station_location"]["elevation"]).alias("elevation"),
-        field(p["date"]).alias("date"),
-        field(p["type"]).alias("type"),
-        field(p["value"]).alias("value"),
+        field(p["station_id"], "station_id").alias("station_id"),
+        field(p["station_name"], "station_name").alias("station_name"),
+        location.alias("station_location"),
+        field(loc["latitude"], "latitude").alias("latitude"),
+        field(loc["longitude"], "longitude").alias("longitude"),
+        field(loc["elevation"], "elevation").alias("elevation"),
+        field(p["date"], "date").alias("date"),
+        field(p["type"], "type").alias("type"),
+        field(p["value"], "value").alias("value"),
         field(p["timestamp"]).alias("sent_at"),
-        (~obj | p.isNull() | p[CORRUPT_COLUMN].isNotNull()).alias("is_corrupt"),
+        (~obj | p.isNull() | p[CORRUPT_COLUMN].isNotNull() | ~F.expr(loose)).alias("is_corrupt"),
         "is_object",
     )
 
@@ -165,9 +206,20 @@ def reading_struct(
     )
 
 
+_NUMBER_FIELDS = ["value", "latitude", "longitude", "elevation"]
+
+
 def encode_json(record: Column) -> Column:
-    """One JSON object per record, null fields written out rather than omitted."""
-    return F.to_json(record, {"ignoreNullFields": "false"})
+    """One JSON object per record, null fields written out rather than omitted.
+
+    Spark writes NaN and infinities as strings; readings carry them as bare
+    tokens (``"value": NaN``), so those are unquoted again. Only records that
+    hold such a number are rewritten.
+    """
+    text = F.to_json(record, {"ignoreNullFields": "false"})
+    names = "|".join(_NUMBER_FIELDS)
+    bare = F.regexp_replace(text, rf'"({names})":"(NaN|Infinity|-Infinity)"', "\"$1\":$2")
+    return F.when(text.contains(':"NaN"') | text.contains('Infinity"'), bare).otherwise(text)
 
 
 def encode_readings(decoded: DataFrame) -> DataFrame:

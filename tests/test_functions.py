@@ -101,6 +101,8 @@ def test_decode_edge_cases(spark):
         b'\xff\xfe\x00bad',
         b'{"station_name": "F\\u00c9\\u00d1KEL  CITY "}',
         b'{\n  "station_id": "b",\n  "value": 3.5\n}',
+        b'{"station_id": 5, "value": "NaN", "station_location": {"latitude": "Infinity", "longitude": 2.0}}',
+        b'{"station_id": "5", "type": true, "value": NaN, "date": "2024-01-01"}',
     ]
     df = spark.createDataFrame([_env(i, p) for i, p in enumerate(payloads)], ENVELOPE)
     rows = sorted(msg.decode_readings(df).collect(), key=lambda r: r.offset)
@@ -113,3 +115,9 @@ def test_decode_edge_cases(spark):
         assert r.is_corrupt and not r.is_object and r.station_id is None and r.latitude is None
     assert rows[11].station_name == "FÉÑKEL  CITY "
     assert rows[12].station_id == "b" and rows[12].value == 3.5
+    assert rows[13].is_corrupt and rows[13].is_object
+    assert rows[13].station_id is None and rows[13].value is None
+    assert rows[13].latitude is None and rows[13].longitude == 2.0
+    assert rows[13].station_location.latitude is None and rows[13].station_location.longitude == 2.0
+    assert rows[14].is_corrupt and rows[14].station_id == "5" and rows[14].type is None
+    assert math.isnan(rows[14].value) and rows[14].date == "2024-01-01"
