@@ -64,3 +64,15 @@ def test_whole_data_never_meets_in_one_partition(spark, small_dir):
         assert len(single) <= 1, plan
         if single:
             assert job is batch.late_rows_report
+
+
+def test_catalog_join_is_broadcast_only_after_measuring(spark, small_dir):
+    df = ingest.build_readings(spark, small_dir)
+    before = _plan(df)
+    df.write.format("noop").mode("overwrite").save()
+    after = _plan(df)
+    # No hint forces the broadcast; adaptive execution picks it once the
+    # catalog's size is known.
+    assert "broadcast" not in df._jdf.queryExecution().logical().toString().lower()
+    assert "BroadcastHashJoin" in after, after
+    assert "isFinalPlan=false" in before
