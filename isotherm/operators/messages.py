@@ -63,12 +63,13 @@ def decode_readings(messages: DataFrame, envelope: tuple[str, ...] = ("topic", "
     Keeps the requested envelope columns (the envelope ``timestamp`` is
     renamed ``arrived_at``), the nested ``station_location``, the flat
     reading fields (``sent_at`` is the payload's send time) and
-    ``is_corrupt``: the payload is null, blank, not one JSON object, or has
-    a field of the wrong type. Missing or null fields alone are not corrupt.
+    ``is_corrupt``: the payload is null, blank, not UTF-8, not one JSON
+    object, or has a field of the wrong type. Missing or null fields alone are not corrupt.
     ``is_object`` tells whether the payload was a JSON object at all.
     """
+    # Bytes that are not valid UTF-8 are not a reading: they decode to nothing.
     parsed = messages.select(
-        *envelope, F.col("value").cast("string").alias("_text")
+        *envelope, F.try_validate_utf8(F.col("value").cast("string")).alias("_text")
     ).withColumn("_p", payload_struct("_text"))
     p = F.col("_p")
     # A clean parse proves an object; only flagged payloads need a second

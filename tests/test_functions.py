@@ -103,6 +103,7 @@ def test_decode_edge_cases(spark):
         b'{\n  "station_id": "b",\n  "value": 3.5\n}',
         b'{"station_id": 5, "value": "NaN", "station_location": {"latitude": "Infinity", "longitude": 2.0}}',
         b'{"station_id": "5", "type": true, "value": NaN, "date": "2024-01-01"}',
+        b'{"station_id": "S\xff1", "value": 1.0}',
     ]
     df = spark.createDataFrame([_env(i, p) for i, p in enumerate(payloads)], ENVELOPE)
     rows = sorted(msg.decode_readings(df).collect(), key=lambda r: r.offset)
@@ -121,3 +122,4 @@ def test_decode_edge_cases(spark):
     assert rows[13].station_location.latitude is None and rows[13].station_location.longitude == 2.0
     assert rows[14].is_corrupt and rows[14].station_id == "5" and rows[14].type is None
     assert math.isnan(rows[14].value) and rows[14].date == "2024-01-01"
+    assert rows[15].is_corrupt and not rows[15].is_object and rows[15].station_id is None
