@@ -45,7 +45,8 @@ def once_per_message(timed: DataFrame, window: str, keys: list[str]) -> DataFram
     )
 
 
-def _rewindow(once: DataFrame, window: str) -> F.Column:
+def _rewindow(window: str) -> F.Column:
+    """The same window again, from the event time of a window column."""
     return F.window(F.window_time("window"), window).alias("window")
 
 
@@ -60,7 +61,7 @@ def regional_stats_stream(messages: DataFrame, window: str = "5 minutes", waterm
     """The regional job over 5-degree cells, emitted as windows close."""
     cells = windows.with_cells(timed_readings(messages, watermark))
     once = once_per_message(cells, window, windows.CELL_KEYS)
-    out = once.groupBy(_rewindow(once, window), *windows.CELL_KEYS).agg(
+    out = once.groupBy(_rewindow(window), *windows.CELL_KEYS).agg(
         F.avg("value").alias("region_avg_temp"),
         F.count(F.lit(1)).alias("station_count"),
     )
