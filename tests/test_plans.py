@@ -76,3 +76,15 @@ def test_catalog_join_is_broadcast_only_after_measuring(spark, small_dir):
     assert "broadcast" not in df._jdf.queryExecution().logical().toString().lower()
     assert "BroadcastHashJoin" in after, after
     assert "isFinalPlan=false" in before
+
+
+def test_command_line_writes_a_job_result(spark, small_dir):
+    import tempfile
+
+    from isotherm.__main__ import main
+    from isotherm.plans import JOBS
+
+    out = tempfile.mkdtemp(prefix="isotherm-cli-") + "/result"
+    assert main(["topic_offset_summary", small_dir, out]) == 0
+    written = spark.read.parquet(out)
+    assert written.count() == JOBS["topic_offset_summary"](spark, small_dir).count() > 0
