@@ -211,12 +211,15 @@ def observation_gaps(replies: DataFrame) -> DataFrame:
     """
     ok = unique_replies(replies).where(F.col("status") == OK)
     spans = ok.groupBy("station_id").agg(
-        F.min(F.to_date("start_date")).alias("_from"), F.max(F.to_date("end_date")).alias("_to")
+        F.min(F.try_to_date("start_date", "yyyy-MM-dd")).alias("_from"),
+        F.max(F.try_to_date("end_date", "yyyy-MM-dd")).alias("_to"),
+    )
+    # An unreadable or reversed span expects no days.
+    days = F.when(F.col("_to") >= F.col("_from"), F.sequence("_from", "_to"))
+    types = F.array(*[F.lit(t) for t in TEMPERATURE_TYPES])
+    expected = spans.select("station_id", F.explode(days).alias("day")).select(
+        "station_id", "day", F.explode(types).alias("datatype")
     )
-    expected = spans.select(
-        "station_id",
-        F.explode(F.sequence("_from", "_to")).alias("day"),
-    ).select("station_id", "day", F.explode(F.array(*[F.lit(t) for t in TEMPERATURE_TYPES])).alias("datatype"))
     present = (
         observation_entries(replies)
         .where(F.col("value").isNotNull())

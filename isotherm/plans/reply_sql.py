@@ -152,7 +152,7 @@ WITH replies AS (
     SELECT * FROM observation_responses
     QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY requested_at) = 1
 ), spans AS (
-    SELECT station_id, min(CAST(start_date AS DATE)) AS lo, max(CAST(end_date AS DATE)) AS hi
+    SELECT station_id, min(TRY_CAST(start_date AS DATE)) AS lo, max(TRY_CAST(end_date AS DATE)) AS hi
     FROM replies WHERE status = 200 GROUP BY station_id
 ), expected_all AS (
     SELECT DISTINCT s.station_id, CAST(d.day AS DATE) AS day, t.datatype

@@ -265,3 +265,22 @@ def test_build_readings_and_live_ingest(spark, folder):
     assert got == want
     for r in rows:
         assert r.station_name == catalog[r.station_id].get("name") and r.sent_at is not None
+
+
+def test_gaps_with_odd_request_dates(spark):
+    from isotherm.operators import replies
+    from isotherm.schemas import OBSERVATION_REPLY
+
+    at = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    body = '{"results": [{"date": "2024-02-01T00:00:00", "datatype": "TMAX", "value": 10}]}'
+    # Made-up replies: a readable one, an unreadable request date, a reversed span.
+    rows = [
+        (1, "A", "2024-02-01", "2024-02-02", at, 200, body),
+        (2, "B", "garbage", "2024-02-02", at, 200, "{}"),
+        (3, "C", "2024-02-05", "2024-02-01", at, 200, "{}"),
+        (4, "D", "2024-02-01", "2024-02-01", at, 503, "<html>busy</html>"),
+    ]
+    got = {(r.station_id, r.day.isoformat(), r.datatype)
+           for r in replies.observation_gaps(spark.createDataFrame(rows, OBSERVATION_REPLY)).collect()}
+    # B's span has no readable start and C's ends before it starts: no days.
+    assert got == {("A", "2024-02-01", "TMIN"), ("A", "2024-02-02", "TMAX"), ("A", "2024-02-02", "TMIN")}
