@@ -163,3 +163,27 @@ def test_one_failing_output_stops_the_others(spark, folder):
     with pytest.raises(Exception, match="sink refused"):
         await_all(spark, [healthy, failing])
     assert not healthy.isActive and not failing.isActive
+
+
+def test_each_window_is_emitted_once_across_micro_batches(spark, folder, model):
+    from isotherm.plans.tables import messages as stored
+    from isotherm.session import run_dir
+    from isotherm.sources.topic import deliver_slices, slice_topic
+
+    base = run_dir(spark, "multi_batch")
+    deliver_slices(slice_topic(stored(spark, folder), 8), f"{base}/feed", list(range(8)))
+    wm = _final_watermark(model)
+    builders = {
+        "station": (sq.station_stats_stream, _station_key),
+        "regional": (sq.regional_stats_stream, _cell_key),
+        "hourly": (sq.hourly_rollup_stream, _station_key),
+    }
+    for name, (build, key) in builders.items():
+        src = read_messages_stream(spark, f"{base}/feed", file_glob=None, options={"maxFilesPerTrigger": "1"})
+        result = build(src)
+        q = start(result, f"multi_{name}", checkpoint=f"{base}/{name}/ckpt", output=f"{base}/{name}/out")
+        await_all(spark, [q])
+        rows = spark.read.schema(result.schema).parquet(f"{base}/{name}/out").collect()
+        keys = [key(r) for r in rows]
+        assert rows and len(keys) == len(set(keys)), name
+        assert all(_utc(r.window_end) <= wm for r in rows), name
