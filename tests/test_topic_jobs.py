@@ -332,3 +332,31 @@ def test_approx_stations_within_error(spark, case):
         exact = len({r["station_id"] for r in g})
         assert got[k].reading_count == len(g)
         assert abs(got[k].stations - exact) <= (1 if exact < 20 else 0.05 * exact)
+
+
+def test_forecast_is_persistence_plus_fitted_cycle(spark, case):
+    import numpy as np
+    folder, model, _ = case
+    pts = brute.group([r for r in model if r["station_id"] is not None and r["event_time"] is not None
+                       and brute.plausible(r["value"])], lambda r: r["station_id"])
+    got = {r.station_id: r for r in batch.forecast_next_hour(spark, folder).collect()}
+    assert set(got) == set(pts)
+    for sid, g in pts.items():
+        last = max(brute.window_start(r["event_time"], 3600) for r in g)
+        hour = [r["value"] / 10 for r in g if brute.window_start(r["event_time"], 3600) == last]
+        mean = sum(hour) / len(hour)
+        h = np.array([(r["event_time"].timestamp() % 86400) / 3600 for r in g])
+        a = np.column_stack([np.ones_like(h), np.sin(2 * np.pi * h / 24), np.cos(2 * np.pi * h / 24)])
+        y = np.array([r["value"] / 10 for r in g])
+        mid = (last.timestamp() % 86400) / 3600 + 0.5
+        if np.linalg.matrix_rank(a) == 3:
+            _, b, c = np.linalg.lstsq(a, y, rcond=None)[0]
+
+            def cycle(x):
+                return b * math.sin(2 * math.pi * x / 24) + c * math.cos(2 * math.pi * x / 24)
+
+            want = mean + cycle(mid + 1) - cycle(mid)
+        else:
+            want = mean
+        assert _utc(got[sid].last_hour_start) == last
+        assert math.isclose(got[sid].forecast_c, want, rel_tol=1e-6, abs_tol=1e-6), sid
