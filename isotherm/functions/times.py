@@ -69,11 +69,18 @@ def utc_hour_start(ts: Column | str) -> Column:
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
 
 
+def _utc_wall_clock(ts: Column | str) -> Column:
+    # The UTC wall-clock time as a zone-less timestamp, whatever the
+    # session zone: formatting it then involves no zone at all.
+    local = _col(ts).cast("timestamp_ntz")
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
+
+
 def iso_time(ts: Column | str) -> Column:
-    """Wire form of an observation time: zone-less ISO-8601, six fraction digits."""
-    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    """Wire form of an observation time: zone-less ISO-8601 in UTC, six fraction digits."""
+    return F.date_format(_utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
 def iso_date(ts: Column | str) -> Column:
-    """Wire form of a request date: ``yyyy-MM-dd``."""
-    return F.date_format(_col(ts), "yyyy-MM-dd")
+    """Wire form of a request date in UTC: ``yyyy-MM-dd``."""
+    return F.date_format(_utc_wall_clock(ts), "yyyy-MM-dd")

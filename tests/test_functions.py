@@ -67,6 +67,18 @@ def test_calendar_helpers_ignore_session_zone(spark):
     assert r.d == dt.date(2024, 3, 4) and r.h == 23
 
 
+def test_wire_formats_are_utc(spark):
+    from isotherm.functions import iso_date, iso_time
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 4, 23, 30, 1, 5, tzinfo=UTC),)], "t timestamp")
+        r = df.select(iso_time("t").alias("a"), iso_date("t").alias("b")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (r.a, r.b) == ("2024-03-04T23:30:01.000005", "2024-03-04")
+
+
 def test_units_and_labels(spark):
     df = spark.createDataFrame([(-400.0,), (0.0,), (250.0,), (1000.0,), (212.5,), (-212.5,), (None,)], "v double")
     c = tenths_to_celsius("v")
