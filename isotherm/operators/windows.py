@@ -59,6 +59,7 @@ def regional_stats(
     distinct_stations: bool = False,
     time_col: str = "event_time",
     value: str = "value",
+    by_type: bool = False,
 ) -> DataFrame:
     """Mean reading and reading count per grid cell and tumbling window.
 
@@ -68,7 +69,8 @@ def regional_stats(
     station ids (batch only: it uses an exact distinct aggregate).
     """
     cells = with_cells(readings, size, mode)
-    grouped = cells.groupBy(F.window(time_col, window).alias("window"), *CELL_KEYS)
+    keys = CELL_KEYS + (["type"] if by_type else [])
+    grouped = cells.groupBy(F.window(time_col, window).alias("window"), *keys)
     if distinct_stations:
         return grouped.agg(
             F.avg(value).alias("region_avg_temp"),

@@ -17,6 +17,7 @@ JOBS = {
     "station_stats_in_units": batch.station_stats_in_units,
     "regional_stats": batch.regional_stats,
     "regional_stats_floor": batch.regional_stats_floor,
+    "regional_stats_by_type": batch.regional_stats_by_type,
     "regional_distinct_stations": batch.regional_distinct_stations,
     "daily_station_extremes": batch.daily_station_extremes,
     "decode_readings": batch.decode_readings,

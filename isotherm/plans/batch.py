@@ -38,6 +38,13 @@ def regional_stats(spark: SparkSession, data_dir: str, mode: str = "trunc") -> D
     return out.select(*windows.REGIONAL_STATS_COLUMNS)
 
 
+def regional_stats_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional 5-minute statistics kept apart per temperature type."""
+    readings = msg.readings(messages(spark, data_dir))
+    out = windows.flatten_window(windows.regional_stats(readings, by_type=True))
+    return out.select(*windows.REGIONAL_STATS_COLUMNS, "type")
+
+
 def regional_stats_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional statistics with cells snapped downward (all 5 degrees wide)."""
     return regional_stats(spark, data_dir, mode="floor")

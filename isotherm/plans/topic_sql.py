@@ -105,6 +105,13 @@ GROUP BY ALL
 
 CELL_5_MINUTE_STATS_SQL = _regional(floor=False)
 
+CELL_5_MINUTE_STATS_BY_TYPE_SQL = f"""
+SELECT {_window(300)}, {_cell('latitude', False)} AS lat_grid, {_cell('longitude', False)} AS long_grid,
+       avg(value) AS region_avg_temp, count(*) AS station_count, type
+FROM ({_READINGS}) WHERE event_time IS NOT NULL
+GROUP BY ALL
+"""
+
 FLOOR_CELL_5_MINUTE_STATS_SQL = _regional(floor=True)
 
 DAILY_STATION_EXTREMES_SQL = f"""

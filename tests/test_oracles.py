@@ -29,6 +29,7 @@ CASES = [
     (batch.station_stats_by_type, topic_sql.STATION_5_MINUTE_STATS_BY_TYPE_SQL),
     (batch.regional_stats, topic_sql.CELL_5_MINUTE_STATS_SQL),
     (batch.regional_stats_floor, topic_sql.FLOOR_CELL_5_MINUTE_STATS_SQL),
+    (batch.regional_stats_by_type, topic_sql.CELL_5_MINUTE_STATS_BY_TYPE_SQL),
     (batch.daily_station_extremes, topic_sql.DAILY_STATION_EXTREMES_SQL),
     (batch.arrival_delay_stats, topic_sql.ARRIVAL_DELAY_BY_HOUR_SQL),
     (batch.with_event_time, topic_sql.EVENT_TIMES_SQL),
