@@ -15,7 +15,10 @@ from isotherm.operators.arrival import DEDUP_KEY
 from isotherm.schemas import MESSAGE_KEY
 
 # How long copies of one stored message are remembered, in arrival time.
-COPY_HORIZON = "10 minutes"
+# Spark drops rows behind a watermark, so a partition delivering more than
+# this far behind the others would lose messages in the taps and the landed
+# table; the horizon is generous for that reason (state grows with it).
+COPY_HORIZON = "1 hour"
 
 
 def timed_readings(messages: DataFrame, watermark: str = "1 minute") -> DataFrame:
