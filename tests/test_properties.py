@@ -93,3 +93,15 @@ def test_quantiles_of_large_and_small_groups(spark):
             miss = abs(sum(1 for x in vals if x <= q) - p * n)
             assert q in vals and miss <= max(0.01 * n, best) + 1e-9, (g, p, q)
     assert got["small"].p50 == 1.0 and got["big"].reading_count == 5000
+
+
+def test_tick_frames(spark):
+    stations = spark.createDataFrame([("A",), ("B",)], "station_id string")
+    start = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    odd = synthetic.station_ticks(stations, start, start + dt.timedelta(seconds=90))
+    assert sorted((r.station_id, r.tick.minute) for r in odd.collect()) == [("A", 0), ("A", 1), ("B", 0), ("B", 1)]
+    assert synthetic.station_ticks(stations, start, start).count() == 0
+    assert synthetic.station_ticks(stations, start, start - dt.timedelta(hours=1)).count() == 0
+    # More ticks than one generator block holds.
+    long = synthetic.station_ticks(stations, start, start + dt.timedelta(days=3))
+    assert long.count() == 2 * 3 * 1440 and long.select("tick").distinct().count() == 3 * 1440
