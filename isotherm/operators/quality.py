@@ -33,7 +33,7 @@ def quality_reason() -> Column:
     v = F.col("value")
     return (
         F.when(F.col("is_corrupt"), "corrupt")
-        .when(F.coalesce(F.col("station_id").rlike(r"^\s*$"), F.lit(True)), "missing_station")
+        .when(F.coalesce(F.col("station_id").rlike(r"(?U)^\s*$"), F.lit(True)), "missing_station")
         .when(F.col("event_time").isNull(), "bad_time")
         .when(~F.coalesce(F.col("type").isin(KNOWN_TYPES), F.lit(False)), "unknown_type")
         .when(_bad_coordinate(), "bad_coordinate")

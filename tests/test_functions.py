@@ -135,3 +135,20 @@ def test_decode_edge_cases(spark):
     assert rows[14].is_corrupt and rows[14].station_id == "5" and rows[14].type is None
     assert math.isnan(rows[14].value) and rows[14].date == "2024-01-01"
     assert rows[15].is_corrupt and not rows[15].is_object and rows[15].station_id is None
+
+
+def test_blank_station_ids_are_missing(spark):
+    from isotherm.operators import quality
+
+    ids = [None, "", "  ", "\u00a0\u2003", "\t", "S1", " S2 "]
+    df = spark.createDataFrame([(i,) for i in ids], "station_id string").select(
+        "station_id",
+        F.lit(False).alias("is_corrupt"),
+        F.lit(None).cast("timestamp").alias("event_time"),
+        F.lit("TMAX").alias("type"),
+        F.lit(None).cast("double").alias("latitude"),
+        F.lit(None).cast("double").alias("longitude"),
+        F.lit(None).cast("double").alias("value"),
+    )
+    got = [r.reason for r in quality.classify(df).collect()]
+    assert got == ["missing_station"] * 5 + ["bad_time"] * 2

@@ -234,7 +234,7 @@ def test_quality_reasons_match_model(spark, case):
     def reason(r):
         if r["is_corrupt"]:
             return "corrupt"
-        if r["station_id"] is None or not r["station_id"].strip(" \t\n\r\x0b\x0c"):
+        if r["station_id"] is None or not r["station_id"].strip():
             return "missing_station"
         if r["event_time"] is None:
             return "bad_time"
