@@ -24,9 +24,21 @@ FLAT_FIELDS = [
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
 
+def one_row_per_key(df: DataFrame, key: list[str]) -> DataFrame:
+    """Keep one row per key when rows sharing a key are copies.
+
+    Written as the aggregate Spark would plan for ``dropDuplicates`` (keys
+    plus ``first`` of the rest, combined map-side), but spelled out: in
+    Spark 4.1 a ``dropDuplicates`` on a subset of columns makes later set
+    operations such as ``exceptAll`` fail to resolve the other columns.
+    """
+    rest = [c for c in df.columns if c not in key]
+    return df.groupBy(*key).agg(*[F.first(c).alias(c) for c in rest]).select(*df.columns)
+
+
 def unique_messages(messages: DataFrame) -> DataFrame:
     """One row per message: rows repeating topic, partition and offset are copies."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    return one_row_per_key(messages, MESSAGE_KEY)
 
 
 def payload_struct(value: Column | str = "value") -> Column:

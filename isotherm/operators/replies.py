@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import grid_cell
-from isotherm.operators.messages import is_json_object
+from isotherm.operators.messages import is_json_object, one_row_per_key
 from isotherm.schemas import CATALOG_BODY, CORRUPT_COLUMN, OBSERVATION_BODY, REPLY_SHAPE
 
 OK = 200
@@ -22,7 +22,7 @@ _PERMISSIVE = {"mode": "PERMISSIVE"}
 
 def unique_replies(replies: DataFrame) -> DataFrame:
     """Rows repeating a ``response_id`` are copies of one reply."""
-    return replies.dropDuplicates(["response_id"])
+    return one_row_per_key(replies, ["response_id"])
 
 
 def station_entries(replies: DataFrame) -> DataFrame:
