@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from isotherm.functions.times import parse_event_time
 from isotherm.operators import messages as msg
@@ -22,6 +23,14 @@ from isotherm.streaming import queries as sq
 from isotherm.streaming.runner import await_all, start
 
 
+def _read_sink(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """A sink read back as a table; empty when the run wrote nothing."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _name(job: str) -> str:
     return f"{job}_{uuid.uuid4().hex[:8]}"
 
@@ -55,7 +64,7 @@ def run_to_table(
         partition_by=partition_by,
     )
     await_all(spark, [q])
-    return spark.read.schema(result.schema).parquet(f"{base}/output")
+    return _read_sink(spark, result.schema, f"{base}/output")
 
 
 def stream_station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +107,7 @@ def stream_processor(
         for name, df in outputs.items()
     ]
     await_all(spark, started)
-    return spark.read.schema(outputs["station"].schema).parquet(f"{base}/station/output")
+    return _read_sink(spark, outputs["station"].schema, f"{base}/station/output")
 
 
 def read_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +147,7 @@ def run_changelog(spark: SparkSession, job: str, updates: DataFrame, key: list[s
     q = start(updates, _name(job), checkpoint=f"{base}/checkpoint", mode="update", foreach_batch=write_changes)
     await_all(spark, [q])
     schema = T.StructType(updates.schema.fields + [T.StructField("batch", T.LongType())])
-    changes = spark.read.schema(schema).parquet(log)
+    changes = _read_sink(spark, schema, log)
     cols = [c for c in updates.columns if c not in key]
     latest = changes.groupBy(*key).agg(F.max(F.struct("batch", *cols)).alias("_l"))
     view = latest.select(*key, *[F.col("_l")[c].alias(c) for c in cols])
@@ -207,4 +216,4 @@ def restart_from_checkpoint(spark: SparkSession, data_dir: str, slices: int = 2,
         result = sq.station_stats_stream(src)
         q = start(result, _name("restart"), checkpoint=ckpt, output=out)
         await_all(spark, [q])
-    return spark.read.schema(result.schema).parquet(out)
+    return _read_sink(spark, result.schema, out)

@@ -187,3 +187,14 @@ def test_each_window_is_emitted_once_across_micro_batches(spark, folder, model):
         keys = [key(r) for r in rows]
         assert rows and len(keys) == len(set(keys)), name
         assert all(_utc(r.window_end) <= wm for r in rows), name
+
+
+def test_empty_topic_gives_empty_results(spark):
+    from isotherm.plans import batch, streams
+    from isotherm.schemas import ENVELOPE
+
+    folder = tempfile.mkdtemp(prefix="isotherm-empty-")
+    spark.createDataFrame([], ENVELOPE).coalesce(1).write.parquet(f"{folder}/reading_messages.parquet")
+    for job in (streams.stream_station_stats, streams.dedup_readings, streams.latest_reading_per_station,
+                batch.station_stats, batch.late_rows_report, batch.reporting_sessions):
+        assert job(spark, folder).count() == 0, job.__name__
