@@ -198,3 +198,20 @@ def test_empty_topic_gives_empty_results(spark):
     for job in (streams.stream_station_stats, streams.dedup_readings, streams.latest_reading_per_station,
                 batch.station_stats, batch.late_rows_report, batch.reporting_sessions):
         assert job(spark, folder).count() == 0, job.__name__
+
+
+def test_landing_survives_a_restart(spark, folder, model):
+    from isotherm.plans.tables import messages as stored
+    from isotherm.session import run_dir
+    from isotherm.sources.topic import deliver_slices, slice_topic
+
+    base = run_dir(spark, "land_restart")
+    sliced = slice_topic(stored(spark, folder), 4)
+    for part in ([0, 1], [2, 3]):
+        deliver_slices(sliced, f"{base}/feed", part)
+        result = sq.landed_readings(read_messages_stream(spark, f"{base}/feed", file_glob=None))
+        q = start(result, "land_restart", checkpoint=f"{base}/ckpt", output=f"{base}/out", partition_by=["day"])
+        await_all(spark, [q])
+    rows = spark.read.schema(result.schema).parquet(f"{base}/out").select("partition", "offset").collect()
+    keys = [(r.partition, r.offset) for r in rows]
+    assert len(keys) == len(set(keys)) == sum(1 for r in model if r["is_object"])
