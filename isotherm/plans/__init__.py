@@ -43,6 +43,7 @@ JOBS = {
     # Topic, streaming
     "stream_station_stats": streams.stream_station_stats,
     "stream_regional_stats": streams.stream_regional_stats,
+    "station_stats_stream_units": streams.station_stats_stream_units,
     "hourly_rollup_stream": streams.hourly_rollup_stream,
     "stream_processor": streams.stream_processor,
     "read_topic_stream": streams.read_topic_stream,

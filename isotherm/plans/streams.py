@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from isotherm.functions.times import parse_event_time
+from isotherm.operators import analysis
 from isotherm.operators import messages as msg
 from isotherm.plans.tables import messages as stored_messages
 from isotherm.session import run_dir, use_utc
@@ -72,6 +73,13 @@ def stream_station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_to_table(spark, "station_stats", sq.station_stats_stream(_feed(spark, data_dir)))
 
 
+def station_stats_stream_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station 5-minute windows in °C and °F, appended as the watermark closes
+    them, for a live display."""
+    result = analysis.stats_in_units(sq.station_stats_stream(_feed(spark, data_dir)))
+    return run_to_table(spark, "station_stats_units", result)
+
+
 def stream_regional_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional 5-minute windows over 5-degree cells, appended as they close."""
     return run_to_table(spark, "regional_stats", sq.regional_stats_stream(_feed(spark, data_dir)))

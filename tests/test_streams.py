@@ -215,3 +215,15 @@ def test_landing_survives_a_restart(spark, folder, model):
     rows = spark.read.schema(result.schema).parquet(f"{base}/out").select("partition", "offset").collect()
     keys = [(r.partition, r.offset) for r in rows]
     assert len(keys) == len(set(keys)) == sum(1 for r in model if r["is_object"])
+
+
+def test_stream_in_units_matches_batch(spark, folder, model):
+    from isotherm.plans import batch, streams
+
+    wm = _final_watermark(model)
+    want = {_station_key(r): r for r in batch.station_stats_in_units(spark, folder).collect() if _utc(r.window_end) <= wm}
+    got = {_station_key(r): r for r in streams.station_stats_stream_units(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, r in want.items():
+        assert brute.close(got[k].avg_f, r.avg_f) and brute.close(got[k].min_c, r.min_c)
+        assert got[k].reading_count == r.reading_count
