@@ -28,23 +28,8 @@ def _now_seconds() -> Column:
 
 
 def _read_back(spark: SparkSession, target: str) -> DataFrame:
-    published = read_published(spark, target)
-    decoded = published.select(msg.payload_struct("value").alias("_p"), "headers")
-    return decoded
-
-
-def _flat(p: Column) -> list[Column]:
-    return [
-        p["station_id"].alias("station_id"),
-        p["station_name"].alias("station_name"),
-        p["station_location"]["latitude"].alias("latitude"),
-        p["station_location"]["longitude"].alias("longitude"),
-        p["station_location"]["elevation"].alias("elevation"),
-        p["date"].alias("date"),
-        p["type"].alias("type"),
-        p["value"].alias("value"),
-        p["timestamp"].alias("sent_at"),
-    ]
+    """Published messages read back through the same decoder consumers use."""
+    return msg.decode_readings(read_published(spark, target), envelope=("headers",))
 
 
 def station_ticks(
@@ -98,7 +83,7 @@ def synthetic_feed(
         _now_seconds().alias("timestamp"),
     )
     publish_messages(readings.select(msg.encode_json(record).alias("json")), target, format, options)
-    return _read_back(spark, target).select(*_flat(F.col("_p")))
+    return _read_back(spark, target).select(*msg.FLAT_FIELDS)
 
 
 def live_ingest(
@@ -127,7 +112,7 @@ def live_ingest(
     capped = replies.cap_per_station(latest, cap)
     built = replies.build_readings(capped, first, _now_seconds())
     publish_messages(built.select(msg.encode_json(F.struct(*built.columns)).alias("json")), target, format, options)
-    return _read_back(spark, target).select(*_flat(F.col("_p")))
+    return _read_back(spark, target).select(*msg.FLAT_FIELDS)
 
 
 def publish_readings(
@@ -156,5 +141,5 @@ def publish_readings(
     return back.select(
         header("source_partition").cast("int").alias("source_partition"),
         header("source_offset").cast("long").alias("source_offset"),
-        *_flat(F.col("_p")),
+        *msg.FLAT_FIELDS,
     )
