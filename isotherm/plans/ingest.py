@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.times import parse_event_time
-from isotherm.operators import messages as msg
 from isotherm.operators import replies, upsert, windows
 from isotherm.plans.tables import observation_replies, station_replies
 from isotherm.session import run_dir
