@@ -29,16 +29,19 @@ def _latest_version(spark: SparkSession, table: str) -> int | None:
     return None if row is None else row[0]
 
 
-def read_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest committed snapshot, or None before the first merge."""
+def _snapshot(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
     version = _latest_version(spark, table)
     if version is None:
-        return None
-    return spark.read.parquet(f"{table}/data/version={version}")
+        return 0, None
+    return version, spark.read.parquet(f"{table}/data/version={version}")
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """The latest committed snapshot, or None before the first merge."""
+    return _snapshot(spark, table)[1]
 
 
-def _commit(spark: SparkSession, table: str, snapshot: DataFrame) -> None:
-    version = (_latest_version(spark, table) or 0) + 1
+def _commit(spark: SparkSession, table: str, version: int, snapshot: DataFrame) -> None:
     snapshot.write.mode("overwrite").parquet(f"{table}/data/version={version}")
     spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{table}/_versions")
 
@@ -63,7 +66,7 @@ def merge_observations(spark: SparkSession, table: str, observations: DataFrame)
     key whose value differs is updated and counts one revision; an equal
     value changes nothing.
     """
-    state = read_table(spark, table)
+    version, state = _snapshot(spark, table)
     entries = _unapplied(
         observations.where(F.col("value").isNotNull()).select(*OBS_KEY, "value", "requested_at", "response_id"),
         state,
@@ -113,7 +116,7 @@ def merge_observations(spark: SparkSession, table: str, observations: DataFrame)
         F.col("_last")["_at"].alias("applied_at"),
         F.col("_last")["_id"].alias("applied_id"),
     )
-    _commit(spark, table, snapshot)
+    _commit(spark, table, version + 1, snapshot)
 
 
 def merge_catalog(spark: SparkSession, table: str, entries: DataFrame) -> None:
@@ -123,7 +126,7 @@ def merge_catalog(spark: SparkSession, table: str, entries: DataFrame) -> None:
     not carried over); ``first_seen``/``last_seen`` span its listings and
     ``name_changes`` counts names that differ from the previous listing.
     """
-    state = read_table(spark, table)
+    version, state = _snapshot(spark, table)
     listings = _unapplied(
         entries.where(F.col("station_id").isNotNull()).select(
             "station_id", *CATALOG_FIELDS, "requested_at", "response_id"
@@ -175,4 +178,4 @@ def merge_catalog(spark: SparkSession, table: str, entries: DataFrame) -> None:
         F.col("_last")["_at"].alias("applied_at"),
         F.col("_last")["_id"].alias("applied_id"),
     )
-    _commit(spark, table, snapshot)
+    _commit(spark, table, version + 1, snapshot)
