@@ -239,3 +239,45 @@ SELECT {_window(300)}, station_id, station_name,
        avg(value) AS avg_temp, max(value) AS max_temp, min(value) AS min_temp, count(*) AS reading_count
 FROM firsts GROUP BY ALL
 """
+
+
+_NUMBER = "('DOUBLE', 'BIGINT', 'UBIGINT')"
+
+
+def _wrong(path: str, types: str) -> str:
+    return f"(json_type(t, '{path}') IS NOT NULL AND json_type(t, '{path}') <> 'NULL' AND json_type(t, '{path}') NOT IN {types})"
+
+
+DECODED_READINGS_SQL = f"""
+WITH r AS ({_READINGS}),
+raw AS (
+    SELECT "partition", "offset", t,
+           CASE WHEN t IS NOT NULL AND json_type(t, '$.station_location.elevation') IN {_NUMBER}
+                THEN CAST(json_extract(t, '$.station_location.elevation') AS DOUBLE) END AS elevation,
+           CASE WHEN t IS NOT NULL AND json_type(t, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract(t, '$.timestamp') AS BIGINT) END AS sent_at,
+           t IS NULL
+             OR {_wrong('$.station_id', "('VARCHAR')")} OR {_wrong('$.station_name', "('VARCHAR')")}
+             OR {_wrong('$.date', "('VARCHAR')")} OR {_wrong('$.type', "('VARCHAR')")}
+             OR {_wrong('$.value', _NUMBER)} OR {_wrong('$.timestamp', "('BIGINT', 'UBIGINT')")}
+             OR (json_type(t, '$.timestamp') = 'UBIGINT'
+                 AND TRY_CAST(json_extract(t, '$.timestamp') AS BIGINT) IS NULL)
+             OR {_wrong('$.station_location', "('OBJECT')")}
+             OR {_wrong('$.station_location.latitude', _NUMBER)}
+             OR {_wrong('$.station_location.longitude', _NUMBER)}
+             OR {_wrong('$.station_location.elevation', _NUMBER)} AS is_corrupt
+    FROM (
+        SELECT "partition", "offset",
+               CASE WHEN coalesce(json_valid(v), false) AND json_type(v) = 'OBJECT' THEN v END AS t
+        FROM (
+            SELECT "partition", "offset",
+                   CASE WHEN coalesce(json_valid(TRY(decode("value"))), false) THEN TRY(decode("value")) END AS v
+            FROM reading_messages
+            QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "timestamp") = 1
+        )
+    )
+)
+SELECT r."partition", r."offset", r.station_id, r.station_name, r.latitude, r.longitude, raw.elevation,
+       r.date, r.type, r.value, raw.sent_at, raw.is_corrupt
+FROM r JOIN raw USING ("partition", "offset")
+"""
