@@ -281,3 +281,20 @@ SELECT r."partition", r."offset", r.station_id, r.station_name, r.latitude, r.lo
        r.date, r.type, r.value, raw.sent_at, raw.is_corrupt
 FROM r JOIN raw USING ("partition", "offset")
 """
+
+
+
+def _one_decimal(x: str) -> str:
+    text = f"printf('%.1f', round({x}, 1))"
+    return f"CASE WHEN {x} < 0 AND NOT starts_with({text}, '-') THEN '-' || {text} ELSE {text} END"
+
+
+MONITOR_VIEW_SQL = f"""
+WITH d AS (SELECT *, value / 10 AS celsius, value / 10 * 9 / 5 + 32 AS fahrenheit FROM ({_READINGS}))
+SELECT "partition", "offset", station_name, latitude, longitude, date, celsius, fahrenheit, type,
+       CASE WHEN celsius IS NOT NULL AND fahrenheit IS NOT NULL
+            THEN {_one_decimal('celsius')} || '°C / ' || {_one_decimal('fahrenheit')} || '°F' END AS temperature_label,
+       CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL
+            THEN CAST(latitude AS VARCHAR) || ', ' || CAST(longitude AS VARCHAR) END AS location_label
+FROM d
+"""

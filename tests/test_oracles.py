@@ -34,6 +34,7 @@ CASES = [
     (batch.arrival_delay_stats, topic_sql.ARRIVAL_DELAY_BY_HOUR_SQL),
     (batch.with_event_time, topic_sql.EVENT_TIMES_SQL),
     (batch.decode_readings, topic_sql.DECODED_READINGS_SQL),
+    (batch.monitor_replay, topic_sql.MONITOR_VIEW_SQL),
     (batch.regional_distinct_stations, topic_sql.CELL_5_MINUTE_STATIONS_SQL),
     (batch.station_stats_in_units, topic_sql.STATION_5_MINUTE_STATS_IN_UNITS_SQL),
     (batch.hottest_stations_daily, topic_sql.TEN_HOTTEST_STATIONS_DAILY_SQL),
