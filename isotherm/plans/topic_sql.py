@@ -298,3 +298,14 @@ SELECT "partition", "offset", station_name, latitude, longitude, date, celsius,
             THEN CAST(latitude AS VARCHAR) || ', ' || CAST(longitude AS VARCHAR) END AS location_label
 FROM d
 """
+
+
+STORED_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", "timestamp", "timestampType", "key", "value" FROM reading_messages
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "timestamp") = 1
+"""
+
+HEAT_ALERTS_OVER_600_SQL = f"""
+SELECT "partition", "offset", station_id, station_name, event_time, value, value / 10 AS celsius
+FROM ({_READINGS}) WHERE value IS NOT NULL AND NOT isnan(value) AND value > 600
+"""

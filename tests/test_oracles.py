@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from isotherm.plans import batch, ingest, reply_sql, topic_sql
+from isotherm.plans import batch, ingest, reply_sql, streams, topic_sql
 
 UTC = dt.timezone.utc
 TABLES = ["reading_messages", "station_responses", "observation_responses"]
@@ -35,6 +35,8 @@ CASES = [
     (batch.with_event_time, topic_sql.EVENT_TIMES_SQL),
     (batch.decode_readings, topic_sql.DECODED_READINGS_SQL),
     (batch.monitor_replay, topic_sql.MONITOR_VIEW_SQL),
+    (batch.replay_topic, topic_sql.STORED_MESSAGES_SQL),
+    (streams.threshold_alerts, topic_sql.HEAT_ALERTS_OVER_600_SQL),
     (batch.regional_distinct_stations, topic_sql.CELL_5_MINUTE_STATIONS_SQL),
     (batch.station_stats_in_units, topic_sql.STATION_5_MINUTE_STATS_IN_UNITS_SQL),
     (batch.hottest_stations_daily, topic_sql.TEN_HOTTEST_STATIONS_DAILY_SQL),
@@ -54,6 +56,8 @@ def _norm(v):
         return "NaN"
     if isinstance(v, (list, tuple)):
         return tuple(v)
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
     return v
 
 
