@@ -32,7 +32,7 @@ WITH msgs AS (
            CASE WHEN json_type(v) = 'OBJECT' THEN v END AS t
     FROM valid
 ), fields AS (
-    SELECT "partition", "offset", arrived_at,
+    SELECT "partition", "offset", arrived_at, is_object,
         CASE WHEN is_object AND json_type(t, '$.station_id') = 'VARCHAR'
              THEN json_extract_string(t, '$.station_id') END AS station_id,
         CASE WHEN is_object AND json_type(t, '$.station_name') = 'VARCHAR'
@@ -309,3 +309,14 @@ HEAT_ALERTS_OVER_600_SQL = f"""
 SELECT "partition", "offset", station_id, station_name, event_time, value, value / 10 AS celsius
 FROM ({_READINGS}) WHERE value IS NOT NULL AND NOT isnan(value) AND value > 600
 """
+
+
+LANDED_READINGS_SQL = f"""
+WITH d AS ({DECODED_READINGS_SQL}),
+r AS (SELECT "partition", "offset", is_object, event_time FROM ({_READINGS}))
+SELECT d."partition", d."offset", d.station_id, d.station_name, d.latitude, d.longitude, d.elevation,
+       d.date, d.type, d.value, d.sent_at, r.event_time,
+       CAST(to_timestamp(floor(epoch(r.event_time) / 86400) * 86400) AS DATE) AS day
+FROM d JOIN r USING ("partition", "offset")
+WHERE r.is_object
+"""

@@ -37,6 +37,7 @@ CASES = [
     (batch.monitor_replay, topic_sql.MONITOR_VIEW_SQL),
     (batch.replay_topic, topic_sql.STORED_MESSAGES_SQL),
     (streams.threshold_alerts, topic_sql.HEAT_ALERTS_OVER_600_SQL),
+    (streams.land_readings, topic_sql.LANDED_READINGS_SQL),
     (batch.regional_distinct_stations, topic_sql.CELL_5_MINUTE_STATIONS_SQL),
     (batch.station_stats_in_units, topic_sql.STATION_5_MINUTE_STATS_IN_UNITS_SQL),
     (batch.hottest_stations_daily, topic_sql.TEN_HOTTEST_STATIONS_DAILY_SQL),
