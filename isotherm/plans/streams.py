@@ -177,7 +177,9 @@ def latest_reading_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_progress(spark: SparkSession, data_dir: str, slices: int = 8) -> DataFrame:
     """Per micro-batch of the station stream: watermark, input rows and rows
     dropped as late. The topic is delivered in ``slices`` arrival-ordered
-    files, one per micro-batch, as a live topic would deliver it."""
+    files, one per micro-batch, as a live topic would deliver it. The
+    reports come from the query's recent progress, which keeps the last
+    ``spark.sql.streaming.numRecentProgressUpdates`` batches (100 by default)."""
     base = run_dir(spark, "watermark_progress")
     feed = f"{base}/feed"
     deliver_slices(slice_topic(stored_messages(spark, data_dir), slices), feed, list(range(slices)))
