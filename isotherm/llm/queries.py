@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.llm.language_id import identify_languages, train_language_model
 from isotherm.llm.packing import pack_documents
+from isotherm.llm.personal_data import IDENTIFIER, KINDS, find_personal_data, spans_text
+from isotherm.llm.quality_rules import passes, quality_ledger
 from isotherm.llm.set_join import jaccard_components
 from isotherm.llm.tables import read_table
 from isotherm.llm.token_ids import decode_ids, encode_texts, read_vocabulary
 from isotherm.llm.token_store import read_token_index, write_token_files
+from isotherm.llm.url_rules import ALLOW, BLOCK, judge_urls
+from isotherm.llm.vector_search import fit_index, nearest_neighbours, usable_vectors
+from isotherm.llm.web_archive import read_archives, write_archives
 
 
 def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +56,60 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     back gives: place, length and checksum of each document."""
     files = write_token_files(read_table(spark, data_dir, "documents"), read_vocabulary(spark))
     return read_token_index(files)
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of them.
+
+    ``held_out`` marks the fifth whose labels the model has not seen.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = train_language_model(docs.filter("not held_out"))
+    return identify_languages(docs, model, ["doc_id", "held_out"])
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measurements, failed rules and verdict."""
+    ledger = quality_ledger(read_table(spark, data_dir, "documents"), ["doc_id"])
+    return ledger.withColumns({"base_failed": ~passes("base-1"), "kept": passes("base-1") & passes("web-1")})
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector."""
+    vectors = usable_vectors(read_table(spark, data_dir, "embeddings"))
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"), fit_index(vectors), k=5)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and report the records read back."""
+    records = read_archives(write_archives(read_table(spark, data_dir, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+#: Verdicts by host and beginning of the path.
+SITE_RULES = {
+    "org/": ALLOW,
+    "example.org/es/": BLOCK,
+    "example.org/en/1": BLOCK,
+    "com/fr/": ALLOW,
+    "com/de/": BLOCK,
+}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, judged by its URL alone."""
+    return judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data each document holds, and where."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"), ["doc_id"])
+    number = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+    shaped = F.filter("spans", lambda x: x["kind"] != IDENTIFIER)
+    return found.select(
+        "doc_id",
+        *[number(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(spans_text(shaped), 256).alias("base_sha256"),
+        spans_text(F.col("spans")).alias("spans"),
+    )

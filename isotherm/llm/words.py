@@ -57,8 +57,11 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_hashes(data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per word, A-Z lower-cased, and each text's first word."""
+def word_hashes(
+    data: np.ndarray, limits: np.ndarray, fold: bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash per word and each text's first word. ``fold`` lower-cases
+    A-Z before."""
     global _powers, _inverses
     if len(_powers) < len(data):
         _powers = _geometric(_BASE, len(data))
@@ -75,7 +78,8 @@ def word_hashes(data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.nd
     ends[edges] = inside[edges]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
     lower = np.arange(256)
-    lower[65:91] += 32
+    if fold:
+        lower[65:91] += 32
     sums = _BYTE_VALUES[lower][data] * _powers[: len(data)]
     np.cumsum(sums, out=sums)
     before = np.where(starts > 0, sums[np.maximum(starts - 1, 0)], np.uint64(0))
