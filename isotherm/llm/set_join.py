@@ -17,7 +17,7 @@ Large groups are split into blocks that share a few pivot sets. What the
 pivots leave apart from a group's main component is searched for in all of the
 group's blocks, so nothing is lost and no task holds a whole group.
 
-Sets and parts are compared by 64-bit hashes.
+Sets and parts are compared by 64-bit hashes, n-grams within a group by 48.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ BLOCK_SHINGLES = 4_000_000
 PIVOTS = 32
 UNIT_KEYS = 2_000_000
 BUCKETS_PER_PARTITION = 4
+MARKS = 1 << 26
 _BAND_GROWTH = 1.6
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -215,19 +216,50 @@ def _leaders(table: pa.Table) -> pa.Table:
     )
 
 
-def _packed_sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _marks(doc_ids: DataFrame) -> np.ndarray:
+    """A table of MARKS bits in which each doc_id's hash is marked. Its size is
+    fixed, so it can go to every task whatever the number of rows."""
+    chunk = 8 * 4096
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    chunks = (
+        doc_ids.groupBy(F.floor(mark / chunk).alias("chunk"))
+        .agg(F.bitmap_construct_agg(mark % chunk).alias("bits"))
+        .collect()
+    )
+    table = np.zeros((MARKS // chunk, chunk // 8), np.uint8)
+    for row in chunks:
+        table[row["chunk"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
+
+
+def _marked_sets(
+    width: int, marks
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The sets of marked rows, each n-gram in the low 48 bits of its hash."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = marks.value
         for batch in batches:
-            sets = [b""] * len(batch)
-            for row, shingles in shingle_sets(batch.column(1), width):
-                sets[row] = shingles.tobytes()
+            mark = batch.column(2).to_numpy(zero_copy_only=False)
+            chosen = np.flatnonzero(table[mark >> 3] >> (mark & 7).astype(np.uint8) & 1)
+            names, sets = [], []
+            for _, shingles in shingle_sets(batch.column(1).take(pa.array(chosen)), width):
+                names.append(int(_set_name(shingles).view(np.int64)) if len(shingles) else None)
+                sets.append(shingles.view(np.uint8).reshape(-1, 8)[:, :6].tobytes())
             yield pa.record_batch(
-                [batch.column(0), pa.array(sets, pa.binary())], names=["node", "shingles"]
+                [batch.column(0).take(pa.array(chosen)), pa.array(names, pa.int64()), pa.array(sets, pa.binary())],
+                names=["doc_id", "node", "shingles"],
             )
 
     return run
 
 
+def _unpacked(shingles: bytes) -> np.ndarray:
+    out = np.zeros((len(shingles) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(shingles, np.uint8).reshape(-1, 6)
+    return out.view(np.uint64).ravel()
+
+
 def _search_blocks(
     percent: int,
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -239,7 +271,7 @@ def _search_blocks(
         _, first, part = np.unique(known, return_index=True, return_inverse=True)
         before = first[part]
         after = link_sets(
-            [np.frombuffer(r[5], np.uint64) for r in rows],
+            [_unpacked(r[5]) for r in rows],
             percent,
             np.array([r[4] for r in rows], bool),
             before,
@@ -268,9 +300,10 @@ def _search_blocks(
 
 
 def _links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Search every block of ``placed`` (leader, block, node, part, query)."""
+    """Search every block of ``placed`` (leader, block, node, doc_id, part,
+    query)."""
     n = shuffle_partitions(placed.sparkSession)
-    rows = placed.join(sets, "node").select("leader", "block", "node", "part", "query", "shingles")
+    rows = placed.join(sets, ["node", "doc_id"]).select("leader", "block", "node", "part", "query", "shingles")
     return (
         rows.repartition(n, "leader", "block")
         .sortWithinPartitions("leader", "block", "node")
@@ -332,11 +365,12 @@ def jaccard_components(
         members.join(classes, "node").select("leader", "node", "least.doc_id", "least.n_shingles"),
         "members",
     )
-    shown = members.select("node", "doc_id").distinct()
+    marks = spark.sparkContext.broadcast(_marks(members))
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
     sets = stored(
-        docs.join(shown, "doc_id")
-        .select("node", "text")
-        .mapInArrow(_packed_sets(width), "node long, shingles binary"),
+        docs.select("doc_id", "text", mark).mapInArrow(
+            _marked_sets(width, marks), "doc_id long, node long, shingles binary"
+        ),
         "shingles",
     )
     blocks = members.groupBy("leader").agg(
@@ -352,6 +386,7 @@ def jaccard_components(
         "leader",
         F.explode(F.when(pivot, everywhere).otherwise(F.array("own"))).alias("block"),
         "node",
+        "doc_id",
         F.lit(None).cast("long").alias("part"),
         F.lit(True).alias("query"),
     )
@@ -376,6 +411,7 @@ def jaccard_components(
             "leader",
             F.explode(F.when(apart, everywhere).otherwise(F.array("own"))).alias("block"),
             "node",
+            "doc_id",
             "part",
             apart.alias("query"),
         )
