@@ -66,12 +66,6 @@ def daily_extremes(readings: DataFrame) -> DataFrame:
     )
 
 
-# Groups up to this size get exact nearest-rank quantiles from a sorted list
-# (bounded memory); larger ones use the mergeable sketch, whose rank error
-# (at most n/accuracy plus one) stays inside 1% of n beyond this size.
-EXACT_QUANTILE_ROWS = 1000
-
-
 def nearest_rank_quantiles(
     df: DataFrame,
     keys: list[str],
@@ -83,35 +77,38 @@ def nearest_rank_quantiles(
     """Per group: ``reading_count`` and, for each fraction p, a value of the
     group such that the number of values at or below it is nearest to p·n.
 
-    Small groups are answered exactly: their values are sorted in a list of
-    at most ``EXACT_QUANTILE_ROWS`` entries. Large groups, hot ones included,
-    go through ``percentile_approx``, which is summarised inside each task
-    before the shuffle. Keys must not be null.
+    A mergeable sketch proposes a value; a second aggregate counts the values
+    at or below it and finds the next lower one, and the nearer of the two is
+    returned (the lower one if both are as near). Both passes are summarised
+    inside each task before the shuffle. Keys must not be null.
     """
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("reading_count"))
-    sized = df.join(sizes, keys)
-    small = sized.where(F.col("reading_count") <= EXACT_QUANTILE_ROWS)
-    large = sized.where(F.col("reading_count") > EXACT_QUANTILE_ROWS)
-    ranked = small.groupBy(*keys, "reading_count").agg(F.sort_array(F.collect_list(value)).alias("_v"))
-
-    def nearest(p: float):
-        # Among distinct values (last position of each run in the sorted
-        # list), the one whose count of values at or below it is nearest p·n.
-        return F.expr(
-            "array_min(transform("
-            "filter(sequence(1, size(_v)), i -> i = size(_v) OR element_at(_v, i) <> element_at(_v, i + 1)), "
-            f"i -> named_struct('d', abs(i - {p!r} * size(_v)), 'v', element_at(_v, i))))"
-        )["v"]
-
-    exact = ranked.select(
-        *keys, "reading_count", *[nearest(p).alias(name) for p, name in zip(fractions, names)]
+    proposed = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("reading_count"),
+        F.percentile_approx(value, fractions, accuracy).alias("_p"),
     )
-    sketched = (
-        large.groupBy(*keys, "reading_count")
-        .agg(F.percentile_approx(value, fractions, accuracy).alias("_p"))
-        .select(*keys, "reading_count", *[F.col("_p")[i].alias(name) for i, name in enumerate(names)])
+    v, parts = F.col(value), []
+    for i in range(len(fractions)):
+        guess = F.col("_p")[i]
+        parts += [
+            F.max(guess).alias(f"_guess{i}"),
+            F.count(F.when(v <= guess, 1)).alias(f"_upto{i}"),
+            F.count(F.when(v < guess, 1)).alias(f"_below{i}"),
+            F.max(F.when(v < guess, v)).alias(f"_lower{i}"),
+        ]
+    counted = df.join(proposed, keys).groupBy(*keys, "reading_count").agg(*parts)
+
+    def nearest(i: int, p: float) -> F.Column:
+        rank = F.col("reading_count") * F.lit(p)
+        lower = F.abs(F.col(f"_below{i}") - rank) <= F.abs(F.col(f"_upto{i}") - rank)
+        return F.when(lower & F.col(f"_lower{i}").isNotNull(), F.col(f"_lower{i}")).otherwise(
+            F.col(f"_guess{i}")
+        )
+
+    return counted.select(
+        *keys,
+        "reading_count",
+        *[nearest(i, p).alias(name) for i, (p, name) in enumerate(zip(fractions, names))],
     )
-    return exact.unionByName(sketched)
 
 
 def delivery_lag_percentiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -21,7 +21,35 @@ FLAT_FIELDS = [
     "sent_at",
 ]
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+    "allowSingleQuotes": "false",
+}
+
+
+def whole_json(text: Column, schema: T.StructType) -> Column:
+    """``text`` parsed as one JSON object, or null if it is anything else.
+
+    Spark's parser stops at the end of the first object. The text is therefore
+    parsed inside another object, whose last field is reached only if the text
+    is complete and nothing follows it. A field that ``schema`` names
+    ``_corrupt_record`` is set when a field has the wrong type.
+    """
+    fields = [f for f in schema.fields if f.name != CORRUPT_COLUMN]
+    outer = T.StructType(
+        [
+            T.StructField("r", T.StructType(fields)),
+            T.StructField("end_of_payload", T.IntegerType()),
+            T.StructField(CORRUPT_COLUMN, T.StringType()),
+        ]
+    )
+    wrapped = F.concat(F.lit('{"r":'), text, F.lit(',"end_of_payload":1}'))
+    parsed = F.from_json(wrapped, outer, _JSON_OPTIONS)
+    columns = [parsed["r"][f.name].alias(f.name) for f in fields]
+    if len(fields) < len(schema.fields):
+        columns.append(parsed[CORRUPT_COLUMN].alias(CORRUPT_COLUMN))
+    return F.when(parsed["r"].isNotNull() & parsed["end_of_payload"].isNotNull(), F.struct(*columns))
 
 
 def one_row_per_key(df: DataFrame, key: list[str]) -> DataFrame:
@@ -44,12 +72,11 @@ def unique_messages(messages: DataFrame) -> DataFrame:
 def payload_struct(value: Column | str = "value") -> Column:
     """The payload parsed with the declared reading schema (no inference).
 
-    Wrong-typed fields are null and recorded in ``_corrupt_record``; text
-    that is not one JSON object gives all-null fields; a null or blank
-    payload gives a null struct.
+    Wrong-typed fields are null and recorded in ``_corrupt_record``; a payload
+    that is not exactly one JSON object gives a null struct.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), READING_WITH_CORRUPT, _JSON_OPTIONS)
+    return whole_json(v.cast("string"), READING_WITH_CORRUPT)
 
 
 _OBJECT_PROBE = T.StructType(
@@ -58,15 +85,24 @@ _OBJECT_PROBE = T.StructType(
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is one well-formed JSON object.
+    """True when the text is exactly one well-formed JSON object.
 
-    Parsed against a schema whose only field accepts any JSON value, so the
-    parse fails only on malformed text or a non-object; bare NaN and
-    Infinity are accepted, as in the readings themselves.
+    Bare NaN and Infinity are accepted, as in the readings themselves.
     """
     t = F.col(text) if isinstance(text, str) else text
-    probe = F.from_json(t.cast("string"), _OBJECT_PROBE, _JSON_OPTIONS)
-    return F.coalesce(probe.isNotNull() & probe[CORRUPT_COLUMN].isNull(), F.lit(False))
+    probe = whole_json(t.cast("string"), _OBJECT_PROBE)
+    return probe.isNotNull() & F.coalesce(probe[CORRUPT_COLUMN].isNull(), F.lit(False))
+
+
+def json_type(text: Column, *path: str) -> Column:
+    """The JSON type of a field, such as ``STRING``; null where it can't be told."""
+    schema = "variant"
+    for name in reversed(path):
+        schema = f"struct<{name}:{schema}>"
+    found = F.from_json(text, schema)
+    for name in path:
+        found = found[name]
+    return F.schema_of_variant(found)
 
 
 def decode_readings(messages: DataFrame, envelope: tuple[str, ...] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
@@ -96,16 +132,16 @@ def decode_readings(messages: DataFrame, envelope: tuple[str, ...] = ("topic", "
     text = F.col("_text")
 
     # Spark's parser is lenient in two ways the reading schema is not: it
-    # reads a quoted "NaN" or "Infinity" as a number and turns a bare number
-    # or boolean into text. Both are rare, so the raw text is looked at only
+    # reads a quoted "NaN" or "Infinity" as a number and turns any other value
+    # into text. Both are rare, so the field's JSON type is looked up only
     # when a decoded value could have come from such a token.
-    def number_ok(c, name):
+    def number_ok(c, *path):
         special = F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
-        return ~(special & text.rlike(rf'"{name}"\s*:\s*"'))
+        return F.when(special, F.coalesce(json_type(text, *path) != "STRING", F.lit(True)))
 
     def text_ok(c, name):
-        suspect = c.rlike(r"^(-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?|true|false)$")
-        return ~F.coalesce(suspect & text.rlike(rf'"{name}"\s*:\s*[-0-9tf]'), F.lit(False))
+        suspect = c.rlike(r"^([{\[\"-]|[0-9.eE+-]+$|true$|false$|NaN$|[+]?INF|[+]?Infinity$)")
+        return F.when(suspect, F.coalesce(json_type(text, name) == "STRING", F.lit(False)))
 
     loc = p["station_location"]
     checks = {
@@ -114,9 +150,9 @@ def decode_readings(messages: DataFrame, envelope: tuple[str, ...] = ("topic", "
         "date": text_ok(p["date"], "date"),
         "type": text_ok(p["type"], "type"),
         "value": number_ok(p["value"], "value"),
-        "latitude": number_ok(loc["latitude"], "latitude"),
-        "longitude": number_ok(loc["longitude"], "longitude"),
-        "elevation": number_ok(loc["elevation"], "elevation"),
+        "latitude": number_ok(loc["latitude"], "station_location", "latitude"),
+        "longitude": number_ok(loc["longitude"], "station_location", "longitude"),
+        "elevation": number_ok(loc["elevation"], "station_location", "elevation"),
     }
     parsed = parsed.select(
         "*", *[F.coalesce(ok, F.lit(True)).alias(f"_ok_{name}") for name, ok in checks.items()]
@@ -161,35 +197,18 @@ def with_event_time(readings: DataFrame, date_col: str = "date") -> DataFrame:
     return readings.withColumn("event_time", parse_event_time(date_col))
 
 
-def spread_by_message(messages: DataFrame) -> DataFrame:
-    """Give decoding enough tasks.
-
-    A topic dump read in fewer splits than the cluster has cores (a single
-    large row group, say) would be decoded by a handful of tasks, so it is
-    first dealt round-robin over the shuffle partitions. Round-robin rather
-    than by message key: a message stored many times over must not land in
-    one task; the de-duplicating aggregate collapses its copies map-side
-    before its own shuffle. A well-split input is decoded where it is read.
-    """
-    spark = messages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= cores:
-        return messages
-    return messages.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def readings(messages: DataFrame) -> DataFrame:
     """Decoded readings with event time, one row per message.
 
     Catalyst prunes the columns and JSON fields a job does not use, so only
     the typed columns it needs are parsed and shuffled.
     """
-    return unique_messages(with_event_time(decode_readings(spread_by_message(messages))))
+    return unique_messages(with_event_time(decode_readings(messages)))
 
 
 def unique_decoded(messages: DataFrame) -> DataFrame:
     """Decoded messages (no event time), one row per message."""
-    return unique_messages(decode_readings(spread_by_message(messages)))
+    return unique_messages(decode_readings(messages))
 
 
 def location_struct(

@@ -12,13 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import grid_cell
-from isotherm.operators.messages import is_json_object, one_row_per_key
+from isotherm.operators.messages import is_json_object, one_row_per_key, whole_json
 from isotherm.schemas import CATALOG_BODY, CORRUPT_COLUMN, OBSERVATION_BODY, REPLY_SHAPE
 
 OK = 200
 TEMPERATURE_TYPES = ["TMAX", "TMIN"]
-_PERMISSIVE = {"mode": "PERMISSIVE"}
-
 
 def unique_replies(replies: DataFrame) -> DataFrame:
     """Rows repeating a ``response_id`` are copies of one reply."""
@@ -27,10 +25,9 @@ def unique_replies(replies: DataFrame) -> DataFrame:
 
 def station_entries(replies: DataFrame) -> DataFrame:
     """One row per station listed in a successful catalog reply."""
-    body = F.from_json("body", CATALOG_BODY, _PERMISSIVE)
+    body = whole_json(F.col("body"), CATALOG_BODY)
     return (
-        unique_replies(replies)
-        .where(F.col("status") == OK)
+        unique_replies(replies.where(F.col("status") == OK))
         .select("response_id", "requested_at", F.inline(body["results"]))
         .select(
             "response_id",
@@ -51,10 +48,9 @@ def observation_entries(replies: DataFrame) -> DataFrame:
     own station field is not trusted. The same observation in several
     replies gives one row per reply.
     """
-    body = F.from_json("body", OBSERVATION_BODY, _PERMISSIVE)
+    body = whole_json(F.col("body"), OBSERVATION_BODY)
     return (
-        unique_replies(replies)
-        .where(F.col("status") == OK)
+        unique_replies(replies.where(F.col("status") == OK))
         .select("response_id", "station_id", "requested_at", F.inline(body["results"]))
         .select("response_id", "station_id", "date", "datatype", "value", "requested_at")
     )

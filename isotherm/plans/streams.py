@@ -18,6 +18,7 @@ from isotherm.functions.times import parse_event_time
 from isotherm.operators import analysis
 from isotherm.operators import messages as msg
 from isotherm.plans.tables import messages as stored_messages
+from isotherm.schemas import MESSAGE_KEY
 from isotherm.session import run_dir, use_utc
 from isotherm.sources.topic import deliver_slices, read_messages_stream, slice_topic
 from isotherm.streaming import queries as sq
@@ -25,10 +26,13 @@ from isotherm.streaming.runner import await_all, start
 
 
 def _read_sink(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
-    """A sink read back as a table; empty when the run wrote nothing."""
+    """A sink read back as a table; empty when the run had no input and so
+    never made the folder."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -37,13 +41,9 @@ def _name(job: str) -> str:
 
 
 def _feed(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
-    """The stored topic as a stream, dealt round-robin over the shuffle
-    partitions so that decoding runs in parallel even when the stored topic
-    is a single large file. (A Kafka source gets the same from its
-    ``minPartitions`` option, without a shuffle.)"""
+    """The stored topic as a stream, decoded by the tasks that read it."""
     use_utc(spark)
-    stream = read_messages_stream(spark, data_dir, options=options)
-    return stream.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return read_messages_stream(spark, data_dir, options=options)
 
 
 def run_to_table(
@@ -51,10 +51,13 @@ def run_to_table(
     job: str,
     result: DataFrame,
     mode: str = "append",
-    partition_by: list[str] | None = None,
     base: str | None = None,
+    unique: bool = False,
 ) -> DataFrame:
-    """Run one streaming result to a Parquet sink and read the sink back."""
+    """Run one streaming result to a Parquet sink and read the sink back.
+
+    With ``unique``, rows with the same message key are read as one.
+    """
     base = base or run_dir(spark, job)
     q = start(
         result,
@@ -62,10 +65,10 @@ def run_to_table(
         checkpoint=f"{base}/checkpoint",
         output=f"{base}/output",
         mode=mode,
-        partition_by=partition_by,
     )
     await_all(spark, [q])
-    return _read_sink(spark, result.schema, f"{base}/output")
+    rows = _read_sink(spark, result.schema, f"{base}/output")
+    return msg.one_row_per_key(rows, MESSAGE_KEY) if unique else rows
 
 
 def stream_station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,23 +123,31 @@ def stream_processor(
 
 def read_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw envelope tap: every message with its payload as text."""
-    return run_to_table(spark, "raw_tap", sq.raw_tap(_feed(spark, data_dir)))
+    return run_to_table(spark, "raw_tap", sq.raw_tap(_feed(spark, data_dir)), unique=True)
 
 
 def tap_parsed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed tap: every decoded reading in its nested shape."""
-    return run_to_table(spark, "parsed_tap", sq.parsed_tap(_feed(spark, data_dir)))
+    taken = run_to_table(spark, "parsed_tap", sq.parsed_tap(_feed(spark, data_dir)), unique=True)
+    return taken.drop(*MESSAGE_KEY)
 
 
 def land_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded readings stored as a table partitioned by event day."""
     result = sq.landed_readings(_feed(spark, data_dir))
-    return run_to_table(spark, "landed", result, partition_by=["day"]).select(*result.columns)
+    base = run_dir(spark, "landed")
+    table = f"{base}/output"
+    q = start(
+        result, _name("landed"), checkpoint=f"{base}/checkpoint", foreach_batch=sq.store_once(table, "day")
+    )
+    await_all(spark, [q])
+    return _read_sink(spark, result.schema, table).select(*result.columns).drop("topic")
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str, high: float = 600.0) -> DataFrame:
     """An alert row for every reading above ``high`` tenths of °C."""
-    return run_to_table(spark, "alerts", sq.threshold_alerts(_feed(spark, data_dir), high))
+    alerts = sq.threshold_alerts(_feed(spark, data_dir), high)
+    return run_to_table(spark, "alerts", alerts, unique=True).drop("topic")
 
 
 def run_changelog(spark: SparkSession, job: str, updates: DataFrame, key: list[str]) -> DataFrame:

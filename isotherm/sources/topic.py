@@ -38,7 +38,7 @@ def read_messages_stream(
     folder: str | None,
     format: str = "parquet",
     options: dict[str, str] | None = None,
-    file_glob: str | None = f"{TABLE}.parquet",
+    file_glob: str | None = f"{TABLE}.parque[t]",
     start: str | None = None,
 ) -> DataFrame:
     """The topic as a stream.
@@ -49,9 +49,11 @@ def read_messages_stream(
     Kafka's ``minPartitions`` option splits offset ranges over more tasks
     when the topic has fewer partitions than the cluster has cores.
 
-    With a file format, ``folder`` holds the stored messages and every file
-    matching ``file_glob`` is one delivery; files added later are picked up
-    by the next micro-batch. A folder is always read from its first file.
+    With a file format, what matches ``file_glob`` in ``folder`` holds the
+    messages: a file, or a folder of part files. (A pattern finds both, a
+    plain path to a single file does not work for streams.) With
+    ``file_glob=None`` that is ``folder`` itself. Files added later are picked
+    up by the next micro-batch. A folder is always read from its first file.
     """
     opts = dict(options or {})
     if format == "kafka":
@@ -60,9 +62,7 @@ def read_messages_stream(
     if start not in (None, "earliest"):
         raise ValueError("a folder of stored messages is always read from its first file")
     reader = spark.readStream.schema(ENVELOPE).format(format).options(**opts)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.load(folder)
+    return reader.load(f"{folder.rstrip('/')}/{file_glob}" if file_glob else folder)
 
 
 def slice_topic(messages: DataFrame, slices: int, order: list[str] | None = None) -> DataFrame:

@@ -4,8 +4,11 @@ streaming result; ``runner.start`` attaches a sink and a checkpoint."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from isotherm.functions.temperature import tenths_to_celsius
 from isotherm.functions.times import utc_day
@@ -14,12 +17,6 @@ from isotherm.operators import windows
 from isotherm.operators.arrival import DEDUP_KEY
 from isotherm.schemas import MESSAGE_KEY
 
-# How long copies of one stored message are remembered, in arrival time.
-# Spark drops rows behind a watermark, so a partition delivering more than
-# this far behind the others would lose messages in the taps and the landed
-# table; the horizon is generous for that reason (state grows with it).
-COPY_HORIZON = "1 hour"
-
 
 def timed_readings(messages: DataFrame, watermark: str = "1 minute") -> DataFrame:
     """Decoded readings with an event-time watermark.
@@ -30,12 +27,6 @@ def timed_readings(messages: DataFrame, watermark: str = "1 minute") -> DataFram
     return r.withWatermark("event_time", watermark)
 
 
-def unique_stream(messages: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
-    """Messages once each; copies of one message share its arrival time, so
-    the state is kept only ``horizon`` past the latest arrival."""
-    return messages.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-
-
 def once_per_message(timed: DataFrame, window: str, keys: list[str]) -> DataFrame:
     """One row per window, group key and message: stored copies collapse.
 
@@ -84,17 +75,24 @@ def hourly_rollup_stream(messages: DataFrame, watermark: str = "1 minute") -> Da
     return windows.flatten_window(hours).select(*windows.STATION_STATS_COLUMNS)
 
 
+# The taps, the landed table and the alerts keep no state and no watermark, so
+# no message is ever too late for them. Copies of a message are told by its key
+# (``MESSAGE_KEY``), which every row carries, and collapse where rows are stored
+# or read: see ``store_once`` and ``plans.streams.run_to_table``.
+
+
 def raw_tap(messages: DataFrame) -> DataFrame:
-    """Each message's envelope with its payload as text."""
-    return unique_stream(messages).select(
+    """Each stored message's envelope with its payload as text."""
+    return messages.select(
         "topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("value_text")
     )
 
 
 def parsed_tap(messages: DataFrame) -> DataFrame:
     """Every decoded reading, in the reading's nested shape."""
-    decoded = msg.decode_readings(unique_stream(messages))
+    decoded = msg.decode_readings(messages)
     return decoded.select(
+        *MESSAGE_KEY,
         "station_id",
         "station_name",
         "station_location",
@@ -107,23 +105,45 @@ def parsed_tap(messages: DataFrame) -> DataFrame:
 
 def landed_readings(messages: DataFrame) -> DataFrame:
     """Decoded readings of every JSON-object payload, with event time and day."""
-    decoded = msg.with_event_time(msg.decode_readings(unique_stream(messages)))
+    decoded = msg.with_event_time(msg.decode_readings(messages))
     return decoded.where("is_object").select(
-        "partition",
-        "offset",
+        *MESSAGE_KEY,
         *msg.FLAT_FIELDS,
         "event_time",
         utc_day("event_time").alias("day"),
     )
 
 
+def store_once(path: str, partition_by: str) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer that stores each message once, however late a copy
+    of it arrives.
+
+    Every batch has a folder of its own, so one that is repeated after a
+    failure replaces itself. Of a batch only messages that no earlier batch
+    stored are written. Copies lie in the same partition, so only the
+    partitions that the batch has rows for are compared.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = msg.one_row_per_key(batch, MESSAGE_KEY)
+        if batch_id:
+            schema = T.StructType([*batch.schema.fields, T.StructField("batch", T.LongType())])
+            stored = batch.sparkSession.read.schema(schema).parquet(path).where(F.col("batch") < batch_id)
+            same = F.lit(True)
+            for key in (*MESSAGE_KEY, partition_by):
+                same &= F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}"))
+            fresh = fresh.alias("new").join(stored.alias("old"), same, "left_anti")
+        fresh.write.mode("overwrite").partitionBy(partition_by).parquet(f"{path}/batch={batch_id}")
+
+    return write
+
+
 def threshold_alerts(messages: DataFrame, high: float = 600.0) -> DataFrame:
     """An alert for every reading strictly above ``high`` tenths of °C."""
-    decoded = msg.with_event_time(msg.decode_readings(unique_stream(messages)))
+    decoded = msg.with_event_time(msg.decode_readings(messages))
     v = F.col("value")
     return decoded.where(v.isNotNull() & ~F.isnan(v) & (v > high)).select(
-        "partition",
-        "offset",
+        *MESSAGE_KEY,
         "station_id",
         "station_name",
         "event_time",

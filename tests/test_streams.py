@@ -210,7 +210,7 @@ def test_landing_survives_a_restart(spark, folder, model):
     for part in ([0, 1], [2, 3]):
         deliver_slices(sliced, f"{base}/feed", part)
         result = sq.landed_readings(read_messages_stream(spark, f"{base}/feed", file_glob=None))
-        q = start(result, "land_restart", checkpoint=f"{base}/ckpt", output=f"{base}/out", partition_by=["day"])
+        q = start(result, "land_restart", checkpoint=f"{base}/ckpt", foreach_batch=sq.store_once(f"{base}/out", "day"))
         await_all(spark, [q])
     rows = spark.read.schema(result.schema).parquet(f"{base}/out").select("partition", "offset").collect()
     keys = [(r.partition, r.offset) for r in rows]
@@ -227,3 +227,50 @@ def test_stream_in_units_matches_batch(spark, folder, model):
     for k, r in want.items():
         assert brute.close(got[k].avg_f, r.avg_f) and brute.close(got[k].min_c, r.min_c)
         assert got[k].reading_count == r.reading_count
+
+
+STREAM_JOBS = [
+    "stream_station_stats",
+    "stream_regional_stats",
+    "station_stats_stream_units",
+    "hourly_rollup_stream",
+    "stream_processor",
+    "read_topic_stream",
+    "tap_parsed_readings",
+    "land_readings",
+    "threshold_alerts",
+    "dedup_readings",
+    "latest_reading_per_station",
+]
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_a_topic_of_part_files_gives_the_same_rows(spark, folder, tmp_path, name):
+    from isotherm.plans import streams
+    from isotherm.plans.tables import messages as stored
+
+    parts = f"{tmp_path}/reading_messages.parquet"
+    stored(spark, folder).repartition(3).write.parquet(parts)
+    job = getattr(streams, name)
+    one, many = job(spark, folder), job(spark, str(tmp_path))
+    assert one.count() == many.count() > 0
+    assert one.columns == many.columns
+
+
+def test_late_messages_and_late_copies_are_stored_once(spark, tmp_path):
+    from isotherm.schemas import ENVELOPE
+
+    feed = f"{tmp_path}/feed"
+    late = _message(1, 0, 0, 900)
+    hours_behind = (*late[:3], late[3] - dt.timedelta(hours=4), *late[4:])
+    for rows in ([_message(0, 30, 0, 700)], [hours_behind], [_message(2, 31, 0, 800), _message(0, 30, 0, 700)]):
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(feed)
+    options = {"maxFilesPerTrigger": "1"}
+    result = sq.landed_readings(read_messages_stream(spark, feed, file_glob=None, options=options))
+    for _ in range(2):  # the second run finds nothing new
+        q = start(
+            result, "late_copies", checkpoint=f"{tmp_path}/c", foreach_batch=sq.store_once(f"{tmp_path}/t", "day")
+        )
+        await_all(spark, [q])
+    rows = spark.read.schema(result.schema).parquet(f"{tmp_path}/t").collect()
+    assert sorted(r.offset for r in rows) == [0, 1, 2]
