@@ -252,7 +252,9 @@ def test_a_topic_of_part_files_gives_the_same_rows(spark, folder, tmp_path, name
     parts = f"{tmp_path}/reading_messages.parquet"
     stored(spark, folder).repartition(3).write.parquet(parts)
     job = getattr(streams, name)
-    one, many = job(spark, folder), job(spark, str(tmp_path))
+    # The small topic has no reading above the default alert threshold.
+    options = {"high": 100.0} if name == "threshold_alerts" else {}
+    one, many = job(spark, folder, **options), job(spark, str(tmp_path), **options)
     assert one.count() == many.count() > 0
     assert one.columns == many.columns
 
