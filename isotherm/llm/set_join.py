@@ -22,7 +22,9 @@ Sets and parts are compared by 64-bit hashes, n-grams within a group by 48.
 
 from __future__ import annotations
 
+import functools
 import itertools
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -62,6 +64,24 @@ def _band_limits() -> np.ndarray:
 
 
 BANDS = _band_limits()
+LEAST_PERCENT = 70
+
+
+@functools.cache
+def _parts_of_band(band: int, percent: int) -> tuple[int, int]:
+    """(number of parts, most parts in which linked sets differ) of a band.
+
+    There are as many parts as it takes for the smallest set that meets others
+    in this band to fill more of them than can differ: m shingles fill about
+    n (1 - exp(-m/n)) of n parts.
+    """
+    differing = int(2 * (BANDS[band + 1] - 1) * (100 - percent) // (100 + percent))
+    smallest = -(-percent * int(BANDS[band]) // 100)
+    wanted = min(differing + math.sqrt(differing) / 2, (differing + smallest) / 2)
+    n_parts = differing + 1
+    while differing and n_parts * -math.expm1(-smallest / n_parts) < wanted:
+        n_parts += 1 + n_parts // 50
+    return n_parts, differing
 
 
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -81,8 +101,7 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     for b in (band, band + 1):
         if b > band and 100 * size < percent * BANDS[b]:
             break
-        differing = int(2 * (BANDS[b + 1] - 1) * (100 - percent) // (100 + percent))
-        n_parts = max(differing + 1, int(1.1 * differing) + 1)
+        n_parts, differing = _parts_of_band(b, percent)
         for deal in itertools.count():
             hashes = mix(shingles + np.uint64(1_000_003 * deal + b))
             parts = ((hashes >> np.uint64(32)) * np.uint64(n_parts)) >> np.uint64(32)
@@ -91,7 +110,7 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             full = np.flatnonzero(sums)
             tagged = full.astype(np.uint64) + np.uint64((b * 64 + deal % 64 + 1) << 40)
             keys.append(mix(sums[full] ^ mix(tagged)))
-            if n_parts - len(full) < n_parts - differing:
+            if len(full) > differing:
                 break
     return np.concatenate(keys)
 
@@ -331,8 +350,11 @@ def jaccard_components(
 
     A group of similar texts is searched in blocks of about ``block_sets``
     texts or ``block_shingles`` n-grams, which bounds a task's memory and does
-    not change the result.
+    not change the result. ``percent`` is at least 70: below that, similar sets
+    need not agree on any part.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must lie between {LEAST_PERCENT} and 100")
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stored(

@@ -15,7 +15,7 @@ from isotherm.llm.language_id import identify_languages, train_language_model
 from isotherm.llm.packing import best_fit, pack_documents
 from isotherm.llm.personal_data import find_personal_data, masked
 from isotherm.llm.quality_rules import passes, quality_ledger, rule_ablation
-from isotherm.llm.set_join import jaccard_components
+from isotherm.llm.set_join import jaccard_components, part_keys
 from isotherm.llm.token_ids import read_vocabulary
 
 DOCS = "doc_id long, text string, score string"
@@ -82,6 +82,18 @@ def test_similar_texts_equal_brute_force(spark, block_sets):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(texts, 4, 85)
 
 
+@pytest.mark.parametrize("percent", [70, 80, 85, 95, 100])
+def test_similar_sets_agree_on_a_part(percent):
+    rng = np.random.default_rng(percent)
+    draw = lambda n: rng.integers(0, 2**63, n, dtype=np.uint64)
+    for size in [*range(1, 25), 50, 100, 300, 1000, 5000]:
+        shingles = draw(size)
+        swaps = max(k for k in range(size + 1) if 100 * (size - k) >= percent * (size + k))
+        keys = set(part_keys(shingles, percent))
+        assert keys & set(part_keys(np.append(shingles[swaps:], draw(swaps)), percent))
+        assert keys & set(part_keys(shingles[: -(-percent * size // 100)], percent))
+
+
 def test_no_texts(spark):
     empty = spark.createDataFrame([], DOCS)
     assert jaccard_components(empty).count() == 0
