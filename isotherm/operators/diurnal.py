@@ -12,8 +12,9 @@ from isotherm.functions.temperature import celsius_to_tenths
 from isotherm.functions.times import fractional_utc_hour, utc_hour, utc_hour_start
 from isotherm.operators.analysis import located, plausible_value
 
-# Relative size below which the normal equations count as singular.
-SINGULAR_TOLERANCE = 1e-9
+# Relative size below which the normal equations count as singular: above the
+# rounding error of two distinct times, below three times a second apart.
+SINGULAR_TOLERANCE = 1e-11
 
 
 def baseline_anomalies(readings: DataFrame, threshold: float = 50.0) -> DataFrame:
@@ -30,17 +31,14 @@ def baseline_anomalies(readings: DataFrame, threshold: float = 50.0) -> DataFram
     )
 
 
-def _det3(a, b, c, d, e, f, g, h, i):
-    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
-
-
 def fit_diurnal_cycle(readings: DataFrame) -> DataFrame:
     """Least-squares fit of ``value/10 = a + b·sin x + c·cos x`` per station.
 
-    ``x = 2π·h/24`` with ``h`` the fractional UTC hour. The fit needs only
-    nine sums per station, gathered by one mergeable aggregate, and the 3×3
-    normal equations are solved in closed form (Cramer's rule) as column
-    expressions. Stations whose system is singular get no row.
+    ``x = 2π·h/24`` with ``h`` the fractional UTC hour. The fit needs only the
+    variances and covariances per station, gathered by one mergeable
+    aggregate, and the 2×2 normal equations are solved as column expressions.
+    Stations without a unique fit get no row. Equal readings have no cycle:
+    amplitude 0 and no peak hour.
     """
     x = fractional_utc_hour("event_time") * F.lit(2.0 * math.pi / 24.0)
     pts = (
@@ -48,27 +46,30 @@ def fit_diurnal_cycle(readings: DataFrame) -> DataFrame:
         .where(plausible_value())
         .select("station_id", F.sin(x).alias("s"), F.cos(x).alias("c"), (F.col("value") / 10.0).alias("y"))
     )
-    sums = pts.groupBy("station_id").agg(
+    moments = pts.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("s").alias("ss"),
-        F.sum("c").alias("sc"),
-        F.sum(F.col("s") * F.col("s")).alias("sss"),
-        F.sum(F.col("c") * F.col("c")).alias("scc"),
-        F.sum(F.col("s") * F.col("c")).alias("ssc"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("y") * F.col("s")).alias("sys"),
-        F.sum(F.col("y") * F.col("c")).alias("syc"),
-    )
-    n, ss, sc, sss, scc, ssc, sy, sys_, syc = (
-        F.col(c).cast("double") for c in ("n", "ss", "sc", "sss", "scc", "ssc", "sy", "sys", "syc")
+        *[F.avg(v).alias(f"mean_{v}") for v in "scy"],
+        F.var_pop("s").alias("ss"),
+        F.var_pop("c").alias("cc"),
+        F.covar_pop("s", "c").alias("sc"),
+        F.covar_pop("s", "y").alias("sy"),
+        F.covar_pop("c", "y").alias("cy"),
+        (F.min("y") == F.max("y")).alias("level"),
     )
-    det = _det3(n, ss, sc, ss, sss, ssc, sc, ssc, scc)
-    a = _det3(sy, ss, sc, sys_, sss, ssc, syc, ssc, scc) / det
-    b = _det3(n, sy, sc, ss, sys_, ssc, sc, syc, scc) / det
-    c = _det3(n, ss, sy, ss, sss, sys_, sc, ssc, syc) / det
-    scale = n * n * n
-    fitted = sums.where(F.abs(det) > F.lit(SINGULAR_TOLERANCE) * scale).select(
-        "station_id", a.alias("a"), b.alias("b"), c.alias("c"), F.col("n").alias("reading_count")
+    ss, cc, sc, sy, cy = (F.col(m) for m in ("ss", "cc", "sc", "sy", "cy"))
+    det = ss * cc - sc * sc
+    b = F.when(F.col("level"), 0.0).otherwise((sy * cc - cy * sc) / det)
+    c = F.when(F.col("level"), 0.0).otherwise((cy * ss - sy * sc) / det)
+    fitted = (
+        moments.where(det > F.lit(SINGULAR_TOLERANCE) * (ss + cc) * (ss + cc))
+        .withColumns({"b": b, "c": c})
+        .select(
+            "station_id",
+            (F.col("mean_y") - F.col("b") * F.col("mean_s") - F.col("c") * F.col("mean_c")).alias("a"),
+            "b",
+            "c",
+            F.col("n").alias("reading_count"),
+        )
     )
     amplitude = F.sqrt(F.col("b") * F.col("b") + F.col("c") * F.col("c"))
     # a + b·sin x + c·cos x peaks where x = atan2(b, c).

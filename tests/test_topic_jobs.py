@@ -360,3 +360,19 @@ def test_forecast_is_persistence_plus_fitted_cycle(spark, case):
             want = mean
         assert _utc(got[sid].last_hour_start) == last
         assert math.isclose(got[sid].forecast_c, want, rel_tol=1e-6, abs_tol=1e-6), sid
+
+
+def test_fit_of_level_and_of_close_readings(spark):
+    import datetime as dt
+
+    from isotherm.operators.diurnal import fit_diurnal_cycle
+
+    day = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    rows = [("level", day + dt.timedelta(hours=h), 123) for h in range(24)]
+    rows += [("close", day + dt.timedelta(minutes=10 * k), v) for k, v in enumerate((100, 103, 101))]
+    rows += [("two times", day + dt.timedelta(seconds=k % 2), 100 + k) for k in range(9)]
+    readings = spark.createDataFrame(rows, "station_id string, event_time timestamp, value long")
+    readings = readings.selectExpr("*", "1D latitude", "2D longitude", "3D elevation", "'TMAX' type")
+    got = {r.station_id: r for r in fit_diurnal_cycle(readings).collect()}
+    assert set(got) == {"level", "close"}
+    assert got["level"].amplitude_c == 0 and got["level"].peak_hour is None
