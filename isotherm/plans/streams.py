@@ -40,10 +40,16 @@ def _name(job: str) -> str:
     return f"{job}_{uuid.uuid4().hex[:8]}"
 
 
-def _feed(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
-    """The stored topic as a stream, decoded by the tasks that read it."""
+def _feed(
+    spark: SparkSession,
+    data_dir: str,
+    format: str = "parquet",
+    options: dict[str, str] | None = None,
+    start: str | None = None,
+) -> DataFrame:
+    """The topic as a stream, decoded by the tasks that read it."""
     use_utc(spark)
-    return read_messages_stream(spark, data_dir, options=options)
+    return read_messages_stream(spark, data_dir, format, options, start=start)
 
 
 def run_to_table(
@@ -94,17 +100,30 @@ def hourly_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_processor(
-    spark: SparkSession, data_dir: str, raw_tap: bool = True, parsed_tap: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    raw_tap: bool = True,
+    parsed_tap: bool = False,
+    format: str = "parquet",
+    options: dict[str, str] | None = None,
+    start_at: str | None = None,
+    live: bool = False,
+    base: str | None = None,
 ) -> DataFrame:
     """The processor: one topic stream fanned out to independent outputs.
 
     Station and regional windows plus the raw message tap and, on request,
-    the parsed reading tap, each with its own sink and checkpoint. No output waits for another; if any
-    fails, the others are stopped and the error is raised. Returns the
-    station output.
+    the parsed reading tap, each with its own sink and checkpoint under
+    ``base``. No output waits for another; if any fails, the others are
+    stopped and the error is raised. Returns the station output.
+
+    By default the run ends when it has caught up. With ``live`` it goes on
+    with new messages until its queries are stopped. ``format``, ``options``
+    and ``start_at`` name another source, such as a broker, and where to begin
+    (see :func:`read_messages_stream`).
     """
-    base = run_dir(spark, "processor")
-    src = _feed(spark, data_dir)
+    base = base or run_dir(spark, "processor")
+    src = _feed(spark, data_dir, format, options, start_at)
     outputs = {
         "station": sq.station_stats_stream(src),
         "regional": sq.regional_stats_stream(src),
@@ -114,16 +133,33 @@ def stream_processor(
     if parsed_tap:
         outputs["parsed_tap"] = sq.parsed_tap(src)
     started = [
-        start(df, _name(name), checkpoint=f"{base}/{name}/checkpoint", output=f"{base}/{name}/output")
+        start(
+            df,
+            _name(name),
+            checkpoint=f"{base}/{name}/checkpoint",
+            output=f"{base}/{name}/output",
+            available_now=not live,
+        )
         for name, df in outputs.items()
     ]
     await_all(spark, started)
     return _read_sink(spark, outputs["station"].schema, f"{base}/station/output")
 
 
-def read_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw envelope tap: every message with its payload as text."""
-    return run_to_table(spark, "raw_tap", sq.raw_tap(_feed(spark, data_dir)), unique=True)
+def read_topic_stream(
+    spark: SparkSession,
+    data_dir: str,
+    start: str | None = None,
+    format: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """The raw envelope tap: every message with its payload as text.
+
+    ``start`` is where a broker's topic is read from, ``"latest"`` by default;
+    stored messages are read from the earliest.
+    """
+    feed = _feed(spark, data_dir, format, options, start)
+    return run_to_table(spark, "raw_tap", sq.raw_tap(feed), unique=True)
 
 
 def tap_parsed_readings(spark: SparkSession, data_dir: str) -> DataFrame:

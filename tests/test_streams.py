@@ -276,3 +276,38 @@ def test_late_messages_and_late_copies_are_stored_once(spark, tmp_path):
         await_all(spark, [q])
     rows = spark.read.schema(result.schema).parquet(f"{tmp_path}/t").collect()
     assert sorted(r.offset for r in rows) == [0, 1, 2]
+
+
+def test_live_processor_takes_new_files_until_stopped(spark, tmp_path):
+    import os
+    import threading
+    import time
+
+    stored = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/reading_messages.parquet")
+    topic, tap = f"{tmp_path}/reading_messages.parquet", f"{tmp_path}/run/raw_tap/output"
+    halves = [stored.where(f"offset % 2 = {k}") for k in (0, 1)]
+    halves[0].write.parquet(topic)
+    run = threading.Thread(
+        target=streams.stream_processor,
+        args=(spark, str(tmp_path)),
+        kwargs={"live": True, "base": f"{tmp_path}/run"},
+    )
+
+    def wait_for(n):
+        end = time.monotonic() + 90
+        while time.monotonic() < end and run.is_alive():
+            if os.path.isdir(f"{tap}/_spark_metadata") and spark.read.schema("offset long").parquet(tap).count() >= n:
+                return True
+            time.sleep(1)
+        return False
+
+    run.start()
+    try:
+        assert wait_for(halves[0].count())
+        halves[1].write.mode("append").parquet(topic)
+        assert wait_for(stored.count())
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        run.join(60)
+    assert not run.is_alive()
