@@ -23,7 +23,9 @@ CATALOG_COLUMNS = ["station_id"] + CATALOG_FIELDS + ["first_seen", "last_seen",
 def _latest_version(spark: SparkSession, table: str) -> int | None:
     try:
         log = spark.read.schema("version long").parquet(f"{table}/_versions")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = log.agg(F.max("version")).first()
     return None if row is None else row[0]

@@ -105,31 +105,22 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*windows.STATION_STATS_COLUMNS)
 
 
-def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge observation replies into a stored table, one fetch run at a time.
+def upsert_observations(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge all observation replies into a stored table, in one pass.
 
-    Replies are applied in batches of one fetch day each, then all of them
-    once more: the second pass must change nothing.
+    Name an existing ``table`` to bring it up to date: replies already applied
+    to it change nothing.
     """
-    table = f"{run_dir(spark, 'observations')}/table"
-    obs = load_observations(spark, data_dir)
-    days = sorted(
-        r[0] for r in obs.select(F.to_date("requested_at").alias("d")).distinct().collect()
-    )
-    for day in days:
-        upsert.merge_observations(spark, table, obs.where(F.to_date("requested_at") == F.lit(day)))
-    upsert.merge_observations(spark, table, obs)
+    table = table or f"{run_dir(spark, 'observations')}/table"
+    upsert.merge_observations(spark, table, load_observations(spark, data_dir))
     return upsert.read_table(spark, table).select(*upsert.OBSERVATION_COLUMNS)
 
 
-def upsert_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a stored station dimension current from repeated catalog fetches."""
-    table = f"{run_dir(spark, 'catalog')}/table"
-    entries = replies.station_entries(station_replies(spark, data_dir))
-    days = sorted(
-        r[0] for r in entries.select(F.to_date("requested_at").alias("d")).distinct().collect()
-    )
-    for day in days:
-        upsert.merge_catalog(spark, table, entries.where(F.to_date("requested_at") == F.lit(day)))
-    upsert.merge_catalog(spark, table, entries)
+def upsert_station_catalog(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Keep a stored station dimension current from repeated catalog fetches.
+
+    ``table`` works as in :func:`upsert_observations`.
+    """
+    table = table or f"{run_dir(spark, 'catalog')}/table"
+    upsert.merge_catalog(spark, table, load_stations(spark, data_dir))
     return upsert.read_table(spark, table).select(*upsert.CATALOG_COLUMNS)

@@ -8,6 +8,7 @@ returned table is what a consumer of the topic would see.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,20 @@ def _now_seconds() -> Column:
     return epoch_seconds(F.current_timestamp())
 
 
-def _read_back(spark: SparkSession, target: str) -> DataFrame:
-    """Published messages read back through the same decoder consumers use."""
-    return msg.decode_readings(read_published(spark, target), envelope=("headers",))
+def _publish(
+    payloads: DataFrame,
+    target: str,
+    format: str,
+    options: dict[str, str] | None,
+    headers: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Publish, then read this run's messages back through the decoder that
+    consumers use. A header names the run, so a target that already holds
+    messages can be published to again."""
+    run = uuid.uuid4().hex
+    publish_messages(payloads, target, format, options, headers={**(headers or {}), "run": F.lit(run)})
+    published = read_published(payloads.sparkSession, target, format, options)
+    return msg.decode_readings(published.where(header("run") == run), envelope=("headers",))
 
 
 def station_ticks(
@@ -82,8 +94,8 @@ def synthetic_feed(
         "value",
         _now_seconds().alias("timestamp"),
     )
-    publish_messages(readings.select(msg.encode_json(record).alias("json")), target, format, options)
-    return _read_back(spark, target).select(*msg.FLAT_FIELDS)
+    payloads = readings.select(msg.encode_json(record).alias("json"))
+    return _publish(payloads, target, format, options).select(*msg.FLAT_FIELDS)
 
 
 def live_ingest(
@@ -103,16 +115,15 @@ def live_ingest(
     target = target or f"{run_dir(spark, 'live_ingest')}/topic"
     first = replies.first_stations(ingest.catalog(spark, data_dir), n_stations)
     obs = ingest.load_observations(spark, data_dir)
-    # ``first`` holds at most ``n_stations`` rows, a bound set by the caller.
-    chosen = obs.join(F.broadcast(first.select("station_id")), "station_id", "left_semi")
+    chosen = obs.join(first.select("station_id"), "station_id", "left_semi")
     recent = replies.recent_observations(
         chosen.where(F.col("datatype").isin(replies.TEMPERATURE_TYPES)), as_of, days
     )
     latest = replies.latest_values(recent, require_value=False)
     capped = replies.cap_per_station(latest, cap)
     built = replies.build_readings(capped, first, _now_seconds())
-    publish_messages(built.select(msg.encode_json(F.struct(*built.columns)).alias("json")), target, format, options)
-    return _read_back(spark, target).select(*msg.FLAT_FIELDS)
+    payloads = built.select(msg.encode_json(F.struct(*built.columns)).alias("json"))
+    return _publish(payloads, target, format, options).select(*msg.FLAT_FIELDS)
 
 
 def publish_readings(
@@ -130,14 +141,13 @@ def publish_readings(
     target = target or f"{run_dir(spark, 'publish')}/topic"
     decoded = msg.unique_decoded(messages(spark, data_dir)).where("is_object")
     payloads = msg.encode_readings(decoded)
-    publish_messages(
+    back = _publish(
         payloads,
         target,
         format,
         options,
         headers={"source_partition": F.col("partition"), "source_offset": F.col("offset")},
     )
-    back = _read_back(spark, target)
     return back.select(
         header("source_partition").cast("int").alias("source_partition"),
         header("source_offset").cast("long").alias("source_offset"),

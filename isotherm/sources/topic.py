@@ -133,13 +133,23 @@ def publish_messages(
     out.write.mode("append").format(format).options(**(options or {})).save(target)
 
 
-def read_published(spark: SparkSession, target: str, format: str = "parquet") -> DataFrame:
-    """Read back messages written by :func:`publish_messages` to a folder."""
-    return spark.read.schema(PUBLISHED).format(format).load(target)
+def read_published(
+    spark: SparkSession,
+    target: str,
+    format: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read back messages written by :func:`publish_messages` with the same
+    ``target``, ``format`` and ``options``."""
+    opts = dict(options or {})
+    if format == "kafka":
+        opts |= {"subscribe": opts.pop("topic"), "startingOffsets": "earliest", "includeHeaders": "true"}
+        return spark.read.format("kafka").options(**opts).load().select(*PUBLISHED.names)
+    return spark.read.schema(PUBLISHED).format(format).options(**opts).load(target)
 
 
 def header(name: str) -> Column:
-    """The text of one header of a published message."""
-    return F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name))[0]["value"].cast(
+    """The text of one header of a published message, null where it has none."""
+    return F.get(F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name)), F.lit(0))["value"].cast(
         "string"
     )

@@ -284,3 +284,28 @@ def test_gaps_with_odd_request_dates(spark):
            for r in replies.observation_gaps(spark.createDataFrame(rows, OBSERVATION_REPLY)).collect()}
     # B's span has no readable start and C's ends before it starts: no days.
     assert got == {("A", "2024-02-01", "TMIN"), ("A", "2024-02-02", "TMAX"), ("A", "2024-02-02", "TMIN")}
+
+
+def test_merging_by_day_or_again_gives_the_same_table(spark, folder, tmp_path):
+    from pyspark.sql import functions as F
+
+    from isotherm.operators import upsert
+
+    whole = ingest.upsert_observations(spark, folder, f"{tmp_path}/whole").collect()
+    again = ingest.upsert_observations(spark, folder, f"{tmp_path}/whole").collect()
+    assert sorted(again, key=str) == sorted(whole, key=str)
+    observations = ingest.load_observations(spark, folder)
+    day = F.to_date("requested_at")
+    middle = sorted(r[0] for r in observations.select(day).distinct().collect() if r[0])[1]
+    for part in (observations.where(day < middle), observations.where(day >= middle)):
+        upsert.merge_observations(spark, f"{tmp_path}/parts", part)
+    parts = upsert.read_table(spark, f"{tmp_path}/parts").select(*upsert.OBSERVATION_COLUMNS).collect()
+    assert sorted(parts, key=str) == sorted(whole, key=str)
+
+
+def test_each_run_reads_back_its_own_messages(spark, folder, tmp_path):
+    runs = [
+        producers.live_ingest(spark, folder, target=f"{tmp_path}/topic", format="orc").drop("sent_at").collect()
+        for _ in range(2)
+    ]
+    assert runs[0] and sorted(runs[0], key=str) == sorted(runs[1], key=str)
