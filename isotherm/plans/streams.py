@@ -8,19 +8,21 @@ returns the output read back as a table.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from isotherm.functions.times import parse_event_time
 from isotherm.operators import analysis
 from isotherm.operators import messages as msg
 from isotherm.plans.tables import messages as stored_messages
 from isotherm.schemas import MESSAGE_KEY
 from isotherm.session import run_dir, use_utc
-from isotherm.sources.topic import deliver_slices, read_messages_stream, slice_topic
+from isotherm.sources.topic import arrival_cuts, deliver, read_messages_stream
 from isotherm.streaming import queries as sq
 from isotherm.streaming.runner import await_all, start
 
@@ -221,56 +223,58 @@ def latest_reading_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_changelog(spark, "latest", updates, ["station_id"])
 
 
+def _station_run(spark: SparkSession, base: str) -> tuple[StreamingQuery, DataFrame]:
+    """One catch-up run of the station stream over the feed folder of ``base``,
+    resumed from its checkpoint there. Returns the ended query and its output."""
+    result = sq.station_stats_stream(read_messages_stream(spark, f"{base}/feed", file_glob=None))
+    q = start(result, _name("station_run"), checkpoint=f"{base}/checkpoint", output=f"{base}/output")
+    await_all(spark, [q])
+    return q, _read_sink(spark, result.schema, f"{base}/output")
+
+
 def watermark_progress(spark: SparkSession, data_dir: str, slices: int = 8) -> DataFrame:
     """Per micro-batch of the station stream: watermark, input rows and rows
-    dropped as late. The topic is delivered in ``slices`` arrival-ordered
-    files, one per micro-batch, as a live topic would deliver it. The
-    reports come from the query's recent progress, which keeps the last
-    ``spark.sql.streaming.numRecentProgressUpdates`` batches (100 by default)."""
+    dropped as late. The topic arrives in up to ``slices`` stretches of arrival
+    time, each taken by a run of its own that resumes from the last one's
+    checkpoint, as a scheduled job would meet a live topic."""
     base = run_dir(spark, "watermark_progress")
-    feed = f"{base}/feed"
-    deliver_slices(slice_topic(stored_messages(spark, data_dir), slices), feed, list(range(slices)))
-    src = read_messages_stream(spark, feed, file_glob=None, options={"maxFilesPerTrigger": "1"})
-    result = sq.station_stats_stream(src)
-    q = start(result, _name("watermark_progress"), checkpoint=f"{base}/checkpoint", output=f"{base}/output")
-    await_all(spark, [q])
-    rows = []
-    for p in q.recentProgress:
-        ops = p.stateOperators
-        rows.append(
-            (
+    stored = stored_messages(spark, data_dir)
+    cuts = arrival_cuts(stored, slices)
+    batches = {}
+    for since, until in pairwise([None, *cuts, None]):
+        deliver(stored, f"{base}/feed", since, until)
+        q, _ = _station_run(spark, base)
+        for p in q.recentProgress:
+            ops = p.stateOperators
+            batches[int(p.batchId)] = (
                 int(p.batchId),
                 p.eventTime.get("watermark"),
                 int(p.numInputRows),
                 int(sum(s.numRowsDroppedByWatermark for s in ops)),
                 int(sum(s.numRowsTotal for s in ops)),
             )
-        )
     schema = "batch_id long, watermark string, input_rows long, rows_dropped_by_watermark long, state_rows long"
-    progress = spark.createDataFrame(rows, schema)
+    progress = spark.createDataFrame(list(batches.values()), schema)
     return progress.withColumn("watermark", F.to_timestamp("watermark"))
 
 
-def restart_from_checkpoint(spark: SparkSession, data_dir: str, slices: int = 2, first_run: int = 1) -> DataFrame:
+def restart_from_checkpoint(spark: SparkSession, data_dir: str, cut: datetime | None = None) -> DataFrame:
     """Stop the station stream part-way and resume it from its checkpoint.
 
-    The stored topic is replayed in ``slices`` files cut along event time
-    (a backfill replay); the first run sees the first ``first_run`` files,
-    the second run (same checkpoint and sink) the rest. Cut along event
-    time, no reading of a later file falls in a window the first run could
-    close, so the union of both runs equals one run over the whole topic.
+    The first run takes the messages that arrived before ``cut`` (by default
+    halfway between the first and the last arrival), the second run, on the
+    same checkpoint and sink, the rest. Together they give what one run gives
+    that meets the same two parts in turn: windows left open by the first run
+    go on in the second, closed ones are neither lost nor repeated, and
+    readings that arrive after their window closed are late.
     """
     base = run_dir(spark, "restart")
-    feed = f"{base}/feed"
     stored = stored_messages(spark, data_dir)
-    event_time = parse_event_time(msg.payload_struct("value")["date"])
-    sliced = slice_topic(stored.withColumn("_event_time", event_time), slices, ["_event_time"])
-    sliced = sliced.drop("_event_time")
-    out, ckpt = f"{base}/output", f"{base}/checkpoint"
-    for part in (list(range(first_run)), list(range(first_run, slices))):
-        deliver_slices(sliced, feed, part)
-        src = read_messages_stream(spark, feed, file_glob=None)
-        result = sq.station_stats_stream(src)
-        q = start(result, _name("restart"), checkpoint=ckpt, output=out)
-        await_all(spark, [q])
-    return _read_sink(spark, result.schema, out)
+    if cut is None:
+        first, last = F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))
+        halfway = stored.agg(F.ceil((first + last) / 2).alias("micros")).first()["micros"]
+        cut = F.timestamp_micros(F.lit(halfway).cast("long"))
+    deliver(stored, f"{base}/feed", until=cut)
+    _station_run(spark, base)
+    deliver(stored, f"{base}/feed", since=cut)
+    return _station_run(spark, base)[1]

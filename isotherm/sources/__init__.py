@@ -5,21 +5,21 @@ from isotherm.sources.replies import (
     read_station_replies,
 )
 from isotherm.sources.topic import (
+    arrival_cuts,
+    deliver,
     publish_messages,
     read_messages,
     read_messages_stream,
     read_published,
-    deliver_slices,
-    slice_topic,
 )
 
 __all__ = [
+    "arrival_cuts",
+    "deliver",
     "publish_messages",
     "read_messages",
     "read_messages_stream",
     "read_observation_replies",
     "read_published",
     "read_station_replies",
-    "deliver_slices",
-    "slice_topic",
 ]

@@ -8,6 +8,8 @@ broker; then the Kafka connector must be on the classpath.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,35 +67,34 @@ def read_messages_stream(
     return reader.load(f"{folder.rstrip('/')}/{file_glob}" if file_glob else folder)
 
 
-def slice_topic(messages: DataFrame, slices: int, order: list[str] | None = None) -> DataFrame:
-    """Cut the topic into ``slices`` contiguous stretches of ``order``
-    (arrival order by default).
+def arrival_cuts(messages: DataFrame, slices: int) -> list[Column]:
+    """Arrival times that cut the topic into at most ``slices`` stretches of
+    about equal length. Messages that arrived together are never parted."""
+    if slices < 2:
+        return []
+    shares = [i / slices for i in range(1, slices)]
+    arrival = F.percentile_approx(F.unix_micros("timestamp"), shares, 100 * slices)
+    found = messages.agg(arrival.alias("cuts")).first()["cuts"]
+    return [F.timestamp_micros(F.lit(micros)) for micros in sorted(set(found or []))]
 
-    Adds ``_slice`` (0 = earliest). The slices are range partitions, pinned
-    by a checkpoint so that every later read sees the same cut.
-    """
-    order = order or ["timestamp", "partition", "offset"]
-    return (
-        messages.repartitionByRange(slices, *[F.col(c).asc_nulls_first() for c in order])
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint()
-    )
 
+def deliver(
+    messages: DataFrame,
+    folder: str,
+    since: datetime | Column | None = None,
+    until: datetime | Column | None = None,
+) -> None:
+    """Append the messages that arrived from ``since`` on and before ``until``
+    to a feed folder, as a topic sees new messages arrive.
 
-def deliver_slices(sliced: DataFrame, folder: str, which: list[int]) -> None:
-    """Append the chosen slices to a feed folder, one file each, in order.
-
-    A file-fed stream over ``folder`` then sees each slice as one new file,
-    as a topic sees new messages arrive.
+    Every task writes its own file. A stream over ``folder`` takes them all at
+    its next micro-batch, unless its options limit the files for one.
     """
-    for i in which:
-        (
-            sliced.where(F.col("_slice") == i)
-            .drop("_slice")
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(folder)
-        )
+    if since is not None:
+        messages = messages.where(F.col("timestamp") >= F.lit(since))
+    if until is not None:
+        messages = messages.where(F.col("timestamp") < F.lit(until))
+    messages.write.mode("append").parquet(folder)
 
 
 def _headers(carry: dict[str, Column]) -> Column:

@@ -5,6 +5,7 @@ import datetime as dt
 import json
 import math
 import tempfile
+from itertools import pairwise
 
 import pytest
 
@@ -58,13 +59,44 @@ def test_station_stream_equals_batch_cut_at_watermark(spark, folder, model):
     got = _rows(streams.stream_station_stats(spark, folder), key)
     assert set(got) == set(want)
     assert all(_same_stats(got[k], want[k]) for k in want)
-    restarted = _rows(streams.restart_from_checkpoint(spark, folder), key)
-    assert set(restarted) == set(want)
-    assert all(_same_stats(restarted[k], want[k]) for k in want)
     processor = _rows(streams.stream_processor(spark, folder), key)
     assert set(processor) == set(want)
 
 
+def test_restart_goes_on_where_the_first_run_stopped(spark, folder, model):
+    minute, five = dt.timedelta(minutes=1), dt.timedelta(minutes=5)
+    arrivals = [r["arrived_at"] for r in model]
+    halfway = min(arrivals) + (max(arrivals) - min(arrivals)) / 2
+    timed = [r for r in model if r["event_time"] is not None]
+    early = [r for r in timed if r["arrived_at"] < halfway]
+    closed = max(r["event_time"] for r in early) - minute
+    late = [r for r in timed if r["arrived_at"] >= halfway
+            and brute.window_start(r["event_time"], 300) + five <= closed]
+    assert early and late and len(early) + len(late) < len(timed)
+    taken = brute.station_stats([r for r in timed if not any(r is x for x in late)])
+    want = {k: v for k, v in taken.items() if k[0] + five <= _final_watermark(model)}
+    rows = streams.restart_from_checkpoint(spark, folder).collect()
+    assert len(rows) == len(want)
+    for r in rows:
+        expected = want[_station_key(r)]
+        got = (r.avg_temp, r.max_temp, r.min_temp, r.reading_count)
+        assert all(brute.close(a, b) for a, b in zip(got, expected, strict=True))
+
+
+def test_progress_covers_every_batch(spark, folder):
+    # The session keeps five reports a run; a longer history must still be whole.
+    setting = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(setting, "5")
+    try:
+        progress = streams.watermark_progress(spark, folder, slices=4).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert sum(r.input_rows for r in progress) == len(brute.rows(f"{folder}/reading_messages.parquet"))
+    assert len(progress) > 5
+    assert sorted(r.batch_id for r in progress) == list(range(len(progress)))
+    assert sum(r.input_rows > 0 for r in progress) == 4
+
+
 def test_regional_stream_and_hourly_rollup(spark, folder, model):
     wm = _final_watermark(model)
     rkey = _cell_key
@@ -105,8 +137,6 @@ def test_taps_landing_and_alerts(spark, folder, model):
     alerts = {(r.partition, r.offset) for r in streams.threshold_alerts(spark, folder, high=250.0).collect()}
     assert alerts == {(r["partition"], r["offset"]) for r in model
                       if r["value"] is not None and not math.isnan(r["value"]) and r["value"] > 250.0}
-    progress = streams.watermark_progress(spark, folder, slices=4).collect()
-    assert sum(r.input_rows for r in progress) == len(brute.rows(f"{folder}/reading_messages.parquet"))
 
 
 def _message(offset, minute, second, value):
@@ -168,10 +198,12 @@ def test_one_failing_output_stops_the_others(spark, folder):
 def test_each_window_is_emitted_once_across_micro_batches(spark, folder, model):
     from isotherm.plans.tables import messages as stored
     from isotherm.session import run_dir
-    from isotherm.sources.topic import deliver_slices, slice_topic
+    from isotherm.sources.topic import arrival_cuts, deliver
 
     base = run_dir(spark, "multi_batch")
-    deliver_slices(slice_topic(stored(spark, folder), 8), f"{base}/feed", list(range(8)))
+    messages = stored(spark, folder)
+    for since, until in pairwise([None, *arrival_cuts(messages, 8), None]):
+        deliver(messages, f"{base}/feed", since, until)
     wm = _final_watermark(model)
     builders = {
         "station": (sq.station_stats_stream, _station_key),
@@ -203,12 +235,12 @@ def test_empty_topic_gives_empty_results(spark):
 def test_landing_survives_a_restart(spark, folder, model):
     from isotherm.plans.tables import messages as stored
     from isotherm.session import run_dir
-    from isotherm.sources.topic import deliver_slices, slice_topic
+    from isotherm.sources.topic import arrival_cuts, deliver
 
     base = run_dir(spark, "land_restart")
-    sliced = slice_topic(stored(spark, folder), 4)
-    for part in ([0, 1], [2, 3]):
-        deliver_slices(sliced, f"{base}/feed", part)
+    messages = stored(spark, folder)
+    for since, until in pairwise([None, *arrival_cuts(messages, 2), None]):
+        deliver(messages, f"{base}/feed", since, until)
         result = sq.landed_readings(read_messages_stream(spark, f"{base}/feed", file_glob=None))
         q = start(result, "land_restart", checkpoint=f"{base}/ckpt", foreach_batch=sq.store_once(f"{base}/out", "day"))
         await_all(spark, [q])
