@@ -1,15 +1,20 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the tables.
 
 ``batch`` holds jobs over stored tables, ``streams`` the Structured Streaming
-jobs, ``ingest`` the jobs over saved API replies, and ``producers`` the
+jobs, ``ingest`` the jobs over saved API replies, ``climate`` summaries of them, and ``producers`` the
 publishing jobs. ``JOBS`` names every job for the command line.
 """
 
 from __future__ import annotations
 
-from isotherm.plans import batch, ingest, producers, streams
+from isotherm.plans import batch, climate, ingest, producers, streams
 
 JOBS = {
+    # Climate
+    "monthly_climate_summary": climate.monthly_climate_summary,
+    "heat_waves": climate.heat_waves,
+    "global_temperature_anomaly": climate.global_temperature_anomaly,
+    "reconcile_observations": climate.reconcile_observations,
     # Topic, batch
     "station_stats": batch.station_stats,
     "hourly_station_stats": batch.hourly_station_stats,

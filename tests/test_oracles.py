@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from isotherm.plans import batch, ingest, reply_sql, streams, topic_sql
+from isotherm.plans import batch, climate, climate_sql, ingest, reply_sql, streams, topic_sql
 
 UTC = dt.timezone.utc
 TABLES = ["reading_messages", "station_responses", "observation_responses"]
@@ -23,6 +23,10 @@ CASES = [
     (ingest.daily_temperature_range, reply_sql.DAILY_RANGE_SQL),
     (ingest.regional_daily_means, reply_sql.REGIONAL_DAILY_MEANS_SQL),
     (ingest.observation_gaps, reply_sql.MISSING_STATION_DAYS_SQL),
+    (climate.monthly_climate_summary, climate_sql.MONTHLY_SUMMARY_BASE_18_SQL),
+    (climate.heat_waves, climate_sql.HEAT_WAVES_OVER_250_SQL),
+    (climate.global_temperature_anomaly, climate_sql.GLOBAL_ANOMALY_SQL),
+    (climate.reconcile_observations, climate_sql.RECONCILED_OBSERVATIONS_SQL),
     (batch.topic_offset_summary, topic_sql.PARTITION_OFFSET_SUMMARY_SQL),
     (batch.station_stats, topic_sql.STATION_5_MINUTE_STATS_SQL),
     (batch.hourly_station_stats, topic_sql.STATION_HOURLY_STATS_SQL),
