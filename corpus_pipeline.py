@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from isotherm.llm.language_id import UNKNOWN, identify_languages, train_language_model
 from isotherm.llm.packing import pack_documents
 from isotherm.llm.personal_data import find_personal_data, masked
-from isotherm.llm.quality_rules import passes, quality_ledger
+from isotherm.llm.quality_rules import passes_at_any_length, quality_ledger
 from isotherm.llm.set_join import jaccard_components
 from isotherm.llm.tables import read_table, stored
 from isotherm.llm.token_ids import read_vocabulary
@@ -28,8 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that fail a quality rule."""
-    return quality_ledger(docs, docs.columns).filter(passes("web-1")).select(docs.columns)
+    """Drop texts that fail a quality rule; being short is no fault."""
+    return quality_ledger(docs, docs.columns).filter(passes_at_any_length()).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -43,7 +43,11 @@ RULES = {
 BASE = ("few_words", "repeated_windows")
 
 #: Policies by version; a version's rules never change.
-POLICIES = {"base-1": BASE, "web-1": tuple(RULES)}
+POLICIES = {
+    "base-1": BASE,
+    "web-1": tuple(RULES),
+    "short-1": ("symbols", "repeated_lines", "capitals", "long_words", "short_words"),
+}
 
 _SPACES = " \t\n\v\f\r"
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -119,6 +123,18 @@ def passes(policy: str, failures: str = "failures") -> Column:
     return F.col(failures).bitwiseAND(F.lit(rule_mask(POLICIES[policy]))) == 0
 
 
+def passes_at_any_length() -> Column:
+    """Whether a text is good whatever its length, by its ledger entry.
+
+    Texts of 50 words and more must pass ``web-1``. In shorter ones a single
+    repeated sentence or phone number makes up most of the text, so they fail
+    only if nearly all words repeat or hardly any character is a letter, or by
+    a rule of ``short-1``. A text without words fails.
+    """
+    varied = F.expr("100 * n_repeat_words < 90 * n_words AND 100 * n_letters >= 25 * word_chars")
+    return F.when(F.expr(RULES["few_words"]), passes("short-1") & varied).otherwise(passes("web-1"))
+
+
 def rule_ablation(ledger: DataFrame, policy: str) -> DataFrame:
     """What each rule of a policy does: ``n_failed`` texts fail it, and
     ``n_regained`` would be kept without it.

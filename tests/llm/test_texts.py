@@ -10,11 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from isotherm.llm.bpe import BytePairEncoder
 from isotherm.llm.language_id import identify_languages, train_language_model
 from isotherm.llm.packing import best_fit, pack_documents
 from isotherm.llm.personal_data import find_personal_data, masked
-from isotherm.llm.quality_rules import passes, quality_ledger, rule_ablation
+from isotherm.llm.quality_rules import passes, passes_at_any_length, quality_ledger, rule_ablation
 from isotherm.llm.set_join import jaccard_components, part_keys
 from isotherm.llm.token_ids import read_vocabulary
 
@@ -114,6 +115,22 @@ def test_ledger_and_ablation(spark):
     assert costs["repeated_windows"][0] == 1
 
 
+def test_short_texts_are_judged_by_what_they_say(spark):
+    good = ["Rain fell.", "Call the station: +1 555 010 0199", "It rained all day.\nThen sun.\nIt rained all day."]
+    bad = ["", "home | news | about |", "BUY NOW!! " * 8, "the the the the the " * 4, "12 34 56 78"]
+    ledger = quality_ledger(_texts(spark, good + bad), ["doc_id"])
+    assert {r.doc_id for r in ledger.filter(passes_at_any_length()).collect()} == set(range(len(good)))
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_pipeline_keeps_good_texts_of_any_length(spark, data_root, size):
+    docs = spark.read.parquet(f"{data_root}/{size}/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/{size}/labels.parquet")
+    good = docs.join(labels.filter("quality = 1"), "doc_id", "left_semi")
+    kept = corpus_pipeline.keep_good_texts(spark, good, "")
+    assert good.join(kept, "doc_id", "left_anti").count() == 0
+
+
 def test_languages(spark):
     rows = [("aa bb ab ba " * 5, "x"), ("oo uu ou uo " * 5, "y")] * 5 + [(None, "x"), ("12", None)]
     model = train_language_model(spark.createDataFrame(rows, "text string, lang string"))
