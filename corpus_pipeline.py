@@ -14,7 +14,7 @@ from isotherm.llm.language_id import UNKNOWN, identify_languages, train_language
 from isotherm.llm.packing import pack_documents
 from isotherm.llm.personal_data import find_personal_data, masked
 from isotherm.llm.quality_rules import passes_at_any_length, quality_ledger
-from isotherm.llm.set_join import jaccard_components
+from isotherm.llm.set_join import one_of_each_component
 from isotherm.llm.tables import read_table, stored
 from isotherm.llm.token_ids import read_vocabulary
 
@@ -35,10 +35,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of texts that are at least 80% alike in 5-word n-grams, directly or
     through others, keep the one with the least doc_id. Rows without a doc_id
-    stay."""
-    least = jaccard_components(docs, width=5, percent=80).filter("doc_id = component_id")
-    named = docs.join(least.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.filter("doc_id is null"))
+    stay, and so do different texts that share one."""
+    return one_of_each_component(docs, width=5, percent=80)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

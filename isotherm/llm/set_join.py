@@ -125,8 +125,8 @@ def _describe(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 names[row] = _set_name(shingles) if len(shingles) else 0
             named = pa.array(names.view(np.int64), mask=sizes == 0)
             yield pa.record_batch(
-                [batch.column(0), pa.array(sizes), named],
-                names=["doc_id", "n_shingles", "node"],
+                [batch.column(0), batch.column(2), pa.array(sizes), named],
+                names=["doc_id", "text_hash", "n_shingles", "node"],
             )
 
     return run
@@ -353,12 +353,45 @@ def jaccard_components(
     not change the result. ``percent`` is at least 70: below that, similar sets
     need not agree on any part.
     """
+    found = _text_components(docs, width, percent, block_sets, block_shingles)
+    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each_component(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of every component of ``jaccard_components``: that
+    with the least doc_id.
+
+    Different texts under one doc_id are told apart. Rows without a doc_id all
+    stay; of rows without words that repeat doc_id and text, one does.
+    """
+    found = _text_components(docs, width, percent, BLOCK_SETS, BLOCK_SHINGLES).filter("doc_id is not null")
+    least = (
+        found.filter("component is not null")
+        .groupBy("component")
+        .agg(F.min(F.struct("doc_id", "text_hash")).alias("least"))
+        .select("least.*")
+        .union(found.filter("component is null").select("doc_id", "text_hash").distinct())
+    )
+    hashed = docs.withColumn("text_hash", F.xxhash64(F.col("text").cast("string")))
+    kept = hashed.join(least, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    return kept.select(docs.columns).union(docs.filter("doc_id is null"))
+
+
+def _text_components(
+    docs: DataFrame, width: int, percent: int, block_sets: int, block_shingles: int
+) -> DataFrame:
+    """(doc_id, text_hash, n_shingles, component, component_id) of every row.
+    ``component`` tells components apart even if they share a doc_id; both are
+    null for a text without words."""
     if not LEAST_PERCENT <= percent <= 100:
         raise ValueError(f"percent must lie between {LEAST_PERCENT} and 100")
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stored(
-        docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, node long"), "sets"
+        docs.select("*", F.xxhash64("text")).mapInArrow(
+            _describe(width), "doc_id long, text_hash long, n_shingles long, node long"
+        ),
+        "sets",
     )
     buckets = BUCKETS_PER_PARTITION * shuffle_partitions(spark)
     meetings = stored(
@@ -441,7 +474,7 @@ def jaccard_components(
     classes = classes.select("node", F.col("least.doc_id").alias("first_doc")).join(parts, "node", "left")
     named = classes.withColumn("component", F.coalesce("component", "node"))
     least_doc = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = named.join(least_doc, "component").select("node", "component_id")
+    named = named.join(least_doc, "component").select("node", "component", "component_id")
     return described.join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "text_hash", "n_shingles", "component", "component_id"
     )

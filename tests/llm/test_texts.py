@@ -83,6 +83,15 @@ def test_similar_texts_equal_brute_force(spark, block_sets):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(texts, 4, 85)
 
 
+def test_different_texts_under_one_doc_id_stay(spark):
+    rain, snow, wind = ("rain fell on the hills", "snow lay in the valley", "wind came from the sea")
+    rows = [(1, rain), (1, snow), (1, snow), (2, rain), (3, wind), (3, snow), (None, wind), (4, ""), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    want = [(1, rain), (1, snow), (3, wind), (None, wind), (4, ""), (4, None)]
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, want))
+
+
 @pytest.mark.parametrize("percent", [70, 80, 85, 95, 100])
 def test_similar_sets_agree_on_a_part(percent):
     rng = np.random.default_rng(percent)
