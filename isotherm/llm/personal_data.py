@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 their shape. Other identifiers (keys, tokens, account numbers) have no shape
-of their own, but a label often stands before them, as in ``token = "..."``.
+of their own, but a label often stands before them, as in ``token = "..."`` or ``"token": "..."``.
 Such labels are learnt from the corpus itself: identifiers that can be told by
 their shape are the seeds, the labels before them are patterns, and patterns
 and instances score each other in turns. Whatever follows a label with a high
@@ -33,7 +33,7 @@ SHAPES = {
 #: What a text must hold for a kind to be looked for at all.
 HINTS = {"email": "@", "phone": "+"}
 _PART = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-_LABEL = r"""(\p{L}[\p{L}0-9_]*\s*[:=#]\s*["']?)$"""
+_LABEL = r"""(\p{L}[\p{L}0-9_]*["']?\s*[:=#]\s*["']?)$"""
 _LABEL_CHARS = 48
 _SPAN = "struct<kind:string,start:int,end:int>"
 _FOUND = "array<struct<start:int,end:int,value:string,before:string>>"

@@ -182,3 +182,13 @@ def test_personal_data(spark):
     assert rows[7].safe == "[CARD], 300.1.1.1 or [IP]"
     assert rows[8].safe == "call [PHONE]"
     assert rows[9].spans == []
+
+
+def test_identifiers_after_quoted_labels(spark):
+    # Invented keys.
+    texts = [f'{{"token": "{k}af{k}", "n": 1}}' for k in (f"{n}bd" * 6 for n in range(17, 23))]
+    texts.append('{"id": 7, "token": "short12key"}')
+    found = find_personal_data(_texts(spark, texts), ["doc_id", "text"])
+    rows = {r.doc_id: r.safe for r in found.withColumn("safe", masked(F.col("text"), F.col("spans"))).collect()}
+    assert rows[0] == '{"token": "[IDENTIFIER]", "n": 1}'
+    assert rows[6] == '{"id": 7, "token": "[IDENTIFIER]"}'
