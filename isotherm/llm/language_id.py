@@ -100,12 +100,22 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit the model to ``labelled`` (lang, text); rows with a null are left out.
 
-    Counts come from a sample of about ``texts_per_language`` whole texts of
-    each language, chosen by a hash of the text, and the priors from all rows.
-    Without a labelled row the model knows no language.
+    Counts come from a sample of about ``texts_per_language`` different whole
+    texts of each language, chosen by a hash of the text, and the priors from
+    all rows. Copies of a text count once in the sample. Without a labelled row
+    the model knows no language.
     """
-    labelled = labelled.filter("lang is not null and text is not null").select("lang", "text")
-    totals = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.filter("lang is not null and text is not null").select(
+        "lang", "text", F.xxhash64("text").alias("text_hash")
+    )
+    sizes = (
+        labelled.groupBy("lang", "text_hash")
+        .count()
+        .groupBy("lang")
+        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_texts"))
+        .collect()
+    )
+    totals = {r["lang"]: r["n_rows"] for r in sizes}
     languages = sorted(totals)
     if not languages:
         return LanguageModel([], np.zeros(0), np.zeros((0, COLUMNS), np.float32))
@@ -113,11 +123,16 @@ def train_language_model(
     share = F.create_map(
         *[
             F.lit(x)
-            for lang, n in totals.items()
+            for lang, n in ((r["lang"], r["n_texts"]) for r in sizes)
             for x in (lang, int(scale * min(1.0, texts_per_language / n)))
         ]
     )
-    chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(scale)) < share[F.col("lang")])
+    chosen = (
+        labelled.filter(F.pmod("text_hash", F.lit(scale)) < share[F.col("lang")])
+        .groupBy("lang", "text_hash")
+        .agg(F.first("text").alias("text"))
+        .select("lang", "text")
+    )
     counts = np.zeros((len(languages), COLUMNS))
     for row in chosen.repartition(8).mapInArrow(_count, "lang string, counts binary").collect():
         counts[languages.index(row["lang"])] += np.frombuffer(row["counts"], "<i8")

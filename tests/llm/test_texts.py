@@ -148,6 +148,15 @@ def test_languages(spark):
     assert all(0 <= r.score <= 1 for r in judged.collect())
 
 
+def test_copies_do_not_outweigh_other_texts(spark):
+    rows = [(f"{a}{b} {b}{a}", lang) for lang, letters in (("x", "abcd"), ("y", "opqr")) for a in letters for b in letters]
+    once, often = (
+        train_language_model(spark.createDataFrame(rows + rows[:1] * n, "text string, lang string")) for n in (0, 500)
+    )
+    assert np.array_equal(once.weights, often.weights)
+    assert often.prior[0] > once.prior[0]
+
+
 def test_best_fit_takes_the_tightest_window():
     assert best_fit([6, 5, 4, 5], 10) == [(0, 0), (1, 0), (0, 6), (1, 5)]
     pick = random.Random(2)
