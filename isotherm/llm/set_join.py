@@ -29,6 +29,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,7 +140,8 @@ def _meetings(
 
     Of the sets that share a key in one unit of work only the least goes on
     as their leader, so a key never has more entries than there are units;
-    the others are told to follow it (``members``).
+    the others are told to follow it (``members``). Those of one unit go to one
+    bucket, drawn by task and unit, whatever texts the unit holds.
     """
 
     def packed(keys: np.ndarray, nodes: np.ndarray, unit: int) -> Iterator[pa.RecordBatch]:
@@ -165,7 +167,7 @@ def _meetings(
         if shared.any():
             rows.append(
                 (
-                    unit % buckets,
+                    int(mix(np.array([unit], np.uint64))[0] % np.uint64(buckets)),
                     keys[shared].tobytes(),
                     leaders[shared].tobytes(),
                     nodes[shared].tobytes(),
@@ -178,7 +180,7 @@ def _meetings(
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, nodes, held, unit = [], [], 0, 0
+        keys, nodes, held, unit = [], [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             for _, shingles in shingle_sets(batch.column(0), width):
                 if not len(shingles):
@@ -188,11 +190,9 @@ def _meetings(
                 nodes.append(np.full(len(found), _set_name(shingles).view(np.int64)))
                 held += len(found)
                 if held >= UNIT_KEYS:
-                    unit = int(keys[0][0] % np.uint64(buckets))
                     yield from packed(np.concatenate(keys), np.concatenate(nodes), unit)
-                    keys, nodes, held = [], [], 0
+                    keys, nodes, held, unit = [], [], 0, unit + 1
         if held:
-            unit = int(keys[0][0] % np.uint64(buckets))
             yield from packed(np.concatenate(keys), np.concatenate(nodes), unit)
 
     return run

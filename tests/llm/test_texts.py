@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from isotherm.llm import set_join
 from isotherm.llm.bpe import BytePairEncoder
 from isotherm.llm.language_id import identify_languages, train_language_model
 from isotherm.llm.packing import best_fit, pack_documents
@@ -83,6 +84,16 @@ def test_similar_texts_equal_brute_force(spark, block_sets):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(texts, 4, 85)
 
 
+def test_copies_of_one_text_do_not_fill_one_bucket(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    docs = spark.sparkContext.parallelize([(text,), (text + " end",)] * 16, 16).toDF("text string")
+    met = docs.mapInArrow(
+        set_join._meetings(5, 80, 32), "bucket int, keys binary, leaders binary, members binary"
+    ).filter("length(members) > 0")
+    assert met.count() == 16
+    assert met.groupBy("bucket").count().agg(F.max("count")).first()[0] <= 4
+
+
 def test_different_texts_under_one_doc_id_stay(spark):
     rain, snow, wind = ("rain fell on the hills", "snow lay in the valley", "wind came from the sea")
     rows = [(1, rain), (1, snow), (1, snow), (2, rain), (3, wind), (3, snow), (None, wind), (4, ""), (4, None)]
