@@ -14,8 +14,9 @@ component under these links, which no cap, sample or cut-off limits:
 4. Links form components; every text gets the component of its class.
 
 Large groups are split into blocks that share a few pivot sets. What the
-pivots leave apart from a group's main component is searched for in all of the
-group's blocks, so nothing is lost and no task holds a whole group.
+pivots leave apart from a group's main component is split into blocks as well,
+and each of these is searched for in every other block of the group, two blocks
+at a time. So nothing is lost and no search holds a whole group.
 
 Sets and parts are compared by 64-bit hashes, n-grams within a group by 48.
 """
@@ -30,7 +31,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.components import components
@@ -330,6 +331,54 @@ def _links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _n_blocks(chosen: Column, block_sets: int, block_shingles: int) -> Column:
+    """Blocks that the chosen sets of a group fill."""
+    sets, shingles = F.count(F.when(chosen, 1)), F.sum(F.when(chosen, F.col("n_shingles")).otherwise(0))
+    return F.ceil(F.greatest(sets / block_sets, shingles / block_shingles))
+
+
+def _pairs_of_blocks(large: DataFrame, block_sets: int, block_shingles: int) -> DataFrame:
+    """Blocks in which every set apart from its group's main part meets all
+    other sets of the group.
+
+    ``large`` has leader, node, doc_id, n_shingles and part. With A blocks of
+    sets apart and M of the main part, each of the A is searched for in the M
+    and in those of the A before it. Groups with nothing apart have no blocks.
+    """
+    main = (
+        large.groupBy("leader", "part")
+        .count()
+        .groupBy("leader")
+        .agg(F.max(F.struct("count", "part"))["part"].alias("main"))
+    )
+    sided = large.join(main, "leader").withColumn("apart", F.col("part") != F.col("main"))
+    sizes = sided.groupBy("leader").agg(
+        _n_blocks(F.col("apart"), block_sets, block_shingles).alias("n_apart"),
+        _n_blocks(~F.col("apart"), block_sets, block_shingles).alias("n_main"),
+    )
+    own = F.pmod(F.xxhash64("node"), F.when(F.col("apart"), F.col("n_apart")).otherwise(F.col("n_main")))
+    sided = sided.join(sizes.filter("n_apart > 0"), "leader").withColumn("own", own)
+    # Block q * (n_main + n_apart) + t searches for the q-th block apart in the
+    # t-th of all, those of the main part first.
+    places = F.expr(
+        """
+        CASE WHEN NOT apart THEN
+            transform(sequence(0L, n_apart - 1), q -> struct(q * (n_main + n_apart) + own AS block, false AS query))
+        ELSE concat(
+            transform(
+                sequence(0L, n_main + own - 1),
+                t -> struct(own * (n_main + n_apart) + t AS block, true AS query)
+            ),
+            transform(
+                filter(sequence(0L, n_apart - 1), q -> q > own),
+                q -> struct(q * (n_main + n_apart) + n_main + own AS block, false AS query)
+            )
+        ) END
+        """
+    )
+    return sided.select("leader", F.inline(places), "node", "doc_id", "part")
+
+
 def jaccard_components(
     docs: DataFrame,
     width: int = 5,
@@ -455,21 +504,7 @@ def _text_components(
             ),
             "large",
         )
-        main = (
-            large.groupBy("leader", "part")
-            .count()
-            .groupBy("leader")
-            .agg(F.max(F.struct("count", "part"))["part"].alias("main"))
-        )
-        apart = F.col("part") != F.col("main")
-        second = large.join(main, "leader").select(
-            "leader",
-            F.explode(F.when(apart, everywhere).otherwise(F.array("own"))).alias("block"),
-            "node",
-            "doc_id",
-            "part",
-            apart.alias("query"),
-        )
+        second = _pairs_of_blocks(large, block_sets, block_shingles)
         parts = components(links.union(_links(second, sets, percent)).union(large.select("node", "part")))
     classes = classes.select("node", F.col("least.doc_id").alias("first_doc")).join(parts, "node", "left")
     named = classes.withColumn("component", F.coalesce("component", "node"))

@@ -84,6 +84,36 @@ def test_similar_texts_equal_brute_force(spark, block_sets):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(texts, 4, 85)
 
 
+def test_no_block_holds_a_group_of_unlike_texts(spark):
+    # A group of 200 sets, 40 of which are one part already.
+    sets = [(1, k, k, 10, 0 if k < 40 else k) for k in range(200)]
+    large = spark.createDataFrame(sets, "leader long, node long, doc_id long, n_shingles long, part long")
+    blocks = {}
+    for row in set_join._pairs_of_blocks(large, 20, 1000).collect():
+        blocks.setdefault(row.block, []).append((row.node, row.query))
+    assert max(map(len, blocks.values())) <= 80
+    met = {frozenset((a, b)) for rows in blocks.values() for a, query in rows if query for b, _ in rows if a != b}
+    assert met >= {frozenset((a, b)) for a in range(40, 200) for b in range(200) if a != b}
+
+
+def test_similar_texts_in_unlike_groups_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "PIVOTS", 1)
+    held, search = [], set_join._links
+
+    def links(placed, sets, percent):
+        held.append(placed.groupBy("leader", "block").count().agg(F.max("count")).first()[0])
+        return search(placed, sets, percent)
+
+    monkeypatch.setattr(set_join, "_links", links)
+    pick = random.Random(3)
+    shared = " ".join(f"s{k}" for k in range(40))
+    texts = [f"{shared} " + " ".join(f"w{pick.randrange(10**6)}" for _ in range(26)) for _ in range(60)]
+    texts += [text + " end" for text in texts[::4]]
+    found = jaccard_components(_texts(spark, texts), 4, 85, block_sets=4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(texts, 4, 85)
+    assert len(held) == 2 and held[1] <= 20
+
+
 def test_copies_of_one_text_do_not_fill_one_bucket(spark):
     text = " ".join(f"w{k}" for k in range(60))
     docs = spark.sparkContext.parallelize([(text,), (text + " end",)] * 16, 16).toDF("text string")
