@@ -19,11 +19,16 @@ from isotherm.llm.tables import read_table, stored
 from isotherm.llm.token_ids import read_vocabulary
 
 
+#: How much less likely a text's n-grams may be than usual in its language, in
+#: natural logarithms. Labelled good texts stay below 3, garbled ones exceed 3.5.
+MAX_SURPRISE = 3.5
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without a letter and those that no language claims with a
-    probability of one half."""
+    """Drop texts without a letter, those that no language claims with a
+    probability of one half, and those whose n-grams are foreign to all."""
     model = train_language_model(docs)
-    judged = identify_languages(docs, model, docs.columns)
+    judged = identify_languages(docs, model, docs.columns, MAX_SURPRISE)
     return judged.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(docs.columns)
 
 

@@ -142,13 +142,14 @@ def train_language_model(
     return LanguageModel(languages, prior, weights)
 
 
-def _predict(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _predict(model, max_surprise: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, prior, weights = (
             model.value.languages,
             model.value.prior,
             model.value.weights,
         )
+        usual = (np.exp(weights, dtype=np.float64) * weights).sum(1)
         for batch in batches:
             texts = [t or "" for t in batch.column(0).to_pylist()]
             names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
@@ -162,11 +163,14 @@ def _predict(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
                 sums = np.stack(
                     [np.add.reduceat(w[columns], firsts[used], dtype=np.float64) for w in weights], axis=1
                 )
-                sums = sums[np.searchsorted(used, rows)] + prior
+                sums = sums[np.searchsorted(used, rows)]
+                means = sums / np.diff(firsts)[rows, None]
+                sums += prior
                 best = sums.argmax(1)
                 sums = np.exp(sums - sums.max(1, keepdims=True))
-                scores[a + rows] = 1 / sums.sum(1)
-                for row, k in zip(rows, best, strict=True):
+                near = usual[best] - means[np.arange(len(rows)), best] <= max_surprise
+                scores[a + rows[near]] = 1 / sums[near].sum(1)
+                for row, k in zip(rows[near], best[near], strict=True):
                     names[a + row] = languages[k]
             yield pa.record_batch(
                 [*batch.columns[1:], pa.array(names), pa.array(scores)],
@@ -176,15 +180,21 @@ def _predict(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
     return run
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, keep: list[str], max_surprise: float = np.inf
+) -> DataFrame:
     """The columns ``keep`` of every row with ``lang_pred`` and ``score``.
 
     Only ``text`` is looked at, the whole of it. ``score`` is the posterior
     probability of the language, 0 to 1; of equal languages the first by name
     wins. A text that is null or has no letter gives ``und`` and 0, and so does
     every text if the model knows no language.
+
+    The score compares the learnt languages alone. A text in none of them is
+    told by its n-grams: if their mean log-probability lies more than
+    ``max_surprise`` below what is usual in its language, it gives ``und`` too.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col("text").cast("string").alias("_text"), *keep)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
-    return rows.mapInArrow(_predict(sent), f"{kept}, lang_pred string, score double")
+    return rows.mapInArrow(_predict(sent, max_surprise), f"{kept}, lang_pred string, score double")

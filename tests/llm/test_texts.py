@@ -189,6 +189,17 @@ def test_languages(spark):
     assert all(0 <= r.score <= 1 for r in judged.collect())
 
 
+def test_pipeline_drops_texts_in_no_known_language(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    good = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").filter("quality = 1").join(docs, "doc_id")
+    # Made up: another script, text in a wrong encoding, random letters.
+    bad = ["Быстрая лиса прыгает через собаку", "Ã©Ã¨ Ã§a va trÃ¨s bien Ã  lâ€™Ã©cole", "xq zvkw pjfh qqz wvxk jzq hgkx vbnq"]
+    added = spark.createDataFrame([(-1 - k, text, None) for k, text in enumerate(bad)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(added), "").select("doc_id").cache()
+    assert kept.filter("doc_id < 0").count() == 0
+    assert good.filter("text is not null").join(kept, "doc_id", "left_anti").count() == 0
+
+
 def test_copies_do_not_outweigh_other_texts(spark):
     rows = [(f"{a}{b} {b}{a}", lang) for lang, letters in (("x", "abcd"), ("y", "opqr")) for a in letters for b in letters]
     once, often = (
