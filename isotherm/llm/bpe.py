@@ -24,7 +24,10 @@ import regex
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-KNOWN_PIECES = 600_000
+#: Memory for remembered pieces, counting PIECE_COST for each beside its text
+#: and ids. Pieces over LONG_WORD characters are not remembered.
+KNOWN_BYTES = 120_000_000
+PIECE_COST = 200
 LONG_WORD = 64
 #: Marks a text's first piece, which no space precedes. Pieces of a text hold a
 #: line end only as their first character, so none looks like it.
@@ -100,6 +103,7 @@ class BytePairEncoder:
         self._singles = np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
         # An empty piece tells of further white space there.
         self._known: dict[str, bytes | None] = {"": None}
+        self._known_bytes = 0
 
     @staticmethod
     def _check(spec: dict) -> None:
@@ -215,6 +219,30 @@ class BytePairEncoder:
                 )
         return out
 
+    def _guess_long(self, word: np.ndarray) -> np.ndarray:
+        """Longest matching tokens of one long word, each at its first byte
+        (else -1). The longest token from every byte is found at once; those
+        that follow one another from the start are taken."""
+        best, ends = np.full(len(word), -1, np.int64), np.arange(len(word))
+        at, start = np.arange(len(word)), np.arange(len(word))
+        node = np.zeros(len(word), np.int64)
+        while len(at):
+            node = self._steps.get(node << 8 | word[at])
+            on = node >= 0
+            at, start, node = at[on] + 1, start[on], node[on]
+            found = self._ends[node] >= 0
+            best[start[found]] = self._ends[node[found]]
+            ends[start[found]] = at[found]
+            inside = at < len(word)
+            at, start, node = at[inside], start[inside], node[inside]
+        taken, k, after = [], 0, ends.tolist()
+        while k < len(after):
+            taken.append(k)
+            k = after[k]
+        out = np.full(len(word), -1, np.int64)
+        out[taken] = best[taken]
+        return out
+
     def _merge_together(self, tokens: np.ndarray) -> np.ndarray:
         """Rows of byte tokens (padded with -1) after all merges; what a merge
         takes up becomes -1. Each round makes every row's next merge."""
@@ -287,13 +315,17 @@ class BytePairEncoder:
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all words in a row, and each word's first place there.
 
-        Words of over ``LONG_WORD`` bytes are merged one by one.
+        Words whose guess fails are merged exactly, those of over ``LONG_WORD``
+        bytes one by one.
         """
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         limits = np.append(0, np.cumsum(lengths))
         data = np.frombuffer(b"".join(words), np.uint8)
         short = np.flatnonzero((lengths <= LONG_WORD) & (lengths > 0))
         placed = self._guess(data, limits[short], limits[short + 1]) if len(short) else np.full(len(data), -1)
+        long = np.flatnonzero(lengths > LONG_WORD)
+        for k in long:
+            placed[limits[k] : limits[k + 1]] = self._guess_long(data[limits[k] : limits[k + 1]])
         at = np.flatnonzero(placed >= 0)
         owner = np.searchsorted(limits, at, "right") - 1
         inner = np.flatnonzero(owner[1:] == owner[:-1])
@@ -307,8 +339,9 @@ class BytePairEncoder:
                 real = np.arange(width) < lengths[some][:, None]
                 single = np.where(real, self._singles[data[np.where(real, places, 0)]], -1)
                 placed[places[real]] = self._merge_together(single)[real]
-        for k in np.flatnonzero(lengths > LONG_WORD):
+        for k in failed[lengths[failed] > LONG_WORD]:
             ids = self.merge(words[k])
+            placed[limits[k] : limits[k + 1]] = -1
             placed[limits[k] : limits[k] + len(ids)] = ids
         taken = placed >= 0
         return placed[taken], np.append(0, np.cumsum(taken))[limits]
@@ -332,6 +365,7 @@ class BytePairEncoder:
         ids, limits = self.encode_words([w.encode() for w in words])
         ids, limits = ids.astype("<u4").tobytes(), (4 * limits[counts]).tolist()
         self._known.update((k, ids[a:b]) for k, a, b in zip(keys, limits, limits[1:], strict=False))
+        self._known_bytes += len(ids) + sum(map(len, keys))
 
     def _exactly(self, text: str) -> bytes:
         """Any text without special tokens, split into words as a whole."""
@@ -346,12 +380,13 @@ class BytePairEncoder:
         """Texts are cut before single spaces and line ends. Where no other
         white space is next to it, such a place always starts a word, so the
         pieces can be encoded, and remembered, on their own."""
-        if len(self._known) > KNOWN_PIECES:
-            self._known = {"": None}
+        if self._known_bytes + PIECE_COST * len(self._known) > KNOWN_BYTES:
+            self._known, self._known_bytes = {"": None}, 0
         pieces = [text.replace("\n", " \n").split(" ") for text in texts]
         for own in pieces:
             own[0] = START + own[0]
-        self._learn(set().union(*pieces) - self._known.keys())
+        new = set().union(*pieces) - self._known.keys()
+        self._learn(new)
         find, out = self._known.__getitem__, []
         for text, own in zip(texts, pieces, strict=True):
             ids = list(map(find, own))
@@ -359,6 +394,9 @@ class BytePairEncoder:
                 out.append(b"".join(ids))
             except TypeError:  # a piece is None
                 out.append(self._exactly(text))
+        for piece in new:
+            if len(piece) > LONG_WORD and (ids := self._known.pop(piece)) is not None:
+                self._known_bytes -= len(piece) + len(ids)
         return out
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
@@ -391,7 +429,7 @@ def encoder(vocabulary: str) -> BytePairEncoder:
     return BytePairEncoder(vocabulary)
 
 
-def bounded(texts: list[str | None], characters: int = 4_000_000) -> Iterator[slice]:
+def bounded(texts: list[str | bytes | None], characters: int = 4_000_000) -> Iterator[slice]:
     """Consecutive slices of about this many characters; no text is cut."""
     first = held = 0
     for k, text in enumerate(texts):

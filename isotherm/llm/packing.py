@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +91,7 @@ def _pack(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(vocabulary.value)
-        sequence = TaskContext.get().partitionId() << 40
+        sequence = 0
         rests: list[tuple] = []
 
         def packed() -> Iterator[pa.RecordBatch]:
@@ -105,6 +105,8 @@ def _pack(
 
         for batch in batches:
             names, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            if len(batch):
+                sequence = max(sequence, batch.column(2)[0].as_py() << 40)
             for part in bounded(texts):
                 full = []
                 for name, ids in zip(names[part], bpe.encode(texts[part]), strict=True):
@@ -141,5 +143,7 @@ def pack_documents(
     bounds its memory: nothing is shuffled, and only the last windows of a
     pool stay partly empty. Repeated rows are packed like any other.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # The partition comes from Spark as a column: a task's own number changes
+    # when the result becomes part of a larger query.
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.spark_partition_id())
     return docs.mapInArrow(_pack(vocabulary, window, end_id, pool), PIECES)

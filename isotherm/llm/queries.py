@@ -11,7 +11,7 @@ from isotherm.llm.personal_data import IDENTIFIER, KINDS, find_personal_data, sp
 from isotherm.llm.quality_rules import passes, quality_ledger
 from isotherm.llm.set_join import jaccard_components
 from isotherm.llm.tables import read_table
-from isotherm.llm.token_ids import decode_ids, encode_texts, read_vocabulary
+from isotherm.llm.token_ids import encode_and_decode, read_vocabulary
 from isotherm.llm.token_store import read_token_index, write_token_files
 from isotherm.llm.url_rules import ALLOW, BLOCK, judge_urls
 from isotherm.llm.vector_search import fit_index, nearest_neighbours, usable_vectors
@@ -27,9 +27,8 @@ def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, and digests of its ids and of the text
     that they decode to."""
-    vocabulary = read_vocabulary(spark)
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return encode_and_decode(docs, read_vocabulary(spark)).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -41,7 +41,8 @@ def test_encoder_equals_the_library(vocabulary):
     parts = ["a", "th", " ", "  ", "\n", "é", "==", "123", "'s", "日本", "\t", "ing", "<|endoftext|>", "."]
     pick = random.Random(5)
     texts = ["".join(pick.choices(parts, k=pick.randint(0, 40))) for _ in range(1500)]
-    texts += ["a" * n for n in range(90)] + ["-" * 300, "ab" * 400]
+    texts += ["a" * n for n in range(90)] + ["-" * 300, "ab" * 400, "lorem" * 5000, "x7é" * 300]
+    texts += ["".join(pick.choices("abcdeinrst", k=pick.randint(60, 400))) for _ in range(300)]
     own, library = BytePairEncoder(vocabulary), Tokenizer.from_str(vocabulary)
     for text, ids in zip(texts, own.encode(texts), strict=True):
         want = library.encode(text, add_special_tokens=False).ids
@@ -230,6 +231,12 @@ def test_packed_pieces_hold_every_id(spark, vocabulary):
     assert len({(p.sequence_id, p.offset) for p in pieces}) == len(pieces)
 
 
+def test_sequences_are_the_same_inside_a_larger_query(spark, tmp_path):
+    _texts(spark, ODD * 3).write.parquet(f"{tmp_path}/docs")
+    packed = pack_documents(spark.read.parquet(f"{tmp_path}/docs"), read_vocabulary(spark), 64)
+    assert packed.count() and packed.exceptAll(packed).count() == 0
+
+
 def test_personal_data(spark):
     # Invented addresses, numbers and keys.
     keys = [f"{k}af" * 10 for k in range(17, 23)]
