@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 # ISO-8601 forms accepted as observation time: a date, or a date-time with an
 # optional fraction of up to six digits and an optional Z or ±hh:mm offset.
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-ISO_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+# ``\z`` is the very end: ``$`` would let a line end follow.
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+ISO_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400

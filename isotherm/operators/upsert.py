@@ -10,7 +10,9 @@ skipped, which makes re-running a merge on the same replies a no-op.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import functools
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -49,15 +51,17 @@ def _commit(spark: SparkSession, table: str, version: int, snapshot: DataFrame)
 
 
 def _unapplied(rows: DataFrame, state: DataFrame | None, key: list[str]) -> DataFrame:
-    """Rows newer than the last reply applied to their key."""
+    """Rows newer than the last reply applied to their key, in which null is a
+    value like any other."""
     if state is None:
         return rows
-    applied = state.select(*key, "applied_at", "applied_id")
+    applied = state.select(*[F.col(c).alias(f"_applied_{c}") for c in key], "applied_at", "applied_id")
+    same = [F.col(c).eqNullSafe(F.col(f"_applied_{c}")) for c in key]
     newer = F.struct("requested_at", "response_id") > F.struct("applied_at", "applied_id")
     return (
-        rows.join(applied, key, "left")
+        rows.join(applied, functools.reduce(Column.__and__, same), "left")
         .where(F.col("applied_at").isNull() | newer)
-        .drop("applied_at", "applied_id")
+        .select(rows.columns)
     )
 
 

@@ -115,8 +115,8 @@ def stream_processor(
     """The processor: one topic stream fanned out to independent outputs.
 
     Station and regional windows plus the raw message tap and, on request,
-    the parsed reading tap, each with its own sink and checkpoint under
-    ``base``. No output waits for another; if any fails, the others are
+    the parsed reading tap, which stores each message once, each with its own
+    sink and checkpoint under ``base``. No output waits for another; if any fails, the others are
     stopped and the error is raised. Returns the station output.
 
     By default the run ends when it has caught up. With ``live`` it goes on
@@ -132,8 +132,6 @@ def stream_processor(
     }
     if raw_tap:
         outputs["raw_tap"] = sq.raw_tap(src)
-    if parsed_tap:
-        outputs["parsed_tap"] = sq.parsed_tap(src)
     started = [
         start(
             df,
@@ -144,6 +142,16 @@ def stream_processor(
         )
         for name, df in outputs.items()
     ]
+    if parsed_tap:
+        started.append(
+            start(
+                sq.parsed_tap(src),
+                _name("parsed_tap"),
+                checkpoint=f"{base}/parsed_tap/checkpoint",
+                foreach_batch=sq.store_once(f"{base}/parsed_tap/output", "arrival_day"),
+                available_now=not live,
+            )
+        )
     await_all(spark, started)
     return _read_sink(spark, outputs["station"].schema, f"{base}/station/output")
 
@@ -167,7 +175,7 @@ def read_topic_stream(
 def tap_parsed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed tap: every decoded reading in its nested shape."""
     taken = run_to_table(spark, "parsed_tap", sq.parsed_tap(_feed(spark, data_dir)), unique=True)
-    return taken.drop(*MESSAGE_KEY)
+    return taken.drop(*MESSAGE_KEY, "arrival_day")
 
 
 def land_readings(spark: SparkSession, data_dir: str) -> DataFrame:

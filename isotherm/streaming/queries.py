@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,8 @@ from isotherm.operators import windows
 from isotherm.operators.arrival import DEDUP_KEY
 from isotherm.schemas import MESSAGE_KEY
 
+MAX_PARTITIONS = 1000
+
 
 def timed_readings(messages: DataFrame, watermark: str = "1 minute") -> DataFrame:
     """Decoded readings with an event-time watermark.
@@ -39,7 +41,7 @@ def once_per_message(timed: DataFrame, window: str, keys: list[str]) -> DataFram
     )
 
 
-def _rewindow(window: str) -> F.Column:
+def _rewindow(window: str) -> Column:
     """The same window again, from the event time of a window column."""
     return F.window(F.window_time("window"), window).alias("window")
 
@@ -89,10 +91,12 @@ def raw_tap(messages: DataFrame) -> DataFrame:
 
 
 def parsed_tap(messages: DataFrame) -> DataFrame:
-    """Every decoded reading, in the reading's nested shape."""
+    """Every decoded reading, in the reading's nested shape, with the day on
+    which its message arrived."""
     decoded = msg.decode_readings(messages)
     return decoded.select(
         *MESSAGE_KEY,
+        utc_day("arrived_at").alias("arrival_day"),
         "station_id",
         "station_name",
         "station_location",
@@ -114,6 +118,23 @@ def landed_readings(messages: DataFrame) -> DataFrame:
     )
 
 
+def in_partitions_of(batch: DataFrame, column: str) -> Column:
+    """A filter that lets Spark read only the partitions that ``batch`` has
+    rows for. A batch with more than MAX_PARTITIONS of them reads all."""
+    found = [r[0] for r in batch.select(column).distinct().limit(MAX_PARTITIONS + 1).collect()]
+    if len(found) > MAX_PARTITIONS:
+        return F.lit(True)
+    known = [v for v in found if v is not None]
+    return F.col(column).isin(known) | (F.col(column).isNull() if None in found else F.lit(False))
+
+
+def earlier_batches(batch: DataFrame, path: str, partition_by: str, batch_id: int) -> DataFrame:
+    """What earlier batches stored in the partitions that ``batch`` has rows for."""
+    schema = T.StructType([*batch.schema.fields, T.StructField("batch", T.LongType())])
+    stored = batch.sparkSession.read.schema(schema).parquet(path)
+    return stored.where(F.col("batch") < batch_id).where(in_partitions_of(batch, partition_by))
+
+
 def store_once(path: str, partition_by: str) -> Callable[[DataFrame, int], None]:
     """A micro-batch writer that stores each message once, however late a copy
     of it arrives.
@@ -121,19 +142,20 @@ def store_once(path: str, partition_by: str) -> Callable[[DataFrame, int], None]
     Every batch has a folder of its own, so one that is repeated after a
     failure replaces itself. Of a batch only messages that no earlier batch
     stored are written. Copies lie in the same partition, so only the
-    partitions that the batch has rows for are compared.
+    partitions that the batch has rows for are read and compared.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         fresh = msg.one_row_per_key(batch, MESSAGE_KEY)
         if batch_id:
-            schema = T.StructType([*batch.schema.fields, T.StructField("batch", T.LongType())])
-            stored = batch.sparkSession.read.schema(schema).parquet(path).where(F.col("batch") < batch_id)
+            stored = earlier_batches(batch, path, partition_by, batch_id)
             same = F.lit(True)
             for key in (*MESSAGE_KEY, partition_by):
                 same &= F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}"))
             fresh = fresh.alias("new").join(stored.alias("old"), same, "left_anti")
         fresh.write.mode("overwrite").partitionBy(partition_by).parquet(f"{path}/batch={batch_id}")
+        batch.unpersist()
 
     return write
 

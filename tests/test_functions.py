@@ -152,3 +152,9 @@ def test_blank_station_ids_are_missing(spark):
     )
     got = [r.reason for r in quality.classify(df).collect()]
     assert got == ["missing_station"] * 5 + ["bad_time"] * 2
+
+
+def test_a_line_end_after_a_time_is_no_time(spark):
+    texts = ["2024-03-04T10:00:00", "2024-03-04T10:00:00\n", "2024-03-04\n", "2024-03-04T10:00:00Z\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "date string")
+    assert [r.t is None for r in df.select(parse_event_time("date").alias("t")).collect()] == [False, True, True, True]

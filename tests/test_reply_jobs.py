@@ -309,3 +309,15 @@ def test_each_run_reads_back_its_own_messages(spark, folder, tmp_path):
         for _ in range(2)
     ]
     assert runs[0] and sorted(runs[0], key=str) == sorted(runs[1], key=str)
+
+
+def test_an_observation_without_a_date_is_merged_once(spark, tmp_path):
+    from isotherm.operators import upsert
+
+    at = dt.datetime(2024, 3, 4, tzinfo=UTC)
+    schema = "station_id string, date string, datatype string, value double, requested_at timestamp, response_id long"
+    rows = spark.createDataFrame([("A", None, "TMAX", 1.0, at, 1), ("A", None, "TMAX", 2.0, at, 2)], schema)
+    for _ in range(2):
+        upsert.merge_observations(spark, str(tmp_path), rows)
+        (row,) = upsert.read_table(spark, str(tmp_path)).collect()
+        assert (row.value, row.revisions) == (2.0, 1)

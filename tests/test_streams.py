@@ -343,3 +343,25 @@ def test_live_processor_takes_new_files_until_stopped(spark, tmp_path):
             query.stop()
         run.join(60)
     assert not run.is_alive()
+
+
+def test_parsed_tap_of_the_processor_holds_each_message_once(spark, folder, model, tmp_path):
+    streams.stream_processor(spark, folder, raw_tap=False, parsed_tap=True, base=str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/parsed_tap/output")
+    assert stored.count() == stored.select("topic", "partition", "offset").distinct().count() == len(model)
+
+
+def test_a_batch_reads_only_the_days_it_has_rows_for(spark, tmp_path):
+    days = [dt.date(2024, 3, 4), dt.date(2024, 3, 5), None]
+    rows = [("t", 0, k, day) for k, day in enumerate(days)]
+    schema = "topic string, partition int, offset long, day date"
+    store = sq.store_once(str(tmp_path), "day")
+    store(spark.createDataFrame(rows, schema), 0)
+    # A copy of each stored message, and one new message without a day.
+    later = spark.createDataFrame([rows[1], rows[2], ("t", 0, 9, None)], schema)
+    seen = sq.earlier_batches(later, str(tmp_path), "day", 1)
+    assert {r.offset for r in seen.collect()} == {1, 2}
+    assert "PartitionFilters: []" not in seen._jdf.queryExecution().executedPlan().toString()
+    assert sum(f.count("day=") for f in seen.inputFiles()) == 3
+    store(later, 1)
+    assert sorted(r.offset for r in spark.read.parquet(str(tmp_path)).collect()) == [0, 1, 2, 9]
