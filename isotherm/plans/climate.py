@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.operators import climate, replies
+from isotherm.operators import climate, neighbours, replies, zones
 from isotherm.operators import messages as msg
-from isotherm.plans.ingest import catalog, load_observations
+from isotherm.plans.ingest import catalog, load_observations, observation_gaps
 from isotherm.plans.tables import messages
+from isotherm.session import shared_dir
 
 
 def monthly_climate_summary(spark: SparkSession, data_dir: str, base: float = 18.0) -> DataFrame:
@@ -32,3 +33,20 @@ def reconcile_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "station_id", "date", "datatype", "source_value", "topic_value", "message_count", "status"
     )
+
+
+def fill_observation_gaps(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """An estimate for every missing TMAX or TMIN, from the ``k`` nearest
+    stations that reported it that day."""
+    shared_dir(spark)
+    # The search reads the values several times; stored, they are parsed once.
+    values = climate.daily_values(load_observations(spark, data_dir)).checkpoint()
+    return neighbours.fill_gaps(observation_gaps(spark, data_dir), values, catalog(spark, data_dir), k)
+
+
+def climate_zones(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The stations in ``k`` zones of similar place and temperature."""
+    shared_dir(spark)
+    values = climate.daily_values(load_observations(spark, data_dir))
+    found = zones.climate_zones(zones.station_climates(values, catalog(spark, data_dir)), k)
+    return found.select("station_id", "latitude", "longitude", "mean_tmax", "mean_tmin", "zone")

@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the climate jobs return, over the same tables
 registered as views under their names. Used to test the Spark jobs."""
 
-from isotherm.plans.reply_sql import LOAD_OBSERVATIONS_SQL, LOAD_STATIONS_SQL
+from isotherm.plans.reply_sql import LOAD_OBSERVATIONS_SQL, LOAD_STATIONS_SQL, MISSING_STATION_DAYS_SQL
 from isotherm.plans.topic_sql import DECODED_READINGS_SQL
 
 _DAILY = f"""
@@ -43,11 +43,13 @@ SELECT station_id, min(day) AS start_day, max(day) AS end_day, count(*) AS day_c
 FROM runs GROUP BY station_id, run HAVING count(*) >= 3
 """
 
+_PLACES = f"""
+SELECT * FROM ({LOAD_STATIONS_SQL}) WHERE station_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY requested_at DESC, response_id DESC) = 1
+"""
+
 GLOBAL_ANOMALY_SQL = f"""
-WITH places AS (
-    SELECT * FROM ({LOAD_STATIONS_SQL}) WHERE station_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY requested_at DESC, response_id DESC) = 1
-), anomalies AS (
+WITH places AS ({_PLACES}), anomalies AS (
     SELECT *, value - avg(value) OVER (PARTITION BY station_id, datatype) AS anomaly FROM ({_DAILY})
 ), cells AS (
     SELECT day, datatype, floor(latitude / 5) * 5 AS lat, floor(longitude / 5) * 5 AS long,
@@ -81,3 +83,32 @@ SELECT station_id, date, datatype, source_value, topic_value, coalesce(message_c
             ELSE 'outdated' END AS status
 FROM source LEFT JOIN sent USING (station_id, date, datatype)
 """
+
+GAPS_FILLED_FROM_5_NEAREST_SQL = f"""
+WITH places AS (
+    SELECT station_id, latitude, longitude FROM ({_PLACES})
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+), gaps AS (
+    SELECT * FROM ({MISSING_STATION_DAYS_SQL}) LEFT JOIN places USING (station_id)
+), reports AS (
+    SELECT station_id AS donor, day, datatype, value, latitude AS lat, longitude AS lon
+    FROM ({_DAILY}) JOIN places USING (station_id)
+), pairs AS (
+    SELECT station_id, day, datatype, donor, value,
+           2 * 6371 * asin(least(1, sqrt(
+               sin(radians(lat - latitude) / 2) ** 2
+               + cos(radians(latitude)) * cos(radians(lat)) * sin(radians(lon - longitude) / 2) ** 2))) AS km
+    FROM gaps JOIN reports USING (day, datatype) WHERE latitude IS NOT NULL
+), donors AS (
+    SELECT * FROM pairs
+    QUALIFY row_number() OVER (PARTITION BY station_id, day, datatype ORDER BY km, donor) <= 5
+), estimates AS (
+    SELECT station_id, day, datatype,
+           coalesce(avg(value) FILTER (WHERE km = 0),
+                    sum(value / km ** 2) FILTER (WHERE km > 0) / sum(1 / km ** 2) FILTER (WHERE km > 0)) AS estimate,
+           count(*) AS donor_count, min(km) AS nearest_km
+    FROM donors GROUP BY ALL
+)
+SELECT station_id, day, datatype, estimate, coalesce(donor_count, 0) AS donor_count, nearest_km
+FROM gaps LEFT JOIN estimates USING (station_id, day, datatype)
+"""

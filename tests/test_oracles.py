@@ -26,6 +26,7 @@ CASES = [
     (climate.monthly_climate_summary, climate_sql.MONTHLY_SUMMARY_BASE_18_SQL),
     (climate.heat_waves, climate_sql.HEAT_WAVES_OVER_250_SQL),
     (climate.global_temperature_anomaly, climate_sql.GLOBAL_ANOMALY_SQL),
+    (climate.fill_observation_gaps, climate_sql.GAPS_FILLED_FROM_5_NEAREST_SQL),
     (climate.reconcile_observations, climate_sql.RECONCILED_OBSERVATIONS_SQL),
     (batch.topic_offset_summary, topic_sql.PARTITION_OFFSET_SUMMARY_SQL),
     (batch.station_stats, topic_sql.STATION_5_MINUTE_STATS_SQL),
