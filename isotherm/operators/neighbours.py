@@ -52,9 +52,9 @@ def _in_cubes(df: DataFrame) -> DataFrame:
 
 
 def _searched_cubes(places: DataFrame) -> DataFrame:
-    """The cube of ``_level`` that holds each place, and those around it."""
+    """The cube of ``_level`` that holds each place, and the 26 around it."""
     step = F.explode(F.sequence(F.lit(0), F.lit(26))).alias("_step")
-    near = places.select("*", step).selectExpr(
+    return places.select("*", step).selectExpr(
         "* except (_x, _y, _z, _step)",
         f"""struct(
             shiftright(_x, {LEVELS} - _level) + _step % 3 - 1,
@@ -62,8 +62,6 @@ def _searched_cubes(places: DataFrame) -> DataFrame:
             shiftright(_z, {LEVELS} - _level) + _step div 9 - 1
         ) AS _cube""",
     )
-    # At level 0 the one cube holds all.
-    return near
 
 
 def nearest_stations(places: DataFrame, stations: DataFrame, k: int, by: list[str]) -> DataFrame:

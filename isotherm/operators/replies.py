@@ -41,6 +41,24 @@ def station_entries(replies: DataFrame) -> DataFrame:
     )
 
 
+def catalog_history(replies: DataFrame) -> DataFrame:
+    """What the catalog said of each station at each time it was fetched:
+    station_id, ``listed_at`` and the listed fields. Of several listings at one
+    time the largest response_id counts, then the later entry."""
+    body = whole_json(F.col("body"), CATALOG_BODY)
+    fields = [F.col(f"col.{old}").alias(new) for old, new in (
+        ("name", "station_name"), ("latitude", "latitude"), ("longitude", "longitude"), ("elevation", "elevation")
+    )]
+    return (
+        unique_replies(replies.where(F.col("status") == OK))
+        .select("response_id", "requested_at", F.posexplode(body["results"]))
+        .where(F.col("col.id").isNotNull())
+        .groupBy(F.col("col.id").alias("station_id"), F.col("requested_at").alias("listed_at"))
+        .agg(F.max(F.struct("response_id", "pos", *fields)).alias("_l"))
+        .select("station_id", "listed_at", "_l.station_name", "_l.latitude", "_l.longitude", "_l.elevation")
+    )
+
+
 def observation_entries(replies: DataFrame) -> DataFrame:
     """One row per observation in a successful observation reply.
 

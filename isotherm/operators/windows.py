@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import grid_cell
+from isotherm.functions.times import utc_day
 
 STATION_KEYS = ["station_id", "station_name"]
 CELL_KEYS = ["lat_grid", "long_grid"]
 
 
-def _stats(value: str) -> list[Column]:
+def window_aggregates(value: str) -> list[Column]:
+    """Mean, maximum and minimum of the non-null values, and the row count."""
     v = F.col(value)
     return [
         F.avg(v).alias("avg_temp"),
@@ -41,7 +43,7 @@ def station_stats(
     Works unchanged on a stream with a watermark on ``time_col``.
     """
     keys = STATION_KEYS + (["type"] if by_type else [])
-    return readings.groupBy(F.window(time_col, window).alias("window"), *keys).agg(*_stats(value))
+    return readings.groupBy(F.window(time_col, window).alias("window"), *keys).agg(*window_aggregates(value))
 
 
 def with_cells(readings: DataFrame, size: int = 5, mode: str = "trunc") -> DataFrame:
@@ -147,3 +149,33 @@ REGIONAL_STATS_COLUMNS = [
     "region_avg_temp",
     "station_count",
 ]
+
+
+def regional_totals(readings: DataFrame, size: int = 5) -> DataFrame:
+    """Daily totals at three levels: ``cell``, ``zone`` (one latitude) and
+    ``globe``, from one pass over the readings.
+
+    ``readings`` need station_id, event_time, coordinates and value. Each row
+    counts its readings and distinct stations. Unknown coordinates form groups
+    of their own; only ``level`` tells their nulls from those of totals.
+    """
+    # A station's readings meet before levels are formed, so each of the three
+    # passes over the partial results holds a row per station, cell and day.
+    per_station = (
+        with_cells(readings, size)
+        .groupBy(utc_day("event_time").alias("day"), *CELL_KEYS, "station_id")
+        .agg(
+            F.count("*").alias("n"), F.sum("value").alias("total"), F.max("value").alias("high"), F.min("value").alias("low")
+        )
+    )
+    day, lat, long = F.col("day"), F.col("lat_grid"), F.col("long_grid")
+    grouped = per_station.groupingSets([[day, lat, long], [day, lat], [day]], day, lat, long)
+    level = F.when(F.grouping("lat_grid") == 1, "globe").when(F.grouping("long_grid") == 1, "zone").otherwise("cell")
+    return grouped.agg(
+        level.alias("level"),
+        F.sum("n").alias("reading_count"),
+        F.count_distinct("station_id").alias("station_count"),
+        (F.sum("total") / F.sum("n")).alias("avg_temp"),
+        F.max("high").alias("max_temp"),
+        F.min("low").alias("min_temp"),
+    )

@@ -15,6 +15,8 @@ JOBS = {
     "heat_waves": climate.heat_waves,
     "global_temperature_anomaly": climate.global_temperature_anomaly,
     "reconcile_observations": climate.reconcile_observations,
+    "fill_observation_gaps": climate.fill_observation_gaps,
+    "climate_zones": climate.climate_zones,
     # Topic, batch
     "station_stats": batch.station_stats,
     "hourly_station_stats": batch.hourly_station_stats,
@@ -45,6 +47,8 @@ JOBS = {
     "reporting_sessions": batch.reporting_sessions,
     "dedup_station_stats": batch.dedup_station_stats,
     "late_rows_report": batch.late_rows_report,
+    "readings_as_of_catalog": batch.readings_as_of_catalog,
+    "regional_totals": batch.regional_totals,
     # Topic, streaming
     "stream_station_stats": streams.stream_station_stats,
     "stream_regional_stats": streams.stream_regional_stats,
@@ -58,6 +62,7 @@ JOBS = {
     "dedup_readings": streams.dedup_readings,
     "latest_reading_per_station": streams.latest_reading_per_station,
     "watermark_progress": streams.watermark_progress,
+    "repair_late_windows": streams.repair_late_windows,
     "restart_from_checkpoint": streams.restart_from_checkpoint,
     # API replies
     "load_stations": ingest.load_stations,

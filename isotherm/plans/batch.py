@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.operators import analysis, arrival, diurnal, monitor, quality, windows
+from isotherm.operators import analysis, arrival, diurnal, monitor, quality, replies, windows
 from isotherm.operators import messages as msg
-from isotherm.plans.tables import messages
+from isotherm.operators.as_of import join_as_of
+from isotherm.plans.tables import messages, station_replies
 from isotherm.session import run_dir, shared_dir, use_utc
 
 
@@ -199,3 +200,20 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     shared_dir(spark)
     return arrival.late_rows_report(msg.readings(messages(spark, data_dir)))
+
+
+def regional_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals by grid cell, latitude zone and globe in one table."""
+    known = analysis.located(msg.readings(messages(spark, data_dir))).where(analysis.plausible_value())
+    return windows.regional_totals(known).select(
+        "day", "level", *windows.CELL_KEYS, "reading_count", "station_count", "avg_temp", "max_temp", "min_temp"
+    )
+
+
+def readings_as_of_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with the station name and place that the catalog listed
+    at the time of observation."""
+    taken = msg.readings(messages(spark, data_dir)).select(
+        "partition", "offset", "station_id", "event_time", "type", "value"
+    )
+    return join_as_of(taken, replies.catalog_history(station_replies(spark, data_dir)))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from isotherm.operators import analysis
+from isotherm.operators import analysis, arrival
 from isotherm.operators import messages as msg
 from isotherm.plans.tables import messages as stored_messages
 from isotherm.schemas import MESSAGE_KEY
@@ -25,6 +25,7 @@ from isotherm.session import run_dir, use_utc
 from isotherm.sources.topic import arrival_cuts, deliver, read_messages_stream
 from isotherm.streaming import queries as sq
 from isotherm.streaming.runner import await_all, start
+from isotherm.streaming.window_table import repair_windows, store_windows
 
 
 def _read_sink(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
@@ -286,3 +287,36 @@ def restart_from_checkpoint(spark: SparkSession, data_dir: str, cut: datetime |
     _station_run(spark, base)
     deliver(stored, f"{base}/feed", since=cut)
     return _station_run(spark, base)[1]
+
+
+def _stream_window_table(spark: SparkSession, data_dir: str, table: str, slices: int) -> None:
+    """Fill ``table`` with closed station windows from the live stream. The
+    topic arrives in ``slices`` stretches, so late readings find their window
+    closed, as on a live topic."""
+    base = run_dir(spark, "window_table")
+    stored = stored_messages(spark, data_dir)
+    for since, until in pairwise([None, *arrival_cuts(stored, slices), None]):
+        deliver(stored, f"{base}/feed", since, until)
+        result = sq.station_stats_stream(read_messages_stream(spark, f"{base}/feed", file_glob=None))
+        q = start(
+            result, _name("window_table"), checkpoint=f"{base}/checkpoint", foreach_batch=store_windows(table)
+        )
+        await_all(spark, [q])
+
+
+def repair_late_windows(
+    spark: SparkSession, data_dir: str, table: str | None = None, slices: int = 2
+) -> DataFrame:
+    """The station windows that lost readings to the watermark, made complete
+    in the stored table of streamed windows.
+
+    Without an existing ``table`` the station stream fills a new one first.
+    Returns a row per repaired window: what the stream had and what is right.
+    Repairing again changes nothing.
+    """
+    if table is None:
+        table = f"{run_dir(spark, 'windows')}/table"
+        _stream_window_table(spark, data_dir, table, slices)
+    late = arrival.windows_with_late_rows(msg.readings(stored_messages(spark, data_dir))).checkpoint()
+    repair_windows(table, late)
+    return late

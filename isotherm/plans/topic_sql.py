@@ -1,6 +1,8 @@
 """DuckDB SQL stating what topic jobs return, over the same tables
 registered as views under their names. Used to test the Spark jobs."""
 
+from isotherm.plans.reply_sql import LOAD_STATIONS_SQL
+
 PARTITION_OFFSET_SUMMARY_SQL = """
 WITH per_offset AS (
     SELECT "partition", "offset", count(*) AS stored,
@@ -320,3 +322,44 @@ SELECT d."partition", d."offset", d.station_id, d.station_name, d.latitude, d.lo
 FROM d JOIN r USING ("partition", "offset")
 WHERE r.is_object
 """
+
+CELL_ZONE_AND_GLOBE_TOTALS_SQL = f"""
+WITH r AS (
+    SELECT *, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day,
+           {_cell('latitude', False)} AS lat_grid, {_cell('longitude', False)} AS long_grid
+    FROM ({_READINGS})
+    WHERE station_id IS NOT NULL AND event_time IS NOT NULL AND value BETWEEN -900 AND 600
+)
+SELECT day, CASE WHEN grouping(lat_grid) = 1 THEN 'globe' WHEN grouping(long_grid) = 1 THEN 'zone' ELSE 'cell' END
+           AS level,
+       lat_grid, long_grid, count(*) AS reading_count, count(DISTINCT station_id) AS station_count,
+       avg(value) AS avg_temp, max(value) AS max_temp, min(value) AS min_temp
+FROM r GROUP BY GROUPING SETS ((day, lat_grid, long_grid), (day, lat_grid), (day))
+"""
+
+READINGS_AS_OF_CATALOG_SQL = f"""
+WITH listings AS (
+    SELECT * FROM ({LOAD_STATIONS_SQL}) WHERE station_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY station_id, requested_at ORDER BY response_id DESC) = 1
+)
+SELECT r."partition", r."offset", r.station_id, r.event_time, r.type, r.value, l.requested_at AS listed_at,
+       l.station_name, l.latitude, l.longitude, l.elevation
+FROM ({_READINGS}) r LEFT JOIN listings l ON l.station_id = r.station_id AND l.requested_at <= r.event_time
+QUALIFY row_number() OVER (PARTITION BY r."partition", r."offset" ORDER BY l.requested_at DESC NULLS LAST) = 1
+"""
+
+WINDOWS_WITH_LATE_READINGS_SQL = f"""
+WITH r AS (
+    SELECT *, max(event_time) OVER (ORDER BY arrived_at, "partition", "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 MINUTE AS wm
+    FROM ({_READINGS}) WHERE event_time IS NOT NULL
+), judged AS (
+    SELECT *, coalesce(to_timestamp(floor(epoch_us(event_time) / 300000000) * 300 + 300) <= wm, false) AS late
+    FROM r
+)
+SELECT {_window(300)}, station_id, station_name,
+       count(*) FILTER (WHERE late) AS late_count, count(*) FILTER (WHERE NOT late) AS streamed_count,
+       avg(value) FILTER (WHERE NOT late) AS streamed_avg,
+       avg(value) AS avg_temp, max(value) AS max_temp, min(value) AS min_temp, count(*) AS reading_count
+FROM judged GROUP BY ALL HAVING count(*) FILTER (WHERE late) > 0
+"""

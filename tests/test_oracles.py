@@ -51,6 +51,9 @@ CASES = [
     (batch.station_name_changes, topic_sql.RENAMED_STATIONS_SQL),
     (batch.reporting_sessions, topic_sql.REPORTING_SESSIONS_30_MINUTES_SQL),
     (batch.late_rows_report, topic_sql.LATE_ROWS_PER_STATION_SQL),
+    (batch.regional_totals, topic_sql.CELL_ZONE_AND_GLOBE_TOTALS_SQL),
+    (batch.readings_as_of_catalog, topic_sql.READINGS_AS_OF_CATALOG_SQL),
+    (streams.repair_late_windows, topic_sql.WINDOWS_WITH_LATE_READINGS_SQL),
     (batch.dedup_station_stats, topic_sql.FIRST_COPY_5_MINUTE_STATS_SQL),
 ]
 
