@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.llm.language_id import identify_languages, train_language_model
 from isotherm.llm.packing import pack_documents
 from isotherm.llm.personal_data import IDENTIFIER, KINDS, find_personal_data, spans_text
+from isotherm.llm.quality_model import SAMPLE, score_quality, train_quality_model
 from isotherm.llm.quality_rules import passes, quality_ledger
 from isotherm.llm.set_join import jaccard_components
 from isotherm.llm.tables import read_table
@@ -57,13 +58,29 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_index(files)
 
 
+def _held_out() -> Column:
+    """One document in five, by its id; models learn from the others."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learnt from the labels of
+    four fifths of the documents; ``held_out`` marks the others."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _held_out())
+    labels = read_table(spark, data_dir, "labels").filter(~_held_out()).filter("quality is not null")
+    # A bounded choice, so the texts need no shuffle to meet their labels.
+    chosen = labels.select("doc_id", F.col("quality").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id")
+    model = train_quality_model(docs.join(F.broadcast(chosen.limit(SAMPLE)), "doc_id"))
+    scored = score_quality(docs, model, ["doc_id", "held_out"])
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from four fifths of them.
 
     ``held_out`` marks the fifth whose labels the model has not seen.
     """
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _held_out())
     model = train_language_model(docs.filter("not held_out"))
     return identify_languages(docs, model, ["doc_id", "held_out"])
 

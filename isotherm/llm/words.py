@@ -57,15 +57,8 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_hashes(
-    data: np.ndarray, limits: np.ndarray, fold: bool = True
-) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per word and each text's first word. ``fold`` lower-cases
-    A-Z before."""
-    global _powers, _inverses
-    if len(_powers) < len(data):
-        _powers = _geometric(_BASE, len(data))
-        _inverses = _geometric(pow(_BASE, -1, 1 << 64), len(data))
+def word_limits(data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte of every word of the texts that ``limits`` cuts out."""
     space = (data == 32) | ((data >= 9) & (data <= 13))
     inside = ~space
     starts = inside.copy()
@@ -76,7 +69,19 @@ def word_hashes(
     ends[:-1] &= space[1:]
     edges = limits[1:][limits[1:] > 0] - 1
     ends[edges] = inside[edges]
-    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
+    return np.flatnonzero(starts), np.flatnonzero(ends)
+
+
+def word_hashes(
+    data: np.ndarray, limits: np.ndarray, fold: bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash per word and each text's first word. ``fold`` lower-cases
+    A-Z before."""
+    global _powers, _inverses
+    if len(_powers) < len(data):
+        _powers = _geometric(_BASE, len(data))
+        _inverses = _geometric(pow(_BASE, -1, 1 << 64), len(data))
+    starts, ends = word_limits(data, limits)
     lower = np.arange(256)
     if fold:
         lower[65:91] += 32
