@@ -35,7 +35,7 @@ START = "\n\n"
 _NEVER = np.iinfo(np.int64).max
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable character that stands for each byte in vocabulary files."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {chr(b): b for b in plain}
@@ -87,7 +87,7 @@ class BytePairEncoder:
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
         self._check(spec)
-        letters = _byte_letters()
+        letters = byte_letters()
         self.ids = {
             bytes(letters[c] for c in token): k for token, k in spec["model"]["vocab"].items()
         }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.llm.alignment import align_tokenizers, read_tokenizers
 from isotherm.llm.language_id import identify_languages, train_language_model
 from isotherm.llm.packing import pack_documents
 from isotherm.llm.personal_data import IDENTIFIER, KINDS, find_personal_data, spans_text
@@ -129,3 +130,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(spans_text(shaped), 256).alias("base_sha256"),
         spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return align_tokenizers(read_table(spark, data_dir, "documents"), read_tokenizers(spark), ["doc_id"])
