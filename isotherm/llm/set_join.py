@@ -9,8 +9,9 @@ component under these links, which no cap, sample or cut-off limits:
    sets must agree on a whole part. Classes that agree on a part meet in a
    group, so a line that many texts share does not bring them together unless
    the rest of a part agrees too.
-3. Inside each group a search over inverted lists finds the sets that reach
-   the required overlap (``overlap.InvertedLists``).
+3. Groups that overlap are joined if they fit one block. Inside each a search
+   over inverted lists finds the sets that reach the required overlap
+   (``overlap.InvertedLists``).
 4. Links form components; every text gets the component of its class.
 
 Large groups are split into blocks that share a few pivot sets. What the
@@ -18,7 +19,9 @@ pivots leave apart from a group's main component is split into blocks as well,
 and each of these is searched for in every other block of the group, two blocks
 at a time. So nothing is lost and no search holds a whole group.
 
-Sets and parts are compared by 64-bit hashes, n-grams within a group by 48.
+N-grams are compared by 48 bits of a hash. Two different ones within a pair of
+texts share them with a chance of 1 in 2.8e14 for each pair of n-grams, which
+could move a similarity by one n-gram.
 """
 
 from __future__ import annotations
@@ -44,6 +47,7 @@ BLOCK_SHINGLES = 4_000_000
 PIVOTS = 32
 UNIT_KEYS = 2_000_000
 BUCKETS_PER_PARTITION = 4
+NAME_BYTES = 5
 MARKS = 1 << 26
 _BAND_GROWTH = 1.6
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -134,18 +138,37 @@ def _describe(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
+def _short(names: np.ndarray) -> np.ndarray:
+    """Set names cut to NAME_BYTES. Sets that share a short name are only
+    compared more often than needed, as every match is searched for exactly."""
+    return names & np.int64((1 << (8 * NAME_BYTES)) - 1)
+
+
+def _packed_names(names: np.ndarray) -> bytes:
+    return names.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :NAME_BYTES].tobytes()
+
+
+def _unpacked_names(names: bytes) -> np.ndarray:
+    out = np.zeros((len(names) // NAME_BYTES, 8), np.uint8)
+    out[:, :NAME_BYTES] = np.frombuffer(names, np.uint8).reshape(-1, NAME_BYTES)
+    return out.view("<i8").ravel()
+
+
 def _meetings(
     width: int, percent: int, buckets: int
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Part keys packed by bucket.
 
-    Of the sets that share a key in one unit of work only the least goes on
-    as their leader, so a key never has more entries than there are units;
-    the others are told to follow it (``members``). Those of one unit go to one
-    bucket, drawn by task and unit, whatever texts the unit holds.
+    Within its bucket 32 bits of a key tell it apart. Of the sets that share a
+    key in one unit of work only the least goes on as their leader, so a key
+    never has more entries than there are units; the others are told to follow
+    it (``members``). Those of one unit go to one bucket, drawn by task and
+    unit, whatever texts the unit holds.
     """
 
     def packed(keys: np.ndarray, nodes: np.ndarray, unit: int) -> Iterator[pa.RecordBatch]:
+        bucket = ((keys >> np.uint64(40)) * np.uint64(buckets)) >> np.uint64(24)
+        keys = bucket << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
         order = np.lexsort((nodes, keys))
         keys, nodes = keys[order], nodes[order]
         fresh = np.ones(len(keys), bool)
@@ -158,10 +181,9 @@ def _meetings(
         leaders = np.repeat(nodes[starts], lengths)
         shared = np.repeat(lengths > 1, lengths)
         # The keys are sorted, so each bucket is one run of them.
-        bucket = ((keys[starts] >> np.uint64(40)) * np.uint64(buckets)) >> np.uint64(24)
-        cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+        cuts = np.searchsorted(keys[starts], np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
         rows = [
-            (b, keys[starts[x:y]].tobytes(), nodes[starts[x:y]].tobytes(), b"")
+            (b, keys[starts[x:y]].astype("<u4").tobytes(), _packed_names(nodes[starts[x:y]]), b"")
             for b, (x, y) in enumerate(itertools.pairwise(cuts))
             if y > x
         ]
@@ -170,8 +192,8 @@ def _meetings(
                 (
                     int(mix(np.array([unit], np.uint64))[0] % np.uint64(buckets)),
                     keys[shared].tobytes(),
-                    leaders[shared].tobytes(),
-                    nodes[shared].tobytes(),
+                    _packed_names(leaders[shared]),
+                    _packed_names(nodes[shared]),
                 )
             )
         columns = list(zip(*rows, strict=True))
@@ -188,7 +210,7 @@ def _meetings(
                     continue
                 found = part_keys(shingles, percent)
                 keys.append(found)
-                nodes.append(np.full(len(found), _set_name(shingles).view(np.int64)))
+                nodes.append(np.full(len(found), _short(_set_name(shingles).view(np.int64))))
                 held += len(found)
                 if held >= UNIT_KEYS:
                     yield from packed(np.concatenate(keys), np.concatenate(nodes), unit)
@@ -204,15 +226,16 @@ def _leaders(table: pa.Table) -> pa.Table:
     leader, and the members as they came (``leader`` says whom they follow)."""
     keys, leaders = [], []
     out_keys, out_groups, out_nodes, out_member = [], [], [], []
-    for k, g, m in zip(*(table[c].to_pylist() for c in ("keys", "leaders", "members")), strict=True):
-        k, g = np.frombuffer(k, np.uint64), np.frombuffer(g, np.int64)
+    columns = (table[c].to_pylist() for c in ("bucket", "keys", "leaders", "members"))
+    for bucket, k, g, m in zip(*columns, strict=True):
+        g = _unpacked_names(g)
         if m:
-            out_keys.append(k)
+            out_keys.append(np.frombuffer(k, np.uint64))
             out_groups.append(g)
-            out_nodes.append(np.frombuffer(m, np.int64))
-            out_member.append(np.ones(len(k), bool))
+            out_nodes.append(_unpacked_names(m))
+            out_member.append(np.ones(len(g), bool))
         else:
-            keys.append(k)
+            keys.append(np.frombuffer(k, "<u4").astype(np.uint64) | np.uint64(bucket << 32))
             leaders.append(g)
     if keys:
         k, g = np.concatenate(keys), np.concatenate(leaders)
@@ -230,12 +253,34 @@ def _leaders(table: pa.Table) -> pa.Table:
         {
             "key": _signed(np.concatenate(out_keys)),
             "leader": pa.array(np.concatenate(out_groups)),
-            "node": pa.array(np.concatenate(out_nodes)),
+            "name": pa.array(np.concatenate(out_nodes)),
             "follows": pa.array(np.concatenate(out_member)),
         }
     )
 
 
+def _merged_groups(members: DataFrame, block_sets: int, block_shingles: int) -> DataFrame:
+    """``members`` with groups joined to those they overlap with most, so that
+    fewer sets are searched, and shipped, several times.
+
+    ``members`` has leader, name, node, doc_id and n_shingles. Each set names
+    the least group that holds it, and a group joins the one that most of its
+    n-grams name. Joined groups that would not fit one block stay apart.
+    """
+    least = members.groupBy("name").agg(F.min("leader").alias("joined"))
+    votes = members.join(least, "name").groupBy("leader", "joined").agg(F.sum("n_shingles").alias("n"))
+    choice = votes.groupBy("leader").agg(F.max_by("joined", F.struct("n", "joined")).alias("joined"))
+    found = members.join(choice, "leader").drop("name")
+    once = found.drop("leader").distinct()
+    fits = (F.count("*") <= block_sets) & (F.sum("n_shingles") <= block_shingles)
+    sizes = once.groupBy("joined").agg(fits.alias("fits"))
+    columns = ["leader", "node", "doc_id", "n_shingles"]
+    small = once.join(sizes.filter("fits"), "joined").withColumnRenamed("joined", "leader")
+    # Groups that stay apart keep their names, which may be those of joined ones.
+    apart = found.join(sizes.filter("not fits"), "joined").withColumn("leader", -1 - F.col("leader"))
+    return small.select(columns).union(apart.select(columns))
+
+
 def _marks(doc_ids: DataFrame) -> np.ndarray:
     """A table of MARKS bits in which each doc_id's hash is marked. Its size is
     fixed, so it can go to every task whatever the number of rows."""
@@ -450,7 +495,7 @@ def _text_components(
             "bucket int, keys binary, leaders binary, members binary",
         )
         .groupBy("bucket")
-        .applyInArrow(_leaders, "key long, leader long, node long, follows boolean"),
+        .applyInArrow(_leaders, "key long, leader long, name long, follows boolean"),
         "meetings",
     )
     across = meetings.filter("not follows")
@@ -458,24 +503,27 @@ def _text_components(
     members = (
         meetings.filter("follows")
         .join(least, "key", "left")
-        .select(F.coalesce("first", "leader").alias("leader"), "node")
-        .union(across.select("leader", "node"))
+        .select(F.coalesce("first", "leader").alias("leader"), "name")
+        .union(across.select("leader", "name"))
         .distinct()
     )
     classes = described.filter("node is not null and doc_id is not null").groupBy("node").agg(
         F.min(F.struct("doc_id", "n_shingles")).alias("least")
     )
+    name = F.col("node").bitwiseAND(F.lit((1 << (8 * NAME_BYTES)) - 1))
     members = stored(
-        members.join(classes, "node").select("leader", "node", "least.doc_id", "least.n_shingles"),
+        members.join(classes.withColumn("name", name), "name").select(
+            "leader", "name", "node", "least.doc_id", "least.n_shingles"
+        ),
         "members",
     )
+    members = stored(_merged_groups(members, block_sets, block_shingles), "groups")
     marks = spark.sparkContext.broadcast(_marks(members))
     mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
-    sets = stored(
-        docs.select("doc_id", "text", mark).mapInArrow(
-            _marked_sets(width, marks), "doc_id long, node long, shingles binary"
-        ),
-        "shingles",
+    # Not stored, as the sets take as much room as the texts. Only groups of
+    # several blocks need them a second time.
+    sets = docs.select("doc_id", "text", mark).mapInArrow(
+        _marked_sets(width, marks), "doc_id long, node long, shingles binary"
     )
     blocks = members.groupBy("leader").agg(
         F.count("*").alias("n"),
