@@ -30,8 +30,9 @@ from isotherm.llm.tables import stored
 
 #: Id pairs whose counts every task holds; rarer ones are joined.
 COMMON_PAIRS = 500_000
-KNOWN_STRETCHES = 150_000
+KNOWN_STRETCHES = 300_000
 LONG_STRETCH = 64
+CHUNK = 5000
 _BREAK = re.compile(r"(?<=\S)(?= )")
 _UNEVEN = re.compile(r"\s ")
 _TOTALS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -63,45 +64,70 @@ class Aligner:
             raise ValueError("a pair of token ids must fit into 32 bits")
         self._a_lengths, self._b_lengths = (np.array([len(x) for x in v]) for v in (self.a_bytes, self.b_bytes))
         self._space = [self.b.piece_to_id("▁")]
+        self._texts = [f"{k}{sign}" for k in range(len(self.a_bytes)) for sign in ",|"]
+        self._texts += [f"{k}{sign}" for k in range(len(self.b_bytes)) for sign in ",;"]
+        self._text_lengths = np.array(list(map(len, self._texts)))
         self._known: dict[str, tuple | None] = {}
 
-    def _learn(self, new: list[str]) -> None:
-        """Align stretches, each of which begins with a space."""
-        a_ids = [e.ids for e in self.a.encode_batch(new, add_special_tokens=False)]
+    def _tokens(self, chunks: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Both tokenizers' ids of chunks that begin with a space."""
         # The model puts a space before a text, but not before an empty one.
-        b_ids = [ids or self._space for ids in self.b.encode([s[1:] for s in new], num_threads=1)]
-        good = []
-        for k, stretch in enumerate(new):
-            data = stretch.encode()
-            if data == b"".join([self.a_bytes[i] for i in a_ids[k]]) == b"".join([self.b_bytes[i] for i in b_ids[k]]):
-                good.append(k)
+        b = [ids or self._space for ids in self.b.encode([c[1:] for c in chunks], num_threads=1)]
+        return [e.ids for e in self.a.encode_batch_fast(chunks, add_special_tokens=False)], b
+
+    def _learn(self, new: list[str], characters: int = CHUNK) -> None:
+        """Align stretches, each of which begins with a space. They are
+        tokenised in chunks of several; one that ends in white space ends its
+        chunk, as its tokens could depend on what follows."""
+        chunks, held = [[]], 0
+        for stretch in new:
+            chunks[-1].append(stretch)
+            held += len(stretch)
+            if held >= characters or stretch[-1].isspace():
+                chunks.append([])
+                held = 0
+        chunks = [c for c in chunks if c]
+        texts = ["".join(c) for c in chunks]
+        good, again, ids = [], [], ([], [])
+        for chunk, text, *tokens in zip(chunks, texts, *self._tokens(texts), strict=True):
+            data = text.encode()
+            if all(data == b"".join(map(v.__getitem__, t)) for v, t in zip((self.a_bytes, self.b_bytes), tokens, strict=True)):
+                good += chunk
+                for own, found in zip(ids, tokens, strict=True):
+                    own.extend(found)
+            elif len(chunk) > 1:
+                again += chunk
             else:
-                self._known[stretch] = None
-        if not good:
-            return
-        a = np.concatenate([a_ids[k] for k in good])
-        b = np.concatenate([b_ids[k] for k in good])
-        # Stretches lie one after the other, so their bytes have one numbering.
+                self._known[chunk[0]] = None
+        if good:
+            limits = np.cumsum([len(s.encode()) for s in good])
+            self._remember(good, limits, *map(np.array, ids))
+        if again:
+            self._learn(again, 0)
+
+    def _remember(self, stretches: list[str], limits: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+        """Cut the tokens of stretches that lie one after the other, and end at
+        the bytes ``limits``, into groups and links."""
         a_ends, b_ends = self._a_lengths[a].cumsum(), self._b_lengths[b].cumsum()
-        ends = np.union1d(a_ends, b_ends)
+        ends = np.sort(np.concatenate([a_ends, b_ends]))
+        ends = ends[np.append(True, ends[1:] != ends[:-1])]
         of_a, of_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
         links = (a[of_a] * len(self.b_bytes) + b[of_b]).astype("<u4").tobytes()
-        both = np.flatnonzero((a_ends[of_a] == ends) & (b_ends[of_b] == ends))
-        a_cuts, b_cuts = [0, *(of_a[both] + 1).tolist()], [0, *(of_b[both] + 1).tolist()]
-        a_text, b_text = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        groups = [
-            f"{','.join(a_text[i:j])}|{','.join(b_text[k:l])}"
-            for (i, j), (k, l) in zip(pairwise(a_cuts), pairwise(b_cuts), strict=True)
-        ]
-        last = np.cumsum([len(a_ids[k]) for k in good]) - 1
-        stops = np.searchsorted(ends, a_ends[last]) + 1
-        group_stops = np.searchsorted(both, stops)
-        first = group = 0
-        for k, stop, group_stop in zip(good, stops.tolist(), group_stops.tolist(), strict=True):
-            self._known[new[k]] = (
-                ";".join(groups[group:group_stop]), links[4 * first : 4 * stop], len(a_ids[k]), len(b_ids[k]), group_stop - group
-            )
-            first, group = stop, group_stop
+        both = ends[(a_ends[of_a] == ends) & (b_ends[of_b] == ends)]
+        # Every id as text, with the sign that follows it in its group.
+        a_last, b_last = np.isin(a_ends, both), np.isin(b_ends, both)
+        words = np.concatenate([2 * a + a_last, 2 * (b + len(self.a_bytes)) + b_last])
+        group = np.concatenate([2 * np.searchsorted(both, a_ends), 2 * np.searchsorted(both, b_ends) + 1])
+        words = words[np.argsort(group, kind="stable")]
+        text = "".join(map(self._texts.__getitem__, words.tolist()))
+        # A stretch ends a group, and the sign after it is left out.
+        text_ends = np.append(0, self._text_lengths[words].cumsum())
+        counts = [np.append(0, np.searchsorted(e, limits, "right")) for e in (a_ends, b_ends, both, ends)]
+        cuts = text_ends[counts[0] + counts[1]].tolist()
+        link_cuts = (4 * counts[3]).tolist()
+        numbers = zip(*(np.diff(c).tolist() for c in counts[:3]), strict=True)
+        for stretch, (i, j), (k, l), n in zip(stretches, pairwise(cuts), pairwise(link_cuts), numbers, strict=True):
+            self._known[stretch] = (text[i : j - 1], links[k:l], *n)
 
     def align(self, texts: list[str]) -> list[tuple[str, bytes, int, int, int] | None]:
         """Per text: groups as text, linked id pairs, and the numbers of A's
