@@ -59,16 +59,18 @@ def catalog_history(replies: DataFrame) -> DataFrame:
     )
 
 
-def observation_entries(replies: DataFrame) -> DataFrame:
+def observation_entries(replies: DataFrame, unique: bool = True) -> DataFrame:
     """One row per observation in a successful observation reply.
 
     The station comes from the request (the reply row), as the entries'
     own station field is not trusted. The same observation in several
-    replies gives one row per reply.
+    replies gives one row per reply. Without ``unique`` copies of a reply
+    count each, which needs no state in a stream.
     """
     body = whole_json(F.col("body"), OBSERVATION_BODY)
+    successful = replies.where(F.col("status") == OK)
     return (
-        unique_replies(replies.where(F.col("status") == OK))
+        (unique_replies(successful) if unique else successful)
         .select("response_id", "station_id", "requested_at", F.inline(body["results"]))
         .select("response_id", "station_id", "date", "datatype", "value", "requested_at")
     )

@@ -62,6 +62,7 @@ JOBS = {
     "dedup_readings": streams.dedup_readings,
     "latest_reading_per_station": streams.latest_reading_per_station,
     "watermark_progress": streams.watermark_progress,
+    "delivery_confirmation": streams.delivery_confirmation,
     "repair_late_windows": streams.repair_late_windows,
     "restart_from_checkpoint": streams.restart_from_checkpoint,
     # API replies

@@ -23,6 +23,8 @@ from isotherm.plans.tables import messages as stored_messages
 from isotherm.schemas import MESSAGE_KEY
 from isotherm.session import run_dir, use_utc
 from isotherm.sources.topic import arrival_cuts, deliver, read_messages_stream
+from isotherm.sources.replies import read_observation_replies_stream
+from isotherm.streaming import delivery
 from isotherm.streaming import queries as sq
 from isotherm.streaming.runner import await_all, start
 from isotherm.streaming.window_table import repair_windows, store_windows
@@ -320,3 +322,32 @@ def repair_late_windows(
     late = arrival.windows_with_late_rows(msg.readings(stored_messages(spark, data_dir))).checkpoint()
     repair_windows(table, late)
     return late
+
+
+def delivery_confirmation(
+    spark: SparkSession,
+    data_dir: str,
+    limit: str = "1 hour",
+    base: str | None = None,
+) -> DataFrame:
+    """Whether each fetched observation reached the topic within ``limit``.
+
+    An observation is reported once: ``confirmed`` with its first message, or
+    ``missing`` when both inputs have moved past its limit. With ``base`` a
+    later run goes on from that folder's checkpoint and takes new files only.
+    """
+    use_utc(spark)
+    base = base or run_dir(spark, "delivery")
+    replies = read_observation_replies_stream(spark, data_dir)
+    found = delivery.deliveries(replies, read_messages_stream(spark, data_dir), limit)
+    q = start(
+        found,
+        _name("delivery"),
+        checkpoint=f"{base}/checkpoint",
+        foreach_batch=delivery.report_once(f"{base}/output"),
+    )
+    await_all(spark, [q])
+    report = _read_sink(spark, T.StructType.fromDDL(delivery.REPORT), f"{base}/output")
+    return report.drop("requested_day").select(
+        "response_id", "station_id", "date", "datatype", "value", "status", "arrived_at", "partition", "offset"
+    )
