@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from isotherm.llm.components import components
 from isotherm.llm.overlap import link_sets
-from isotherm.llm.tables import shuffle_partitions, stored
+from isotherm.llm.tables import restored, set_apart, shuffle_partitions, stored
 from isotherm.llm.words import mix, shingle_sets
 
 BLOCK_SETS = 4096
@@ -466,9 +466,9 @@ def one_of_each_component(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .select("least.*")
         .union(found.filter("component is null").select("doc_id", "text_hash").distinct())
     )
-    hashed = docs.withColumn("text_hash", F.xxhash64(F.col("text").cast("string")))
+    hashed = set_apart(docs, ["doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_hash")])
     kept = hashed.join(least, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
-    return kept.select(docs.columns).union(docs.filter("doc_id is null"))
+    return restored(kept, docs.columns).union(docs.filter("doc_id is null"))
 
 
 def _text_components(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isotherm.session import run_dir
 
@@ -22,5 +23,19 @@ def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_apart(docs: DataFrame, reads: list[str | Column]) -> DataFrame:
+    """The columns ``reads``, and all columns under names that no operator
+    uses. :func:`restored` gives them back, whatever came to stand beside them."""
+    own = [F.col(f"`{c}`").alias(f"_column_{k}") for k, c in enumerate(docs.columns)]
+    return docs.select(*reads, *own)
+
+
+def restored(df: DataFrame, columns: list[str], changed: dict[str, Column] | None = None) -> DataFrame:
+    """The columns that :func:`set_apart` put away, under their old names and
+    with the values of ``changed`` where it names them."""
+    changed = changed or {}
+    return df.select(*[changed.get(c, F.col(f"_column_{k}")).alias(c) for k, c in enumerate(columns)])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -122,6 +122,9 @@ def _search(index, k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFram
             rows = rows.sort_values("vec_id", kind="stable")
             names = rows["vec_id"].to_numpy()
             exact = np.stack(rows["vector"]).astype(np.float64)
+            # Repeated rows lie together here; they must not crowd out others.
+            fresh = np.append(True, (names[1:] != names[:-1]) | (exact[1:] != exact[:-1]).any(1))
+            names, exact = names[fresh], exact[fresh]
             asked = np.stack(queries["vector"]).astype(np.float64)
             rotation = index.value.rotation
             # One more than asked for: the query itself may be in the list.
@@ -158,11 +161,14 @@ def nearest_neighbours(
 
     Both tables have (vec_id, vector), as ``usable_vectors`` gives them; a row
     is no neighbour of a query with its own id. Nearest is the largest cosine;
-    equal ones go by vec_id. A query scans its ``probes`` nearest lists, and
+    equal ones go by vec_id. No query gets a vec_id twice, whatever rows repeat;
+    an id with several vectors counts by its nearest. Empty tables give an
+    empty result. A query scans its ``probes`` nearest lists, and
     further ones until they hold over ``k`` vectors, so it finds fewer than
     ``k`` only if there are fewer. Half of the lists is what vectors without
-    clusters need for a recall over 0.9; clustered ones do with far less. Long lists, and many queries to one list,
-    are split into chunks of about ``chunk_rows`` that are scanned apart.
+    clusters need for a recall over 0.9; clustered ones do with far less. Long
+    lists, and many queries to one list, are split into chunks of about
+    ``chunk_rows`` that are scanned apart.
     """
     spark = vectors.sparkSession
     sent = spark.sparkContext.broadcast(index)
@@ -209,7 +215,9 @@ def nearest_neighbours(
         F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id"))), 1, k
     )
     return (
-        found.groupBy("query_id")
+        found.groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+        .groupBy("query_id")
         .agg(best.alias("best"))
         .select("query_id", F.posexplode("best").alias("at", "near"))
         .select("query_id", (F.col("at") + 1).alias("rank"), "near.vec_id", (-F.col("near.far")).alias("score"))
