@@ -15,7 +15,7 @@ from isotherm.llm.packing import pack_documents
 from isotherm.llm.personal_data import find_personal_data, masked
 from isotherm.llm.quality_rules import passes_at_any_length, quality_ledger
 from isotherm.llm.set_join import one_of_each_component
-from isotherm.llm.tables import read_table, stored
+from isotherm.llm.tables import read_table, restored, set_apart, stored
 from isotherm.llm.token_ids import read_vocabulary
 
 
@@ -28,13 +28,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop texts without a letter, those that no language claims with a
     probability of one half, and those whose n-grams are foreign to all."""
     model = train_language_model(docs)
-    judged = identify_languages(docs, model, docs.columns, MAX_SURPRISE)
-    return judged.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(docs.columns)
+    rows = set_apart(docs, ["text"])
+    judged = identify_languages(rows, model, rows.columns[1:], MAX_SURPRISE)
+    kept = judged.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5))
+    return restored(kept, docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that fail a quality rule; being short is no fault."""
-    return quality_ledger(docs, docs.columns).filter(passes_at_any_length()).select(docs.columns)
+    rows = set_apart(docs, ["text"])
+    return restored(quality_ledger(rows, rows.columns[1:]).filter(passes_at_any_length()), docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,11 +49,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    found = find_personal_data(docs, docs.columns)
+    rows = set_apart(docs, ["text"])
+    found = find_personal_data(rows, rows.columns)
     found = found.withColumn("text", masked(F.col("text"), F.col("spans")))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return found.select(docs.columns)
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return restored(found, docs.columns, changed)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
