@@ -49,6 +49,7 @@ JOBS = {
     "late_rows_report": batch.late_rows_report,
     "readings_as_of_catalog": batch.readings_as_of_catalog,
     "regional_totals": batch.regional_totals,
+    "rolling_percentiles": batch.rolling_percentiles,
     # Topic, streaming
     "stream_station_stats": streams.stream_station_stats,
     "stream_regional_stats": streams.stream_regional_stats,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.operators import analysis, arrival, diurnal, monitor, quality, replies, windows
+from isotherm.operators import analysis, arrival, diurnal, monitor, quality, replies, summaries, windows
 from isotherm.operators import messages as msg
 from isotherm.operators.as_of import join_as_of
 from isotherm.plans.tables import messages, station_replies
@@ -217,3 +217,21 @@ def readings_as_of_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         "partition", "offset", "station_id", "event_time", "type", "value"
     )
     return join_as_of(taken, replies.catalog_history(station_replies(spark, data_dir)))
+
+
+def rolling_percentiles(
+    spark: SparkSession, data_dir: str, days: int = 7, table: str | None = None, since: str | None = None
+) -> DataFrame:
+    """Temperature percentiles per grid cell over the ``days`` days up to each
+    day, from stored daily summaries.
+
+    Name an existing ``table`` and the arrival time ``since`` which messages are
+    new to add these alone; older messages are not decoded again.
+    """
+    table = table or f"{run_dir(spark, 'summaries')}/table"
+    taken = messages(spark, data_dir)
+    if since is not None:
+        taken = taken.where(F.col("timestamp") >= F.lit(since).cast("timestamp"))
+    summaries.summarise_days(msg.readings(taken)).write.mode("append").partitionBy("day").parquet(table)
+    schema = "lat_grid int, long_grid int, value double, n long, day date"
+    return summaries.rolling_percentiles(spark.read.schema(schema).parquet(table), days)
