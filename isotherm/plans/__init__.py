@@ -17,6 +17,7 @@ JOBS = {
     "reconcile_observations": climate.reconcile_observations,
     "fill_observation_gaps": climate.fill_observation_gaps,
     "climate_zones": climate.climate_zones,
+    "station_shifts": climate.station_shifts,
     # Topic, batch
     "station_stats": batch.station_stats,
     "hourly_station_stats": batch.hourly_station_stats,
@@ -64,6 +65,7 @@ JOBS = {
     "latest_reading_per_station": streams.latest_reading_per_station,
     "watermark_progress": streams.watermark_progress,
     "delivery_confirmation": streams.delivery_confirmation,
+    "heat_episodes": streams.heat_episodes,
     "repair_late_windows": streams.repair_late_windows,
     "restart_from_checkpoint": streams.restart_from_checkpoint,
     # API replies

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.operators import climate, neighbours, replies, zones
+from isotherm.operators import climate, neighbours, replies, shifts, zones
 from isotherm.operators import messages as msg
 from isotherm.plans.ingest import catalog, load_observations, observation_gaps
 from isotherm.plans.tables import messages
@@ -50,3 +50,13 @@ def climate_zones(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     values = climate.daily_values(load_observations(spark, data_dir))
     found = zones.climate_zones(zones.station_climates(values, catalog(spark, data_dir)), k)
     return found.select("station_id", "latitude", "longitude", "mean_tmax", "mean_tmin", "zone")
+
+
+def station_shifts(spark: SparkSession, data_dir: str, limit: float = 12.0) -> DataFrame:
+    """Stations whose temperatures shifted lastingly against their neighbours',
+    as after a move or a change of instruments."""
+    shared_dir(spark)
+    values = climate.daily_values(load_observations(spark, data_dir)).checkpoint()
+    differences = shifts.neighbour_differences(values, catalog(spark, data_dir))
+    # Stored: sums of fractions can differ in the last digit when computed again.
+    return shifts.station_shifts(differences, limit).checkpoint()

@@ -112,3 +112,41 @@ WITH places AS (
 SELECT station_id, day, datatype, estimate, coalesce(donor_count, 0) AS donor_count, nearest_km
 FROM gaps LEFT JOIN estimates USING (station_id, day, datatype)
 """
+
+STATION_SHIFTS_OVER_12_SQL = f"""
+WITH places AS (
+    SELECT station_id, latitude, longitude FROM ({_PLACES})
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+), departures AS (
+    SELECT station_id, datatype, day, latitude, longitude,
+           value - avg(value) OVER (PARTITION BY station_id, datatype) AS departure
+    FROM ({_DAILY}) JOIN places USING (station_id)
+), series AS (
+    SELECT DISTINCT station_id, datatype, latitude, longitude FROM departures
+), neighbours AS (
+    SELECT a.station_id, datatype, b.station_id AS neighbour
+    FROM series a JOIN series b USING (datatype) WHERE a.station_id <> b.station_id
+    QUALIFY row_number() OVER (PARTITION BY a.station_id, datatype ORDER BY
+        sin(radians(b.latitude - a.latitude) / 2) ** 2 + cos(radians(a.latitude)) * cos(radians(b.latitude))
+        * sin(radians(b.longitude - a.longitude) / 2) ** 2, b.station_id) <= 5
+), around AS (
+    SELECT n.station_id, n.datatype, day, avg(departure) AS expected
+    FROM neighbours n JOIN departures d ON d.station_id = neighbour AND d.datatype = n.datatype
+    GROUP BY ALL
+), differences AS (
+    SELECT station_id, datatype, day, departure - expected AS d
+    FROM departures JOIN around USING (station_id, datatype, day)
+), scaled AS (
+    SELECT *, (d - avg(d) OVER s) / nullif(round(stddev_pop(d) OVER s, 9), 0) AS z, count(*) OVER s AS n
+    FROM differences WINDOW s AS (PARTITION BY station_id, datatype)
+), cuts AS (
+    SELECT *, count(*) OVER earlier AS m, avg(z) OVER earlier AS p, avg(z) OVER later AS q,
+           avg(d) OVER later - avg(d) OVER earlier AS shift
+    FROM scaled WHERE n >= 20 AND z IS NOT NULL
+    WINDOW earlier AS (PARTITION BY station_id, datatype ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+           later AS (PARTITION BY station_id, datatype ORDER BY day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT station_id, datatype, day AS change_day, shift, m * p ** 2 + (n - m) * q ** 2 AS score, score > 12 AS shifted
+FROM cuts WHERE m >= 5 AND n - m >= 5
+QUALIFY row_number() OVER (PARTITION BY station_id, datatype ORDER BY round(score, 9) DESC, day) = 1
+"""

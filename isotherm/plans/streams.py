@@ -24,7 +24,7 @@ from isotherm.schemas import MESSAGE_KEY
 from isotherm.session import run_dir, use_utc
 from isotherm.sources.topic import arrival_cuts, deliver, read_messages_stream
 from isotherm.sources.replies import read_observation_replies_stream
-from isotherm.streaming import delivery
+from isotherm.streaming import delivery, episodes
 from isotherm.streaming import queries as sq
 from isotherm.streaming.runner import await_all, start
 from isotherm.streaming.window_table import repair_windows, store_windows
@@ -324,6 +324,18 @@ def repair_late_windows(
     return late
 
 
+def heat_episodes(
+    spark: SparkSession, data_dir: str, high: float = 250.0, quiet_minutes: int = 60, base: str | None = None
+) -> DataFrame:
+    """An alert when a heat episode starts at a station, and one when it is over.
+
+    With ``base`` a later run goes on from that folder's checkpoint and takes
+    new files only; the result holds the alerts of all runs.
+    """
+    alerts = episodes.heat_episodes(_feed(spark, data_dir), high, quiet_minutes)
+    return run_to_table(spark, "heat_episodes", alerts, base=base)
+
+
 def delivery_confirmation(
     spark: SparkSession,
     data_dir: str,

@@ -363,3 +363,23 @@ SELECT {_window(300)}, station_id, station_name,
        avg(value) AS avg_temp, max(value) AS max_temp, min(value) AS min_temp, count(*) AS reading_count
 FROM judged GROUP BY ALL HAVING count(*) FILTER (WHERE late) > 0
 """
+
+HEAT_EPISODE_ALERTS_OVER_250_SQL = f"""
+WITH live AS (
+    SELECT station_id, event_time, value FROM ({_READINGS})
+    WHERE station_id IS NOT NULL AND arrived_at <= event_time + INTERVAL 24 HOUR
+), flagged AS (
+    SELECT *, coalesce(event_time - lag(event_time) OVER w > INTERVAL 1 HOUR, true) AS fresh
+    FROM live WHERE value > 250 AND value <= 600 WINDOW w AS (PARTITION BY station_id ORDER BY event_time)
+), numbered AS (
+    SELECT *, count(*) FILTER (WHERE fresh) OVER (PARTITION BY station_id ORDER BY event_time) AS episode
+    FROM flagged
+), episodes AS (
+    SELECT station_id, min(event_time) AS first_hot, max(event_time) + INTERVAL 1 HOUR AS over, max(value) AS peak
+    FROM numbered GROUP BY station_id, episode
+)
+SELECT station_id, 'start' AS alert, first_hot AS at, NULL::DOUBLE AS peak FROM episodes
+UNION ALL
+SELECT station_id, 'end', over, peak FROM episodes
+WHERE over <= (SELECT max(event_time) - INTERVAL 1 MINUTE FROM live)
+"""
