@@ -66,6 +66,7 @@ JOBS = {
     "watermark_progress": streams.watermark_progress,
     "delivery_confirmation": streams.delivery_confirmation,
     "heat_episodes": streams.heat_episodes,
+    "station_outages": streams.station_outages,
     "repair_late_windows": streams.repair_late_windows,
     "restart_from_checkpoint": streams.restart_from_checkpoint,
     # API replies

@@ -24,7 +24,7 @@ from isotherm.schemas import MESSAGE_KEY
 from isotherm.session import run_dir, use_utc
 from isotherm.sources.topic import arrival_cuts, deliver, read_messages_stream
 from isotherm.sources.replies import read_observation_replies_stream
-from isotherm.streaming import delivery, episodes
+from isotherm.streaming import delivery, episodes, outages
 from isotherm.streaming import queries as sq
 from isotherm.streaming.runner import await_all, start
 from isotherm.streaming.window_table import repair_windows, store_windows
@@ -199,14 +199,16 @@ def threshold_alerts(spark: SparkSession, data_dir: str, high: float = 600.0) ->
     return run_to_table(spark, "alerts", alerts, unique=True).drop("topic")
 
 
-def run_changelog(spark: SparkSession, job: str, updates: DataFrame, key: list[str]) -> DataFrame:
+def run_changelog(
+    spark: SparkSession, job: str, updates: DataFrame, key: list[str], base: str | None = None
+) -> DataFrame:
     """Run an update-mode query into a change log and return its current view.
 
     Each micro-batch's changed rows go to their own folder of the log
     (rewriting a batch on retry is idempotent); the view keeps, per key,
     the row from the latest batch.
     """
-    base = run_dir(spark, job)
+    base = base or run_dir(spark, job)
     log = f"{base}/changes"
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
@@ -336,6 +338,20 @@ def heat_episodes(
     return run_to_table(spark, "heat_episodes", alerts, base=base)
 
 
+def station_outages(
+    spark: SparkSession, data_dir: str, gap_minutes: int = 10, base: str | None = None
+) -> DataFrame:
+    """Every silence of a station on the live feed; those that last have no end.
+
+    With ``base`` a later run goes on from that folder's checkpoint and takes
+    new files only; the result is the state after all runs.
+    """
+    changes = outages.outage_changes(_feed(spark, data_dir), gap_minutes)
+    found = run_changelog(spark, "station_outages", changes, outages.OUTAGE_KEY, base)
+    seconds = (F.unix_micros("resumed_at") - F.unix_micros("silent_since")) / 1e6
+    return found.where("stands").drop("stands").withColumn("silent_seconds", seconds)
+
+
 def delivery_confirmation(
     spark: SparkSession,
     data_dir: str,

@@ -364,11 +364,23 @@ SELECT {_window(300)}, station_id, station_name,
 FROM judged GROUP BY ALL HAVING count(*) FILTER (WHERE late) > 0
 """
 
+_LIVE = f"""
+SELECT station_id, event_time, value FROM ({_READINGS})
+WHERE station_id IS NOT NULL AND arrived_at <= event_time + INTERVAL 24 HOUR
+"""
+
+OUTAGES_OVER_10_MINUTES_SQL = f"""
+WITH live AS ({_LIVE}), silences AS (
+    SELECT station_id, event_time AS silent_since,
+           lead(event_time) OVER (PARTITION BY station_id ORDER BY event_time) AS resumed_at
+    FROM live
+)
+SELECT *, epoch_us(resumed_at - silent_since) / 1e6 AS silent_seconds FROM silences
+WHERE coalesce(resumed_at, (SELECT max(event_time) - INTERVAL 1 MINUTE FROM live)) > silent_since + INTERVAL 10 MINUTE
+"""
+
 HEAT_EPISODE_ALERTS_OVER_250_SQL = f"""
-WITH live AS (
-    SELECT station_id, event_time, value FROM ({_READINGS})
-    WHERE station_id IS NOT NULL AND arrived_at <= event_time + INTERVAL 24 HOUR
-), flagged AS (
+WITH live AS ({_LIVE}), flagged AS (
     SELECT *, coalesce(event_time - lag(event_time) OVER w > INTERVAL 1 HOUR, true) AS fresh
     FROM live WHERE value > 250 AND value <= 600 WINDOW w AS (PARTITION BY station_id ORDER BY event_time)
 ), numbered AS (

@@ -6,34 +6,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from isotherm.operators import messages as msg
+from isotherm.streaming.runs import is_live, merge_runs
 
 HIGHEST_PLAUSIBLE = 600.0
 _ALERTS = "station_id string, alert string, at long, peak double"
 _STATE = "starts array<long>, ends array<long>, peaks array<double>, announced boolean"
 
 
-def is_live(max_delay: str = "24 hours") -> Column:
-    """Whether a decoded reading names its station and time and arrived at most
-    ``max_delay`` after it; re-sent history did not."""
-    in_time = F.col("arrived_at") <= F.col("event_time") + F.expr(f"INTERVAL {max_delay}")
-    return F.col("station_id").isNotNull() & F.coalesce(in_time, F.lit(False))
-
-
-def merge_runs(
-    starts: np.ndarray, ends: np.ndarray, peaks: np.ndarray, quiet: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join runs that lie at most ``quiet`` apart, in order of time."""
-    order = np.argsort(starts, kind="stable")
-    starts, ends, peaks = starts[order], np.maximum.accumulate(ends[order]), peaks[order]
-    first = np.flatnonzero(np.append(True, starts[1:] - ends[:-1] > quiet))
-    return starts[first], np.maximum.reduceat(ends, first), np.maximum.reduceat(peaks, first)
-
-
 def _alerts(quiet: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
     def run(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held = state.get if state.exists else ([], [], [], False)
@@ -45,7 +29,7 @@ def _alerts(quiet: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState],
                 if announced:
                     times = np.maximum(times, starts[0])
                 runs = zip((starts, ends, peaks), (times, times, values), strict=True)
-                starts, ends, peaks = merge_runs(*map(np.concatenate, runs), quiet)
+                starts, ends, peaks = merge_runs(quiet, *map(np.concatenate, runs))
         watermark = state.getCurrentWatermarkMs() * 1000
         out, over = [], 0
         # The next episode is announced when the one before can't grow into it.

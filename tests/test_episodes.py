@@ -1,4 +1,4 @@
-"""Heat episodes over several runs, and shifted stations. All readings and
+"""Heat episodes and outages over several runs, and shifted stations. All readings and
 stations here are made up for the tests."""
 
 import datetime as dt
@@ -10,7 +10,7 @@ import pytest
 
 from isotherm.operators.shifts import neighbour_pairs, neighbour_differences, station_shifts
 from isotherm.plans import streams
-from isotherm.streaming.episodes import merge_runs
+from isotherm.streaming.runs import merge_runs
 
 UTC = dt.timezone.utc
 NOON = dt.datetime(2024, 7, 1, 12, tzinfo=UTC)
@@ -61,12 +61,32 @@ def test_an_episode_alerts_once_at_each_end_over_several_runs(spark, tmp_path):
         assert _alerts(streams.heat_episodes(spark, topic, base=base)) == want
 
 
+def test_outages_open_close_and_are_corrected_over_several_runs(spark, tmp_path):
+    topic, base = f"{tmp_path}/topic", f"{tmp_path}/run"
+    minute = lambda t: t and round((t.astimezone(UTC) - NOON).total_seconds() / 60)
+    runs = [
+        ([("A", 0, 1.0), ("A", 10, 1.0), ("B", 21, 1.0)], {}),
+        ([("B", 22, None)], {("A", 10): None}),
+        ([("A", 50, 1.0), ("B", 50, 1.0)], {("A", 10): 50, ("B", 22): 50}),
+        # Late readings: one splits an outage, one ends another. History is none.
+        ([("A", 25, 1.0, 26), ("B", 32, 1.0, 19), ("B", 41, 1.0, 10), ("B", -3000, 1.0, 3051)], {("A", 10): 25, ("A", 25): 50}),
+        ([("C", 2000, 1.0)], {("A", 10): 25, ("A", 25): 50, ("A", 50): None, ("B", 50): None}),
+    ]
+    offset = 0
+    for readings, want in runs:
+        _send(spark, topic, offset, readings)
+        offset += len(readings)
+        rows = streams.station_outages(spark, topic, base=base).collect()
+        assert {(r.station_id, minute(r.silent_since)): minute(r.resumed_at) for r in rows} == want
+        assert len(rows) == len(want)
+
+
 def test_runs_merge_in_any_order():
     pick = random.Random(3)
     times = np.array([pick.randrange(3000) for _ in range(200)])
     values = np.array([float(pick.randrange(100)) for _ in times])
-    held = merge_runs(times[:90], times[:90], values[:90], 20)
-    got = merge_runs(*(np.concatenate(x) for x in zip(held, (times[90:], times[90:], values[90:]))), 20)
+    held = merge_runs(20, times[:90], times[:90], values[:90])
+    got = merge_runs(20, *(np.concatenate(x) for x in zip(held, (times[90:], times[90:], values[90:]))))
     want = []
     for t, v in sorted(zip(times.tolist(), values.tolist())):
         if want and t - want[-1][1] <= 20:

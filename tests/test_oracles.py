@@ -53,6 +53,7 @@ CASES = [
     (batch.late_rows_report, topic_sql.LATE_ROWS_PER_STATION_SQL),
     (batch.regional_totals, topic_sql.CELL_ZONE_AND_GLOBE_TOTALS_SQL),
     (batch.readings_as_of_catalog, topic_sql.READINGS_AS_OF_CATALOG_SQL),
+    (streams.station_outages, topic_sql.OUTAGES_OVER_10_MINUTES_SQL),
     (streams.heat_episodes, topic_sql.HEAT_EPISODE_ALERTS_OVER_250_SQL),
     (climate.station_shifts, climate_sql.STATION_SHIFTS_OVER_12_SQL),
     (streams.repair_late_windows, topic_sql.WINDOWS_WITH_LATE_READINGS_SQL),
