@@ -130,3 +130,52 @@ def fill_gaps(gaps: DataFrame, values: DataFrame, catalog: DataFrame, k: int = 5
     return gaps.join(estimates, [*by, "latitude", "longitude"], "left").select(
         "station_id", *by, "estimate", F.coalesce("donor_count", F.lit(0)).cast("long").alias("donor_count"), "nearest_km"
     )
+
+
+def temperature_map(
+    values: DataFrame, catalog: DataFrame, radius_km: float = 1000.0, cell: int = 5
+) -> DataFrame:
+    """Daily estimates at the middles of ``cell``-degree cells.
+
+    An estimate is the mean of all stations at most ``radius_km`` away, weighted
+    by 1/distance²; stations at the very point count alone, and equally. It lies
+    between the smallest and the largest value used. Points without a station in
+    reach have no row.
+
+    Which points a station reaches is worked out once, not for every day: the
+    rows of points within ``radius_km`` to its north and south, all around the
+    globe, and then those near enough.
+    """
+    span = F.degrees(F.lit(radius_km / EARTH_KM)) + 1e-6
+    row_at = lambda latitude: (latitude + 90) / cell - 0.5
+    rows = F.sequence(
+        F.greatest(F.ceil(row_at(F.col("_latitude") - span)), F.lit(0)).cast("int"),
+        F.least(F.floor(row_at(F.col("_latitude") + span)), F.lit(180 // cell - 1)).cast("int"),
+    )
+    columns = F.sequence(F.lit(0), F.lit(360 // cell - 1))
+    # Without this filter a row range may run backwards.
+    any_row = row_at(F.col("_latitude") + span) >= F.greatest(F.ceil(row_at(F.col("_latitude") - span)), F.lit(0))
+    reached = (
+        catalog.where(has_place())
+        .select("station_id", F.col("latitude").alias("_latitude"), F.col("longitude").alias("_longitude"))
+        .where(any_row)
+        .select("*", F.explode(rows).alias("_row"))
+        .select("*", F.explode(columns).alias("_column"))
+        .withColumn("latitude", (F.col("_row") + 0.5) * cell - 90)
+        .withColumn("longitude", (F.col("_column") + 0.5) * cell - 180)
+        .withColumn("km", great_circle_km("_latitude", "_longitude", "latitude", "longitude"))
+        .where(F.col("km") <= radius_km)
+        .select("station_id", "latitude", "longitude", "km")
+    )
+    weight = F.when(F.col("km") > 0, 1 / (F.col("km") * F.col("km")))
+    weighted = F.sum(F.col("value") * weight) / F.sum(weight)
+    between = F.greatest(F.min("value"), F.least(F.max("value"), weighted))
+    return (
+        values.join(reached, "station_id")
+        .groupBy("day", "datatype", "latitude", "longitude")
+        .agg(
+            F.coalesce(F.avg(F.when(F.col("km") == 0, F.col("value"))), between).alias("estimate"),
+            F.count("*").alias("station_count"),
+            F.min("km").alias("nearest_km"),
+        )
+    )

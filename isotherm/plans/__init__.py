@@ -18,6 +18,8 @@ JOBS = {
     "fill_observation_gaps": climate.fill_observation_gaps,
     "climate_zones": climate.climate_zones,
     "station_shifts": climate.station_shifts,
+    "temperature_map": climate.temperature_map,
+    "forecast_daily_extremes": climate.forecast_daily_extremes,
     # Topic, batch
     "station_stats": batch.station_stats,
     "hourly_station_stats": batch.hourly_station_stats,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.operators import climate, neighbours, replies, shifts, zones
+from isotherm.operators import climate, daily_forecast, neighbours, replies, shifts, zones
 from isotherm.operators import messages as msg
 from isotherm.plans.ingest import catalog, load_observations, observation_gaps
 from isotherm.plans.tables import messages
@@ -60,3 +60,19 @@ def station_shifts(spark: SparkSession, data_dir: str, limit: float = 12.0) -> D
     differences = shifts.neighbour_differences(values, catalog(spark, data_dir))
     # Stored: sums of fractions can differ in the last digit when computed again.
     return shifts.station_shifts(differences, limit).checkpoint()
+
+
+def temperature_map(spark: SparkSession, data_dir: str, radius_km: float = 1000.0) -> DataFrame:
+    """Daily temperatures on a 5-degree grid, from all stations around each point."""
+    shared_dir(spark)
+    values = climate.daily_values(load_observations(spark, data_dir))
+    # Stored: sums of fractions can differ in the last digit when computed again.
+    return neighbours.temperature_map(values, catalog(spark, data_dir), radius_km).checkpoint()
+
+
+def forecast_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's maximum and minimum for the coming day, and the same
+    forecasts for the last week beside what was observed."""
+    shared_dir(spark)
+    values = climate.daily_values(load_observations(spark, data_dir)).checkpoint()
+    return daily_forecast.forecast_daily_extremes(values)

@@ -150,3 +150,23 @@ SELECT station_id, datatype, day AS change_day, shift, m * p ** 2 + (n - m) * q
 FROM cuts WHERE m >= 5 AND n - m >= 5
 QUALIFY row_number() OVER (PARTITION BY station_id, datatype ORDER BY round(score, 9) DESC, day) = 1
 """
+
+TEMPERATURE_MAP_1000_KM_SQL = f"""
+WITH places AS (
+    SELECT station_id, latitude AS lat, longitude AS lon FROM ({_PLACES})
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+), points AS (
+    SELECT y * 5 - 87.5::DOUBLE AS latitude, x * 5 - 177.5::DOUBLE AS longitude FROM range(36) a(y), range(72) b(x)
+), reached AS (
+    SELECT station_id, latitude, longitude,
+           2 * 6371 * asin(least(1, sqrt(
+               sin(radians(latitude - lat) / 2) ** 2
+               + cos(radians(lat)) * cos(radians(latitude)) * sin(radians(longitude - lon) / 2) ** 2))) AS km
+    FROM places, points
+)
+SELECT day, datatype, latitude, longitude,
+       coalesce(avg(value) FILTER (WHERE km = 0),
+                sum(value / km ** 2) FILTER (WHERE km > 0) / sum(1 / km ** 2) FILTER (WHERE km > 0)) AS estimate,
+       count(*) AS station_count, min(km) AS nearest_km
+FROM ({_DAILY}) JOIN reached USING (station_id) WHERE km <= 1000 GROUP BY ALL
+"""

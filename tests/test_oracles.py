@@ -55,6 +55,7 @@ CASES = [
     (batch.readings_as_of_catalog, topic_sql.READINGS_AS_OF_CATALOG_SQL),
     (streams.station_outages, topic_sql.OUTAGES_OVER_10_MINUTES_SQL),
     (streams.heat_episodes, topic_sql.HEAT_EPISODE_ALERTS_OVER_250_SQL),
+    (climate.temperature_map, climate_sql.TEMPERATURE_MAP_1000_KM_SQL),
     (climate.station_shifts, climate_sql.STATION_SHIFTS_OVER_12_SQL),
     (streams.repair_late_windows, topic_sql.WINDOWS_WITH_LATE_READINGS_SQL),
     (batch.dedup_station_stats, topic_sql.FIRST_COPY_5_MINUTE_STATS_SQL),
@@ -74,7 +75,8 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+    exact = tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+    return exact, tuple(round(x, 6) for x in row if isinstance(x, float))
 
 
 def _same(a, b):
