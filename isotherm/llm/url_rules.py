@@ -8,7 +8,9 @@ support and confidence are looked up by their tokens.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
@@ -51,23 +53,68 @@ def url_tokens(host: str = "host", path: str = "path") -> Column:
     return F.array_distinct(F.filter(F.concat(labels, words), lambda x: ~x.endswith(":")))
 
 
+def inseparable_tokens(labelled: DataFrame, least: int) -> dict[str, str]:
+    """Each token of at least ``least`` rows of ``labelled`` (tokens, verdict),
+    with one name for all tokens that occur in just the same rows.
+
+    Tokens are compared by how many rows they have and by the sum of these rows'
+    hashes. The result has at most as many tokens as ``least`` rows hold.
+    """
+    row = F.xxhash64("tokens", "verdict").cast("decimal(20,0)")
+    found = (
+        labelled.select(F.explode("tokens").alias("token"), row.alias("row"))
+        .groupBy("token")
+        .agg(F.count("*").alias("rows"), F.sum("row").alias("which"))
+        .filter(F.col("rows") >= least)
+        .groupBy("rows", "which")
+        .agg(F.collect_list("token").alias("tokens"))
+        .select("tokens")
+        .collect()
+    )
+    return {token: min(r["tokens"]) for r in found for token in r["tokens"]}
+
+
+def _renamed(names) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Items for mining: the names of a row's tokens, each once, and its verdict."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = names.value
+        for batch in batches:
+            rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+            items = [[*{known[t] for t in tokens if t in known}, f"verdict:{verdict}"] for tokens, verdict in rows]
+            yield pa.record_batch([pa.array(items, pa.list_(pa.string()))], names=["items"])
+
+    return run
+
+
+@dataclass(frozen=True)
+class MinedRules:
+    """Rules (names, verdict, confidence), surest first, and the name by which
+    they call each token: tokens that always came together share one."""
+
+    rules: list[tuple[frozenset[str], str, float]]
+    names: dict[str, str]
+
+
 def mine_rules(
     labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.9, max_tokens: int = 3
-) -> list[tuple[frozenset[str], str, float]]:
-    """Association rules (tokens, verdict, confidence) of ``labelled`` (tokens,
-    verdict), surest first.
-
-    At most 1/``min_support`` tokens are frequent, so the number of rules has a
-    bound that does not depend on the number of URLs. A rule is left out if one
-    with fewer of its tokens gives the same verdict as surely. Rows with a null
-    are ignored; without any row there are no rules.
+) -> MinedRules:
+    """Association rules of ``labelled`` (tokens, verdict).
+
+    Tokens that always come together are mined as one: apart, every combination
+    of them would be frequent. With t tokens to a URL at most t/``min_support``
+    are frequent, so what comes to the driver has a bound that does not depend on
+    the number of URLs. A rule is left out if one with fewer of its tokens gives
+    the same verdict as surely. Rows with a null are ignored; without any row
+    there are no rules.
     """
-    verdict = F.concat(F.lit("verdict:"), "verdict")
-    items = labelled.filter("tokens is not null and verdict is not null").select(
-        F.array_append("tokens", verdict).alias("items")
-    )
-    if items.isEmpty():
-        return []
+    labelled = labelled.filter("tokens is not null and verdict is not null").select("tokens", "verdict")
+    total = labelled.count()
+    if not total:
+        return MinedRules([], {})
+    names = inseparable_tokens(labelled, math.ceil(min_support * total))
+    sent = labelled.sparkSession.sparkContext.broadcast(names)
+    items = labelled.mapInArrow(_renamed(sent), "items array<string>")
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     found = (
         model.associationRules.filter(F.col("consequent")[0].startswith("verdict:"))
@@ -80,22 +127,23 @@ def mine_rules(
         tokens, outcome = frozenset(row["antecedent"]), row["verdict"].removeprefix("verdict:")
         if not any(t <= tokens and v == outcome and c >= row["confidence"] for t, v, c in rules):
             rules.append((tokens, outcome, row["confidence"]))
-    return sorted(rules, key=lambda r: (-r[2], len(r[0]), sorted(r[0])))
+    return MinedRules(sorted(rules, key=lambda r: (-r[2], len(r[0]), sorted(r[0]))), names)
 
 
-def _match(rules, default: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _match(mined, default: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rules, names = mined.value.rules, mined.value.names
         by_token: dict[str, list[int]] = {}
-        for k, (tokens, _, _) in enumerate(rules.value):
+        for k, (tokens, _, _) in enumerate(rules):
             by_token.setdefault(min(tokens), []).append(k)
         for batch in batches:
             verdicts, reasons = [], []
             for tokens in batch.column(0).to_pylist():
-                tokens = set(tokens or ())
-                fitting = (k for t in tokens for k in by_token.get(t, ()) if rules.value[k][0] <= tokens)
+                tokens = {names[t] for t in tokens or () if t in names}
+                fitting = (k for t in tokens for k in by_token.get(t, ()) if rules[k][0] <= tokens)
                 best = min(fitting, default=None)
-                verdicts.append(default if best is None else rules.value[best][1])
-                reasons.append(None if best is None else " ".join(sorted(rules.value[best][0])))
+                verdicts.append(default if best is None else rules[best][1])
+                reasons.append(None if best is None else " ".join(sorted(rules[best][0])))
             yield pa.record_batch(
                 [*batch.columns[1:], pa.array(verdicts, pa.string()), pa.array(reasons, pa.string())],
                 names=[*batch.schema.names[1:], "mined_verdict", "mined_rule"],
