@@ -5,6 +5,54 @@ from __future__ import annotations
 import numpy as np
 
 
+CELLS = 2_000_000
+
+
+def parities(elements: np.ndarray) -> np.ndarray:
+    """A short sketch of a set of hashes, as bytes: whether the number of
+    elements dealt to each bit is odd.
+
+    There are 64 bits or the next power of two from the set's size on. Two
+    sketches of one length differ in at most as many bits as their sets do in
+    elements, and the halves of a longer one, combined by XOR, are the sketch of
+    half the length.
+    """
+    n = max(64, 1 << (len(elements) - 1).bit_length()) if len(elements) else 64
+    at = ((elements >> np.uint64(8)) & np.uint64(n - 1)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=n) & 1).astype(np.uint8), bitorder="little")
+
+
+def may_link(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may have a Jaccard similarity of ``percent``/100 with another.
+
+    ``sketches`` are :func:`parities`, in ascending order of ``sizes``. Sets of
+    sizes a and b that link differ in at most (100 - p)/(100 + p) (a + b)
+    elements, so none that does is ruled out. ``percent`` is above 50: linked
+    sets then have sketches of one length, or one twice as long as the other.
+    """
+    found = np.zeros(len(sizes), bool)
+    lengths = np.array([len(s) for s in sketches])
+    for length in np.unique(lengths):
+        start, own, end = np.searchsorted(lengths, [length, length + 1, 2 * length + 1])
+        words = np.frombuffer(b"".join(sketches[start:own]), np.uint64).reshape(own - start, -1)
+        if end > own:
+            double = np.frombuffer(b"".join(sketches[own:end]), np.uint64).reshape(end - own, 2, -1)
+            words = np.concatenate([words, double[:, 0] ^ double[:, 1]])
+        words, size, near = np.ascontiguousarray(words.T), sizes[start:end], found[start:end]
+        first = 0
+        while first < own - start:
+            last = min(own - start, first + max(1, CELLS // words[:, first:].size))
+            reach = int(np.searchsorted(size, 100 * size[last - 1] // percent, "right"))
+            if not near[first:reach].all():
+                differing = np.bitwise_count(words[:, first:last, None] ^ words[:, None, first:reach]).sum(0, np.int64)
+                fits = (100 + percent) * differing <= (100 - percent) * (size[first:last, None] + size[first:reach])
+                fits[np.arange(last - first), np.arange(last - first)] = False
+                near[first:last] |= fits.any(1)
+                near[first:reach] |= fits.any(0)
+            first = last
+    return found
+
+
 def required_overlap(size: int, other: np.ndarray | int, percent: int):
     """Least intersection of sets of these sizes whose Jaccard similarity is
     ``percent``/100 or more: I >= p (a + b) / (100 + p)."""

@@ -9,10 +9,13 @@ component under these links, which no cap, sample or cut-off limits:
    sets must agree on a whole part. Classes that agree on a part meet in a
    group, so a line that many texts share does not bring them together unless
    the rest of a part agrees too.
-3. Groups that overlap are joined if they fit one block. Inside each a search
+3. Short sketches of the sets tell which of a group are too unlike all others
+   in it to link with any (``overlap.may_link``). These leave the group, so that
+   only the sets of the rest are sent to the search.
+4. Groups that overlap are joined if they fit one block. Inside each a search
    over inverted lists finds the sets that reach the required overlap
    (``overlap.InvertedLists``).
-4. Links form components; every text gets the component of its class.
+5. Links form components; every text gets the component of its class.
 
 Large groups are split into blocks that share a few pivot sets. What the
 pivots leave apart from a group's main component is split into blocks as well,
@@ -38,7 +41,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.components import components
-from isotherm.llm.overlap import link_sets
+from isotherm.llm.overlap import link_sets, may_link, parities
 from isotherm.llm.tables import restored, set_apart, shuffle_partitions, stored
 from isotherm.llm.words import mix, shingle_sets
 
@@ -48,7 +51,9 @@ PIVOTS = 32
 UNIT_KEYS = 2_000_000
 BUCKETS_PER_PARTITION = 4
 NAME_BYTES = 5
+SKETCHED_SETS = 1 << 15
 MARKS = 1 << 26
+MARK_CHUNK = 8 * 4096
 _BAND_GROWTH = 1.6
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -126,13 +131,15 @@ def _describe(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
         for batch in batches:
             sizes = np.zeros(len(batch), np.int64)
             names = np.zeros(len(batch), np.uint64)
+            sketches = [b""] * len(batch)
             for row, shingles in shingle_sets(batch.column(1), width):
                 sizes[row] = len(shingles)
                 names[row] = _set_name(shingles) if len(shingles) else 0
+                sketches[row] = parities(shingles).tobytes()
             named = pa.array(names.view(np.int64), mask=sizes == 0)
             yield pa.record_batch(
-                [batch.column(0), batch.column(2), pa.array(sizes), named],
-                names=["doc_id", "text_hash", "n_shingles", "node"],
+                [batch.column(0), batch.column(2), pa.array(sizes), named, pa.array(sketches, pa.binary())],
+                names=["doc_id", "text_hash", "n_shingles", "node", "sketch"],
             )
 
     return run
@@ -259,6 +266,36 @@ def _leaders(table: pa.Table) -> pa.Table:
     )
 
 
+def _likely_members(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Members of each group that may link with another one in it.
+
+    Rows are (leader, name, node, doc_id, n_shingles, sketch), those of a leader
+    together and by ascending size. A group of more than SKETCHED_SETS stays
+    whole, which leaves more to the search.
+    """
+
+    def chosen(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, group in itertools.groupby(rows, key=lambda r: r[0]):
+            head = list(itertools.islice(group, SKETCHED_SETS + 1))
+            if len(head) > SKETCHED_SETS:
+                yield from itertools.chain(head, group)
+            elif len(head) > 1:
+                likely = may_link([r[5] for r in head], np.array([r[4] for r in head], np.int64), percent)
+                yield from itertools.compress(head, likely)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chosen(
+            row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+        )
+        while part := list(itertools.islice(rows, 10_000)):
+            columns = list(zip(*part, strict=True))[:5]
+            yield pa.record_batch(
+                [pa.array(c, pa.int64()) for c in columns], names=["leader", "name", "node", "doc_id", "n_shingles"]
+            )
+
+    return run
+
+
 def _merged_groups(members: DataFrame, block_sets: int, block_shingles: int) -> DataFrame:
     """``members`` with groups joined to those they overlap with most, so that
     fewer sets are searched, and shipped, several times.
@@ -281,18 +318,24 @@ def _merged_groups(members: DataFrame, block_sets: int, block_shingles: int) ->
     return small.select(columns).union(apart.select(columns))
 
 
-def _marks(doc_ids: DataFrame) -> np.ndarray:
-    """A table of MARKS bits in which each doc_id's hash is marked. Its size is
-    fixed, so it can go to every task whatever the number of rows."""
-    chunk = 8 * 4096
-    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
-    chunks = (
-        doc_ids.groupBy(F.floor(mark / chunk).alias("chunk"))
-        .agg(F.bitmap_construct_agg(mark % chunk).alias("bits"))
-        .collect()
+def _mark() -> Column:
+    """The place of a row's doc_id in a table of MARKS bits."""
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(MARKS))
+
+
+def _mark_chunks(doc_ids: DataFrame) -> DataFrame:
+    """A table of MARKS bits in which each doc_id is marked, in chunks of
+    MARK_CHUNK. Its size is fixed, so it can go to every task whatever the
+    number of rows."""
+    return doc_ids.groupBy(F.floor(_mark() / MARK_CHUNK).alias("chunk")).agg(
+        F.bitmap_construct_agg(_mark() % MARK_CHUNK).alias("bits")
     )
-    table = np.zeros((MARKS // chunk, chunk // 8), np.uint8)
-    for row in chunks:
+
+
+def _marks(doc_ids: DataFrame) -> np.ndarray:
+    """The table of ``_mark_chunks`` as one array of bytes."""
+    table = np.zeros((MARKS // MARK_CHUNK, MARK_CHUNK // 8), np.uint8)
+    for row in _mark_chunks(doc_ids).collect():
         table[row["chunk"]] = np.frombuffer(row["bits"], np.uint8)
     return table.ravel()
 
@@ -459,6 +502,7 @@ def one_of_each_component(docs: DataFrame, width: int = 5, percent: int = 80) ->
     stay; of rows without words that repeat doc_id and text, one does.
     """
     found = _text_components(docs, width, percent, BLOCK_SETS, BLOCK_SHINGLES).filter("doc_id is not null")
+    found = stored(found.select("doc_id", "text_hash", "component"), "components")
     least = (
         found.filter("component is not null")
         .groupBy("component")
@@ -466,9 +510,23 @@ def one_of_each_component(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .select("least.*")
         .union(found.filter("component is null").select("doc_id", "text_hash").distinct())
     )
+    # Most texts are the only row of their key and stay. They are told by a table
+    # of marks and never shuffled; only the others are compared by key.
+    single = found.groupBy("doc_id", "text_hash").agg((F.count("*") == 1).alias("single")).filter("single")
+    stays = single.join(least, ["doc_id", "text_hash"], "left_semi")
+    doubtful = stored(_mark_chunks(found.join(stays, ["doc_id", "text_hash"], "left_anti")), "marks")
     hashed = set_apart(docs, ["doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_hash")])
-    kept = hashed.join(least, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
-    return restored(kept, docs.columns).union(docs.filter("doc_id is null"))
+    byte = F.expr("substring(bits, cast(place div 8 as int) + 1, 1)")
+    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (F.col("place") % 8).cast("int")) == 1
+    told = (
+        hashed.withColumns({"chunk": F.floor(_mark() / MARK_CHUNK), "place": _mark() % MARK_CHUNK})
+        .join(F.broadcast(doubtful), "chunk", "left")
+        .withColumn("doubtful", F.col("doc_id").isNotNull() & F.coalesce(marked, F.lit(False)))
+        .drop("chunk", "place", "bits")
+    )
+    kept = told.filter("doubtful").join(least, ["doc_id", "text_hash"], "left_semi")
+    kept = kept.dropDuplicates(["doc_id", "text_hash"])
+    return restored(told.filter("not doubtful"), docs.columns).union(restored(kept, docs.columns))
 
 
 def _text_components(
@@ -483,7 +541,7 @@ def _text_components(
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stored(
         docs.select("*", F.xxhash64("text")).mapInArrow(
-            _describe(width), "doc_id long, text_hash long, n_shingles long, node long"
+            _describe(width), "doc_id long, text_hash long, n_shingles long, node long, sketch binary"
         ),
         "sets",
     )
@@ -508,21 +566,22 @@ def _text_components(
         .distinct()
     )
     classes = described.filter("node is not null and doc_id is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "n_shingles")).alias("least")
+        F.min(F.struct("doc_id", "n_shingles")).alias("least"), F.first("sketch").alias("sketch")
     )
     name = F.col("node").bitwiseAND(F.lit((1 << (8 * NAME_BYTES)) - 1))
     members = stored(
-        members.join(classes.withColumn("name", name), "name").select(
-            "leader", "name", "node", "least.doc_id", "least.n_shingles"
-        ),
+        members.join(classes.withColumn("name", name), "name")
+        .select("leader", "name", "node", "least.doc_id", "least.n_shingles", "sketch")
+        .repartition(shuffle_partitions(spark), "leader")
+        .sortWithinPartitions("leader", "n_shingles")
+        .mapInArrow(_likely_members(percent), "leader long, name long, node long, doc_id long, n_shingles long"),
         "members",
     )
     members = stored(_merged_groups(members, block_sets, block_shingles), "groups")
     marks = spark.sparkContext.broadcast(_marks(members))
-    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
     # Not stored, as the sets take as much room as the texts. Only groups of
     # several blocks need them a second time.
-    sets = docs.select("doc_id", "text", mark).mapInArrow(
+    sets = docs.select("doc_id", "text", _mark()).mapInArrow(
         _marked_sets(width, marks), "doc_id long, node long, shingles binary"
     )
     blocks = members.groupBy("leader").agg(

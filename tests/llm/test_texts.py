@@ -14,6 +14,7 @@ import corpus_pipeline
 from isotherm.llm import set_join
 from isotherm.llm.bpe import BytePairEncoder
 from isotherm.llm.language_id import identify_languages, train_language_model
+from isotherm.llm.overlap import may_link, parities
 from isotherm.llm.packing import best_fit, pack_documents
 from isotherm.llm.personal_data import find_personal_data, masked
 from isotherm.llm.quality_rules import passes, passes_at_any_length, quality_ledger, rule_ablation
@@ -146,6 +147,38 @@ def test_similar_sets_agree_on_a_part(percent):
         assert keys & set(part_keys(shingles[: -(-percent * size // 100)], percent))
 
 
+@pytest.mark.parametrize("percent", [70, 80, 85, 95, 100])
+def test_sketches_rule_out_only_sets_without_a_partner(percent):
+    rng = np.random.default_rng(percent)
+    draw = lambda n: rng.integers(0, 2**63, n, dtype=np.uint64)
+    for size in [*range(1, 25), 60, 64, 65, 100, 300, 1000, 5000]:
+        base = draw(size)
+        swaps = max(k for k in range(size + 1) if 100 * (size - k) >= percent * (size + k))
+        for partner in (np.append(base[swaps:], draw(swaps)), base[: -(-percent * size // 100)]):
+            sets = sorted([base, partner, *(draw(n) for n in (size, size + 1, 2 * size))], key=len)
+            likely = may_link([parities(s).tobytes() for s in sets], np.array([len(s) for s in sets]), percent)
+            chosen = [s for s, is_likely in zip(sets, likely, strict=True) if is_likely]
+            assert any(s is base for s in chosen) and any(s is partner for s in chosen)
+            assert size < 300 or len(chosen) == 2
+
+
+def test_only_texts_with_a_likely_partner_are_searched(spark, monkeypatch):
+    searched, search = [], set_join._links
+
+    def links(placed, sets, percent):
+        searched.extend(r.doc_id for r in placed.select("doc_id").distinct().collect())
+        return search(placed, sets, percent)
+
+    monkeypatch.setattr(set_join, "_links", links)
+    pick = random.Random(5)
+    line = " ".join(f"s{k}" for k in range(60))
+    texts = [f"{line} " + " ".join(f"w{pick.randrange(10**6)}" for _ in range(60)) for _ in range(40)]
+    texts.append(texts[7] + " end")
+    found = jaccard_components(_texts(spark, texts), 4, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(texts, 4, 85)
+    assert sorted(searched) == [7, 40]
+
+
 def test_no_texts(spark):
     empty = spark.createDataFrame([], DOCS)
     assert jaccard_components(empty).count() == 0
