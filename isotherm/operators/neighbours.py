@@ -29,10 +29,11 @@ def unit_vector(latitude: str = "latitude", longitude: str = "longitude") -> lis
     return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
 
 
-def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+def great_circle_km(lat_a: str, lon_a: str, lat_b: str | Column, lon_b: str | Column) -> Column:
     """Distance on the sphere, exactly 0 between equal coordinates."""
-    half_lat = F.radians(F.col(lat_b) - F.col(lat_a)) / 2
-    half_lon = F.radians(F.col(lon_b) - F.col(lon_a)) / 2
+    lat_b, lon_b = (F.col(c) if isinstance(c, str) else c for c in (lat_b, lon_b))
+    half_lat = F.radians(lat_b - F.col(lat_a)) / 2
+    half_lon = F.radians(lon_b - F.col(lon_a)) / 2
     square = F.sin(half_lat) ** 2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.sin(half_lon) ** 2
     return 2 * EARTH_KM * F.asin(F.least(F.sqrt(square), F.lit(1.0)))
 
@@ -78,7 +79,9 @@ def nearest_stations(places: DataFrame, stations: DataFrame, k: int, by: list[st
     # Beyond k stations at one spot the others can never be among the nearest.
     at_spot = F.row_number().over(Window.partitionBy(*spot).orderBy("station_id"))
     held = _in_cubes(stations.withColumn("_n", at_spot).where(F.col("_n") <= k).drop("_n"))
-    enough = held.groupBy(*by, "_level", "_cube").count().where(F.col("count") >= k).drop("count")
+    # Spark takes the rows of all levels for few and would send them to every task,
+    # hence the merge joins.
+    enough = held.groupBy(*by, "_level", "_cube").count().where(F.col("count") >= k).drop("count").hint("merge")
     # The smallest own cube with k stations is at most 0.87 widths of the next
     # larger one across, so those around that one hold the k nearest.
     levels = _in_cubes(places).join(enough, [*by, "_level", "_cube"]).groupBy(*spot).agg(F.max("_level").alias("_own"))
@@ -88,20 +91,30 @@ def nearest_stations(places: DataFrame, stations: DataFrame, k: int, by: list[st
         .withColumn("_level", F.greatest(F.coalesce("_own", F.lit(0)) - 1, F.lit(0)))
         .drop("_own")
     )
-    found = (
-        searched.withColumnsRenamed({"latitude": "_latitude", "longitude": "_longitude"})
-        .join(held, [*by, "_level", "_cube"])
-        .withColumn("km", great_circle_km("_latitude", "_longitude", "latitude", "longitude"))
+    # A cube's stations lie in one row, so a place takes the k nearest of each cube
+    # and never sorts all that are in reach.
+    carried = ["station_id", *(c for c in stations.columns if c not in [*spot, "station_id"])]
+    cubes = held.groupBy(*by, "_level", "_cube").agg(
+        F.collect_list(F.struct("latitude", "longitude", *carried)).alias("_stations")
     )
     reach = 2 * EARTH_KM * F.asin(F.lit(0.87) / F.pow(F.lit(2.0), F.col("_level")))
-    found = found.where((F.col("_level") == 0) | (F.col("km") <= reach))
-    nearest = F.row_number().over(Window.partitionBy(*by, "_latitude", "_longitude").orderBy("km", "station_id"))
-    carried = [c for c in stations.columns if c not in spot]
-    return (
-        found.withColumn("_rank", nearest)
-        .where(F.col("_rank") <= k)
-        .select(*by, F.col("_latitude").alias("latitude"), F.col("_longitude").alias("longitude"), "km", *carried)
+    with_km = F.transform(
+        "_stations",
+        lambda s: F.struct(
+            great_circle_km("latitude", "longitude", s["latitude"], s["longitude"]).alias("km"),
+            *[s[c].alias(c) for c in carried],
+        ),
+    )
+    in_reach = F.filter(with_km, lambda s: (F.col("_level") == 0) | (s["km"] <= reach))
+    # Dealt by number, as a place is small but its search is not.
+    n = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = (
+        searched.repartition(n, *by, "_level", "_cube")
+        .join(cubes.hint("merge"), [*by, "_level", "_cube"])
+        .select(*spot, F.inline(F.slice(F.array_sort(in_reach), 1, k)))
     )
+    nearest = F.row_number().over(Window.partitionBy(*spot).orderBy("km", "station_id"))
+    return found.withColumn("_rank", nearest).where(F.col("_rank") <= k).select(*spot, "km", *carried)
 
 
 def fill_gaps(gaps: DataFrame, values: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:

@@ -46,6 +46,16 @@ def test_nearest_stations_equal_brute_force(spark, n, k):
         assert len({name for _, name in found}) == len(found) == min(k, len(stations))
 
 
+def test_no_task_of_a_search_holds_all_stations(spark):
+    rows = [("a", *p, f"S{i:03}") for i, p in enumerate(_globe(80, 2))]
+    held = spark.createDataFrame(rows, "type string, latitude double, longitude double, station_id string")
+    found = nearest_stations(held.select("type", "latitude", "longitude").distinct(), held, 5, ["type"])
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    sends_stations = [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "_cube" in line]
+    assert "SortMergeJoin" in plan and not sends_stations
+
+
 def test_gaps_without_donors_or_place_have_no_estimate(spark):
     gaps = spark.createDataFrame(
         [("A", DAY, "TMAX"), ("A", DAY, "TMIN"), ("nowhere", DAY, "TMAX"), (None, DAY, "TMAX"), ("twin", DAY, "TMAX")],
