@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 
-CELLS = 2_000_000
+CELLS = 250_000
 
 
 def parities(elements: np.ndarray) -> np.ndarray:
