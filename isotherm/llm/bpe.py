@@ -26,7 +26,7 @@ WORDS = regex.compile(
 )
 #: Memory for remembered pieces, counting PIECE_COST for each beside its text
 #: and ids. Pieces over LONG_WORD characters are not remembered.
-KNOWN_BYTES = 120_000_000
+KNOWN_BYTES = 80_000_000
 PIECE_COST = 200
 LONG_WORD = 64
 #: Marks a text's first piece, which no space precedes. Pieces of a text hold a

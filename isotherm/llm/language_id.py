@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.llm.tables import bound_batches
+
 COLUMNS = 1 << 15
 ORDERS = (1, 2, 3)
 UNKNOWN = "und"
@@ -194,6 +196,7 @@ def identify_languages(
     told by its n-grams: if their mean log-probability lies more than
     ``max_surprise`` below what is usual in its language, it gives ``und`` too.
     """
+    bound_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col("text").cast("string").alias("_text"), *keep)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:])

@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.bpe import bounded, encoder
+from isotherm.llm.tables import bound_batches
 
 POOL = 20_000
+ROWS = 1_000
 PIECES = (
     "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 )
@@ -100,14 +102,14 @@ def _pack(
             done = [(*r, sequence + at, offset) for r, (at, offset) in zip(rests, placed, strict=True)]
             sequence += 1 + max((at for at, _ in placed), default=-1)
             rests.clear()
-            if done:
-                yield rows(done)
+            for first in range(0, len(done), ROWS):
+                yield rows(done[first : first + ROWS])
 
         for batch in batches:
             names, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             if len(batch):
                 sequence = max(sequence, batch.column(2)[0].as_py() << 40)
-            for part in bounded(texts):
+            for part in bounded(texts, 1_000_000):
                 full = []
                 for name, ids in zip(names[part], bpe.encode(texts[part]), strict=True):
                     ids += end
@@ -143,6 +145,7 @@ def pack_documents(
     bounds its memory: nothing is shuffled, and only the last windows of a
     pool stay partly empty. Repeated rows are packed like any other.
     """
+    bound_batches(docs.sparkSession)
     # The partition comes from Spark as a column: a task's own number changes
     # when the result becomes part of a larger query.
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.spark_partition_id())

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.llm.tables import bound_batches
 from isotherm.llm.words import mix, text_slices, word_hashes
 
 MEASURES = (
@@ -111,6 +112,7 @@ def quality_ledger(docs: DataFrame, keep: list[str]) -> DataFrame:
     """
     rows = docs.select(F.col("text").cast("string").alias("_text"), *keep)
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:]]
+    bound_batches(docs.sparkSession)
     measured = rows.mapInArrow(_measure, ", ".join([*kept, *(f"{m} long" for m in MEASURES)]))
     failures = F.lit(0).cast("long")
     for bit, condition in enumerate(RULES.values()):

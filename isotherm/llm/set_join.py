@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 
 from isotherm.llm.components import components
 from isotherm.llm.overlap import link_sets, may_link, parities
-from isotherm.llm.tables import restored, set_apart, shuffle_partitions, stored
+from isotherm.llm.tables import bound_batches, restored, set_apart, shuffle_partitions, stored
 from isotherm.llm.words import mix, shingle_sets
 
 BLOCK_SETS = 4096
@@ -173,36 +173,45 @@ def _meetings(
     unit, whatever texts the unit holds.
     """
 
-    def packed(keys: np.ndarray, nodes: np.ndarray, unit: int) -> Iterator[pa.RecordBatch]:
-        bucket = ((keys >> np.uint64(40)) * np.uint64(buckets)) >> np.uint64(24)
-        keys = bucket << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
-        order = np.lexsort((nodes, keys))
+    def packed(found: list[np.ndarray], names: list[int], unit: int) -> Iterator[pa.RecordBatch]:
+        # Sets stand by ascending name, so a stable sort keeps that order within a key.
+        lengths = np.array([len(k) for k in found])
+        names, place = np.unique(np.array(names, np.int64), return_inverse=True)
+        order = np.argsort(place, kind="stable")
+        nodes = np.repeat(place[order].astype(np.int32), lengths[order])
+        keys = np.concatenate([found[k] for k in order])
+        found.clear()
+        bucket = keys >> np.uint64(40)
+        bucket *= np.uint64(buckets)
+        bucket >>= np.uint64(24)
+        bucket <<= np.uint64(32)
+        keys &= np.uint64(0xFFFFFFFF)
+        keys |= bucket
+        del bucket
+        order = np.argsort(keys, kind="stable")
         keys, nodes = keys[order], nodes[order]
+        del order
         fresh = np.ones(len(keys), bool)
         fresh[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
-        keys, nodes = keys[fresh], nodes[fresh]
-        first = np.ones(len(keys), bool)
-        first[1:] = keys[1:] != keys[:-1]
-        starts = np.flatnonzero(first)
+        if not fresh.all():
+            keys, nodes = keys[fresh], nodes[fresh]
+        fresh[1 : len(keys)] = keys[1:] != keys[:-1]
+        starts = np.flatnonzero(fresh[: len(keys)])
         lengths = np.diff(np.append(starts, len(keys)))
-        leaders = np.repeat(nodes[starts], lengths)
-        shared = np.repeat(lengths > 1, lengths)
+        several = lengths > 1
+        shared = np.repeat(several, lengths)
+        followed = np.repeat(nodes[starts[several]], lengths[several])
+        members = keys[shared].tobytes(), _packed_names(names[followed]), _packed_names(names[nodes[shared]])
+        keys, nodes = keys[starts], nodes[starts]
         # The keys are sorted, so each bucket is one run of them.
-        cuts = np.searchsorted(keys[starts], np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
+        cuts = np.searchsorted(keys, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
         rows = [
-            (b, keys[starts[x:y]].astype("<u4").tobytes(), _packed_names(nodes[starts[x:y]]), b"")
+            (b, keys[x:y].astype("<u4").tobytes(), _packed_names(names[nodes[x:y]]), b"")
             for b, (x, y) in enumerate(itertools.pairwise(cuts))
             if y > x
         ]
-        if shared.any():
-            rows.append(
-                (
-                    int(mix(np.array([unit], np.uint64))[0] % np.uint64(buckets)),
-                    keys[shared].tobytes(),
-                    _packed_names(leaders[shared]),
-                    _packed_names(nodes[shared]),
-                )
-            )
+        if several.any():
+            rows.append((int(mix(np.array([unit], np.uint64))[0] % np.uint64(buckets)), *members))
         columns = list(zip(*rows, strict=True))
         yield pa.record_batch(
             [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
@@ -210,20 +219,20 @@ def _meetings(
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, nodes, held, unit = [], [], 0, TaskContext.get().partitionId() << 32
+        keys, names, held, unit = [], [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             for _, shingles in shingle_sets(batch.column(0), width):
                 if not len(shingles):
                     continue
                 found = part_keys(shingles, percent)
                 keys.append(found)
-                nodes.append(np.full(len(found), _short(_set_name(shingles).view(np.int64))))
+                names.append(_short(_set_name(shingles).view(np.int64)))
                 held += len(found)
                 if held >= UNIT_KEYS:
-                    yield from packed(np.concatenate(keys), np.concatenate(nodes), unit)
-                    keys, nodes, held, unit = [], [], 0, unit + 1
+                    yield from packed(keys, names, unit)
+                    keys, names, held, unit = [], [], 0, unit + 1
         if held:
-            yield from packed(np.concatenate(keys), np.concatenate(nodes), unit)
+            yield from packed(keys, names, unit)
 
     return run
 
@@ -538,6 +547,7 @@ def _text_components(
     if not LEAST_PERCENT <= percent <= 100:
         raise ValueError(f"percent must lie between {LEAST_PERCENT} and 100")
     spark = docs.sparkSession
+    bound_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stored(
         docs.select("*", F.xxhash64("text")).mapInArrow(
